@@ -151,6 +151,16 @@ class Ledger:
             rows = turnover_plan.turnover(self.postings(), self.accounts(), self.rate_lookup(), day, day, ranges=self.currency_ranges())
             self.wh.replace_slices("dm_account_turnover_f", rows, [day])
 
+    def restate_turnover_days(self, days: Sequence[dt.date]) -> None:
+        """Recompute the turnover of the given days in one job; replaces exactly those days."""
+        days = sorted(set(days))
+        if not days:
+            return
+        with self.wh.audited(f"turnover_restate {days[0].isoformat()} {days[-1].isoformat()} {len(days)} days"):
+            moved = self.postings().where(F.col("oper_date").isin(days))
+            rows = turnover_plan.turnover(moved, self.accounts(), self.rate_lookup(), ranges=self.currency_ranges())
+            self.wh.replace_slices("dm_account_turnover_f", rows, days)
+
     def turnover_mart(self) -> DataFrame:
         if not self.wh.exists("dm_account_turnover_f"):
             self.build_turnover()
@@ -341,8 +351,8 @@ def load_ledger(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return led.wh.read("md_ledger_account_s").select(*[n for n, _ in LEDGER_FED])
 
 
-def load_currencies(ledger: Ledger, feed: DataFrame) -> DataFrame:
-    """Upsert a currency directory feed (rk, dates, code, ISO letters)."""
+def load_currency_directory(ledger: Ledger, feed: DataFrame) -> DataFrame:
+    """Upsert a currency directory feed (rk, dates, code, ISO letters) into md_currency_d."""
     res = prepare_currencies(feed)
     spec = ledger.wh.spec("md_currency_d")
     ledger.wh.replace("md_currency_d", ledger._merged(spec, res.rows))
@@ -446,6 +456,33 @@ def month_end_close(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(
     return rows
 
 
+def replay_schedule(spark: SparkSession, feeds_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END, report_args: Sequence[dt.date] = REPORT_ARGS) -> DataFrame:
+    """Run the daily and monthly marts as the scheduler would, and return the audit log.
+
+    On a new warehouse: the turnover run of every day from ``first`` to
+    ``last``, then the balance run of each of those days in order (each
+    rolled from the day before, starting from the seed snapshot), then the
+    report of every argument. Each run appends its own audit row with its
+    wall-clock start and end.
+    """
+    led = _fresh(spark, feeds_dir)
+    for day in days_between(first, last):
+        led.daily_turnover(day)
+    # The seed snapshot is the balance run's starting point, not a run of its own.
+    rows = balance_plan.opening_balance(led.balances(), led.rate_lookup(), led.seed)
+    led.wh.replace_slices("dm_account_balance_f", rows, [led.seed])
+    for day in days_between(first, last):
+        led.daily_balance(day)
+    for arg in report_args:
+        led.build_form101([arg])
+    return led.wh.audit_log()
+
+
+def audit_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The audit log after one scheduled pass over the ledger span."""
+    return replay_schedule(spark, feeds_dir)
+
+
 def create_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Create every warehouse table with its schema if it does not exist yet."""
     wh = _fresh(spark, feeds_dir).wh
