@@ -114,3 +114,18 @@ def with_rate(facts: DataFrame, day: str, currency: str, rates: "DataFrame | Rat
     """
     lookup = rates if isinstance(rates, RateLookup) else RateLookup(rates)
     return lookup.attach(facts, day, currency, out)
+
+
+def _rate_calendar_sql() -> str:
+    from ledgerwork.plans.loads import LOADED_RATES_SQL
+
+    return f"""
+WITH rt AS ({LOADED_RATES_SQL}),
+days AS (SELECT CAST(d AS DATE) AS oper_date FROM range(DATE '2017-12-31', DATE '2018-07-01', INTERVAL 1 DAY) t(d))
+SELECT r.currency_rk, d.oper_date, r.reduced_cource, r.data_actual_date AS rate_start
+FROM rt r JOIN days d ON r.data_actual_date <= d.oper_date AND (r.data_actual_end_date IS NULL OR d.oper_date <= r.data_actual_end_date)
+"""
+
+
+# Reference SQL (DuckDB over the feeds): rates in force per currency and day of the ledger span.
+DAILY_RATE_CALENDAR_SQL = _rate_calendar_sql()

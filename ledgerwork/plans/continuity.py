@@ -115,3 +115,39 @@ def balance_day_gaps(balances: DataFrame) -> DataFrame:
         F.date_sub("_next", 1).alias("gap_end"),
         (F.datediff("_next", "effective_date") - 1).cast("int").alias("gap_days"),
     )
+
+
+# Reference SQL (DuckDB over the feeds) for the continuity views.
+_DAYS_SQL = "SELECT DISTINCT account_rk, effective_date, account_in_sum, account_out_sum FROM rd_account_balance"
+
+CONTINUITY_PREVIOUS_DAY_SQL = f"""
+WITH b AS ({_DAYS_SQL})
+SELECT t.account_rk, t.effective_date, t.account_in_sum, p.account_out_sum AS previous_account_out_sum,
+       CASE WHEN t.account_in_sum IS NOT NULL AND p.account_out_sum IS NOT NULL AND t.account_in_sum <> p.account_out_sum
+            THEN p.account_out_sum ELSE t.account_in_sum END AS correct_in_sum_today
+FROM b t JOIN b p ON p.account_rk = t.account_rk AND p.effective_date = t.effective_date - INTERVAL 1 DAY
+"""
+
+CONTINUITY_NEXT_DAY_SQL = f"""
+WITH b AS ({_DAYS_SQL})
+SELECT t.account_rk, t.effective_date, t.account_out_sum, f.account_in_sum AS future_account_in_sum,
+       CASE WHEN t.account_out_sum IS NOT NULL AND f.account_in_sum IS NOT NULL AND t.account_out_sum <> f.account_in_sum
+            THEN t.account_out_sum ELSE f.account_in_sum END AS correct_in_sum_future
+FROM b t JOIN b f ON f.account_rk = t.account_rk AND f.effective_date = t.effective_date + INTERVAL 1 DAY
+"""
+
+BALANCE_DAY_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT account_rk, effective_date FROM rd_account_balance),
+nxt AS (SELECT account_rk, effective_date, lead(effective_date) OVER (PARTITION BY account_rk ORDER BY effective_date) AS next_date FROM d)
+SELECT account_rk, CAST(effective_date + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(next_date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', effective_date, next_date) - 1 AS INTEGER) AS gap_days
+FROM nxt WHERE date_diff('day', effective_date, next_date) > 1
+"""
+
+BALANCE_TURNOVER_VIEW_SQL = """
+SELECT a.account_rk, COALESCE(c.currency_name, '-1') AS currency_name, a.department_rk,
+       b.effective_date, b.account_in_sum, b.account_out_sum
+FROM rd_account a
+LEFT JOIN (SELECT currency_cd, min(currency_name) AS currency_name FROM dict_currency GROUP BY 1) c ON c.currency_cd = a.currency_cd
+LEFT JOIN rd_account_balance b ON b.account_rk = a.account_rk
+"""

@@ -209,3 +209,55 @@ DETAIL_LOADS = {
     "rates": (prepare_rates, "md_exchange_rate_d"),
     "ledger_accounts": (prepare_ledger, "md_ledger_account_s"),
 }
+
+
+# Reference SQL (DuckDB, feeds registered as views by name) restating the
+# load rules, used by the tests to check the loads and the marts built on them.
+LOADED_POSTINGS_SQL = r"""
+SELECT CASE WHEN regexp_full_match(oper_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}') THEN try_strptime(oper_date, '%d.%m.%Y')::DATE END AS oper_date,
+       CAST(credit_account_rk AS BIGINT) AS credit_account_rk,
+       CAST(debet_account_rk AS BIGINT) AS debet_account_rk,
+       CAST(credit_amount AS DECIMAL(21,2)) AS credit_amount,
+       CAST(debet_amount AS DECIMAL(21,2)) AS debet_amount
+FROM postings
+WHERE oper_date IS NOT NULL AND debet_account_rk IS NOT NULL AND credit_account_rk IS NOT NULL
+"""
+
+LOAD_POSTINGS_SQL = f"SELECT * FROM ({LOADED_POSTINGS_SQL}) WHERE oper_date IS NOT NULL"
+
+LOADED_ACCOUNTS_SQL = r"""
+WITH typed AS (
+  SELECT DISTINCT
+         try_strptime(data_actual_date, '%Y-%m-%d')::DATE AS data_actual_date,
+         try_strptime(data_actual_end_date, '%Y-%m-%d')::DATE AS data_actual_end_date,
+         CAST(account_rk AS BIGINT) AS account_rk, account_number, char_type,
+         CAST(currency_rk AS BIGINT) AS currency_rk, currency_code
+  FROM accounts
+  WHERE data_actual_date IS NOT NULL AND data_actual_end_date IS NOT NULL AND account_rk IS NOT NULL
+    AND account_number IS NOT NULL AND char_type IS NOT NULL AND currency_rk IS NOT NULL AND currency_code IS NOT NULL
+    AND regexp_full_match(data_actual_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(data_actual_date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(data_actual_end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(data_actual_end_date, '%Y-%m-%d') IS NOT NULL
+    AND regexp_full_match(account_number, '[0-9]{20}') AND regexp_full_match(currency_code, '[0-9]{3}')
+    AND char_type IN ('А', 'П')
+)
+SELECT * FROM typed
+WHERE (data_actual_date, account_rk) IN (SELECT (data_actual_date, account_rk) FROM typed GROUP BY 1 HAVING count(*) = 1)
+"""
+
+LOADED_RATES_SQL = r"""
+WITH typed AS (
+  SELECT DISTINCT
+         try_strptime(data_actual_date, '%Y-%m-%d')::DATE AS data_actual_date,
+         try_strptime(data_actual_end_date, '%Y-%m-%d')::DATE AS data_actual_end_date,
+         CAST(currency_rk AS BIGINT) AS currency_rk,
+         CAST(reduced_cource AS DECIMAL(16,8)) AS reduced_cource,
+         CAST(code_iso_num AS VARCHAR) AS code_iso_num
+  FROM rates
+  WHERE data_actual_date IS NOT NULL AND currency_rk IS NOT NULL
+    AND regexp_full_match(data_actual_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(data_actual_date, '%Y-%m-%d') IS NOT NULL
+    AND (data_actual_end_date IS NULL OR (regexp_full_match(data_actual_end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         AND try_strptime(data_actual_end_date, '%Y-%m-%d') IS NOT NULL))
+)
+SELECT * FROM typed
+WHERE (data_actual_date, currency_rk) IN (SELECT (data_actual_date, currency_rk) FROM typed GROUP BY 1 HAVING count(*) = 1)
+"""

@@ -168,4 +168,11 @@ def accounts_valid_at(accounts: DataFrame, day: dt.date) -> DataFrame:
     live = accounts.where((F.col("data_actual_date") <= d) & (d <= open_ended(F.col("data_actual_end_date"))))
     others = [c for c in accounts.columns if c != "account_rk"]
     best = live.groupBy("account_rk").agg(F.max_by(F.struct(*others), F.col("data_actual_date")).alias("_v"))
-    return best.select("account_rk", "_v.*").select(*accounts.columns)
+    return best.select("account_rk", "_v.*")
+
+
+# Reference SQL (DuckDB over the feeds): client version keys held by two or more rows.
+DUPLICATE_KEYS_SQL = """
+SELECT CAST(client_rk AS BIGINT) AS client_rk, CAST(effective_from_date AS DATE) AS effective_from_date, count(*) AS row_count
+FROM client_info GROUP BY 1, 2 HAVING count(*) > 1
+"""

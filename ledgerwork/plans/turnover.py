@@ -97,3 +97,44 @@ def turnover(
     ranges = ranges if ranges is not None else currency_ranges(accounts)
     out = to_roubles(daily_sums(postings), ranges, rates)
     return out.select(*[f.name for f in TURNOVER.fields])
+
+
+def _turnover_sql() -> str:
+    from ledgerwork.plans.loads import LOAD_POSTINGS_SQL, LOADED_ACCOUNTS_SQL, LOADED_RATES_SQL
+
+    return f"""
+WITH p AS ({LOAD_POSTINGS_SQL}),
+acc AS ({LOADED_ACCOUNTS_SQL}),
+rt AS ({LOADED_RATES_SQL}),
+legs AS (
+  SELECT oper_date, debet_account_rk AS account_rk, debet_amount AS debit, NULL::DECIMAL(21,2) AS credit FROM p
+  UNION ALL
+  SELECT oper_date, credit_account_rk, NULL::DECIMAL(21,2), credit_amount FROM p
+),
+sums AS (
+  SELECT oper_date, account_rk, CAST(SUM(debit) AS DECIMAL(21,2)) AS debet_amount, CAST(SUM(credit) AS DECIMAL(21,2)) AS credit_amount
+  FROM legs GROUP BY oper_date, account_rk
+),
+cur AS (
+  SELECT s.*, COALESCE(
+    (SELECT arg_max(a.currency_rk, a.data_actual_date) FROM acc a WHERE a.account_rk = s.account_rk AND a.data_actual_date <= s.oper_date),
+    (SELECT arg_min(a.currency_rk, a.data_actual_date) FROM acc a WHERE a.account_rk = s.account_rk)) AS currency_rk
+  FROM sums s
+),
+priced AS (
+  SELECT c.*, (SELECT max(r.reduced_cource) FROM rt r WHERE r.currency_rk = c.currency_rk AND r.data_actual_date <= c.oper_date
+                AND (r.data_actual_end_date IS NULL OR c.oper_date <= r.data_actual_end_date)) AS rate
+  FROM cur c
+)
+SELECT oper_date, account_rk, debet_amount,
+       CAST(debet_amount * COALESCE(rate, 1) AS DECIMAL(26,10)) AS reduced_cource_debet,
+       credit_amount,
+       CAST(credit_amount * COALESCE(rate, 1) AS DECIMAL(26,10)) AS reduced_cource_credit
+FROM priced
+"""
+
+
+# Reference SQL (DuckDB over the feeds): the turnover mart over all posting days.
+TURNOVER_BACKFILL_SQL = _turnover_sql()
+# The same for one day, 2018-01-15.
+ACCOUNT_TURNOVER_SQL = f"SELECT * FROM ({TURNOVER_BACKFILL_SQL}) WHERE oper_date = DATE '2018-01-15'"
