@@ -183,3 +183,19 @@ def expected_accounts_per_day(accounts: DataFrame, first: dt.date, end: dt.date)
     v = accounts.where((F.col("data_actual_date") <= hi) & (F.col("data_actual_end_date") >= lo))
     days = v.select("account_rk", F.explode(F.sequence(F.greatest("data_actual_date", lo), F.least("data_actual_end_date", hi))).alias("oper_date"))
     return days.groupBy("oper_date").agg(F.count_distinct("account_rk").alias("expected"))
+
+
+def _opening_balance_sql() -> str:
+    from ledgerwork.plans.loads import LOADED_BALANCES_SQL, LOADED_RATES_SQL
+
+    return f"""
+WITH b AS ({LOADED_BALANCES_SQL}), rt AS ({LOADED_RATES_SQL})
+SELECT b.on_date AS oper_date, b.account_rk, b.currency_rk, b.balance_out,
+       CAST(b.balance_out * COALESCE((SELECT max(r.reduced_cource) FROM rt r WHERE r.currency_rk = b.currency_rk AND r.data_actual_date <= b.on_date
+            AND (r.data_actual_end_date IS NULL OR b.on_date <= r.data_actual_end_date)), 1) AS DECIMAL(26,10)) AS balance_out_rub
+FROM b WHERE b.on_date = DATE '2017-12-31'
+"""
+
+
+# Reference SQL (DuckDB over the feeds): the balance mart rows of the seed day 2017-12-31.
+OPENING_BALANCE_SQL = _opening_balance_sql()

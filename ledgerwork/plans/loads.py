@@ -261,3 +261,15 @@ WITH typed AS (
 SELECT * FROM typed
 WHERE (data_actual_date, currency_rk) IN (SELECT (data_actual_date, currency_rk) FROM typed GROUP BY 1 HAVING count(*) = 1)
 """
+
+LOADED_BALANCES_SQL = r"""
+WITH typed AS (
+  SELECT DISTINCT try_strptime(on_date, '%d.%m.%Y')::DATE AS on_date, CAST(account_rk AS BIGINT) AS account_rk,
+         CAST(currency_rk AS BIGINT) AS currency_rk, CAST(balance_out AS DECIMAL(21,2)) AS balance_out
+  FROM balances
+  WHERE on_date IS NOT NULL AND account_rk IS NOT NULL
+    AND regexp_full_match(on_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}') AND try_strptime(on_date, '%d.%m.%Y') IS NOT NULL
+)
+SELECT * FROM typed
+WHERE (on_date, account_rk) IN (SELECT (on_date, account_rk) FROM typed GROUP BY 1 HAVING count(*) = 1)
+"""
