@@ -31,6 +31,19 @@ from ledgerwork.schemas import AUDIT, QUARANTINE, TABLES, TableSpec
 from ledgerwork.session import fresh_location
 
 
+def _grouped(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a sliced table grouped by slice before the write.
+
+    Without it every task writes a small file into every slice it meets. The
+    rebalance hint lets adaptive execution size the write tasks: the rows of
+    one slice go to few files, a large slice is split over several tasks
+    instead of landing whole in one, and small slices share a task.
+    """
+    if spec.kind != "sliced":
+        return df
+    return df.hint("rebalance", spec.slice_col)
+
+
 class Warehouse:
     """A set of versioned Parquet tables under ``root``."""
 
@@ -123,7 +136,7 @@ class Warehouse:
         """Replace a whole table with df (a new version, committed after the write)."""
         spec = self.spec(name)
         version = self._new_version()
-        writer = df.select(*spec.columns).write.mode("errorifexists")
+        writer = _grouped(df.select(*spec.columns), spec).write.mode("errorifexists")
         if spec.kind == "sliced":
             writer = writer.partitionBy(spec.slice_col)
         writer.parquet(f"{self.path(name)}/{version}")
@@ -134,7 +147,7 @@ class Warehouse:
         spec = self.spec(name)
         if not self.exists(name):
             self.truncate(name)
-        writer = df.select(*spec.columns).write.mode("append")
+        writer = _grouped(df.select(*spec.columns), spec).write.mode("append")
         if spec.kind == "sliced":
             writer = writer.partitionBy(spec.slice_col)
         writer.parquet(self._data_path(name))
@@ -153,7 +166,7 @@ class Warehouse:
             self.truncate(name)
         data = self._data_path(name)
         (
-            df.select(*spec.columns)
+            _grouped(df.select(*spec.columns), spec)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.slice_col)
