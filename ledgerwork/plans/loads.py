@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ledgerwork.functions.dates import bad_date, parse_date
 from ledgerwork.functions.money import to_money, to_rate
-from ledgerwork.operators.size import checked_broadcast
 from ledgerwork.schemas import ACTIVE, DAY_FIRST, ISO, LEDGER_FED, PASSIVE
 
 # Reasons, in order of precedence, and the text shapes of the account feed.
@@ -64,7 +63,10 @@ def _resolve_keys(staged: DataFrame, raw_cols: Sequence[str], typed: Sequence[tu
         *[F.col(f"_t_{k}").alias(k) for k in key],
         *[F.col(f"_lo._t_{n}").alias(n) for n in names if n not in key],
     ).select(*names)
-    conflict_rows = good.join(checked_broadcast(conflicts), tkey, "left_semi").select(*raw_cols, F.lit(CONFLICTING_KEY).alias("reason"))
+    # The conflicting keys grow with the feed, so their size is left to
+    # adaptive execution: it broadcasts them when the measured shuffle output
+    # is small and keeps the shuffle join otherwise, without an extra pass.
+    conflict_rows = good.join(conflicts, tkey, "left_semi").select(*raw_cols, F.lit(CONFLICTING_KEY).alias("reason"))
     rejected = staged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason").unionByName(conflict_rows)
     return LoadResult(rows, rejected)
 
