@@ -87,10 +87,23 @@ class Ledger:
         return upsert(self.wh.read(spec.name), rows, spec.key, update)
 
     def table(self, feed: str) -> DataFrame:
-        _, table = DETAIL_LOADS[feed]
-        if not self.wh.exists(table):
-            self.run_load(feed)
-        return self.wh.read(table)
+        """The loaded table of a detail feed, loading it on first use.
+
+        The DataFrame is kept for the ledger's later jobs (its file listing
+        is done once) until a load or rewrite of a detail table replaces it.
+        """
+        key = f"table:{feed}"
+        if key not in self._memo:
+            _, table = DETAIL_LOADS[feed]
+            if not self.wh.exists(table):
+                self.run_load(feed)
+            self._memo[key] = self.wh.read(table)
+        return self._memo[key]
+
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Rewrite a detail table as a new version; later jobs see the new rows."""
+        self.wh.replace(name, df)
+        self._memo.clear()
 
     def postings(self) -> DataFrame:
         return self.table("postings")
@@ -285,7 +298,7 @@ class Ledger:
         batch = assert_unique_key(batch.select("on_date", "account_rk", "currency_rk", "balance_out"), ["on_date", "account_rk"])
         spec = self.wh.spec("ft_balance_f")
         self.balances()
-        self.wh.replace("ft_balance_f", upsert(self.wh.read("ft_balance_f"), batch, spec.key, ["currency_rk", "balance_out"]))
+        self.replace_table("ft_balance_f", upsert(self.wh.read("ft_balance_f"), batch, spec.key, ["currency_rk", "balance_out"]))
         return self.wh.read("ft_balance_f")
 
     def merge_ledger(self, batch: DataFrame) -> DataFrame:
@@ -297,7 +310,7 @@ class Ledger:
         batch = assert_unique_key(batch.select(*fed), spec.key)
         self.ledger()
         update = [c for c in fed if c not in spec.key]
-        self.wh.replace("md_ledger_account_s", upsert(self.wh.read("md_ledger_account_s"), batch, spec.key, update))
+        self.replace_table("md_ledger_account_s", upsert(self.wh.read("md_ledger_account_s"), batch, spec.key, update))
         return self.wh.read("md_ledger_account_s")
 
     def truncate_for_reload(self, names: Iterable[str] = RELOAD_TABLES) -> DataFrame:
@@ -465,7 +478,9 @@ def replay_schedule(spark: SparkSession, feeds_dir: str, first: dt.date = SPAN_S
     report of every argument. Each run appends its own audit row with its
     wall-clock start and end.
     """
-    led = _fresh(spark, feeds_dir)
+    # Audit rows keep each run's own start and end; they are appended to the
+    # log together when the pass ends, not with one small write per run.
+    led = Ledger(spark, feeds_dir, Warehouse.fresh(spark, buffer_audit=True))
     for day in days_between(first, last):
         led.daily_turnover(day)
     # The seed snapshot is the balance run's starting point, not a run of its own.

@@ -75,19 +75,25 @@ class RateLookup:
         if self.lo is None:
             self.calendar = self.tail = None
             return
+        # Both sides are written once to the checkpoint folder, so the many
+        # runs that reuse a lookup read them instead of re-deriving them.
         self.calendar = checked_broadcast(
-            rate_calendar(rates, self.lo, self.hi).select(
+            rate_calendar(rates, self.lo, self.hi)
+            .select(
                 F.col("currency_rk").alias("_cal_currency"),
                 F.col("oper_date").alias("_cal_day"),
                 F.col("reduced_cource").alias("_cal_rate"),
             )
+            .checkpoint()
         )
         self.tail = checked_broadcast(
-            rates.where(F.col("data_actual_end_date").isNull()).select(
+            rates.where(F.col("data_actual_end_date").isNull())
+            .select(
                 F.col("currency_rk").alias("_tail_currency"),
                 F.col("data_actual_date").alias("_tail_start"),
                 F.col("reduced_cource").cast(RATE).alias("_tail_rate"),
             )
+            .checkpoint()
         )
 
     def attach(self, facts: DataFrame, day: str, currency: str, out: str = "rate") -> DataFrame:

@@ -53,7 +53,9 @@ def currency_ranges(accounts: DataFrame) -> DataFrame:
     the daily sums shuffles on the account.
     """
     ranges = selection_ranges(accounts.select("account_rk", "data_actual_date", "currency_rk"), "account_rk", "data_actual_date")
-    return checked_broadcast(ranges.select(F.col("account_rk").alias("_acc"), "sel_from", "sel_to", "currency_rk"))
+    # One row per account version, written once to the checkpoint folder so
+    # that daily runs reusing the ranges do not recompute the window.
+    return checked_broadcast(ranges.select(F.col("account_rk").alias("_acc"), "sel_from", "sel_to", "currency_rk").checkpoint())
 
 
 def to_roubles(sums: DataFrame, ranges: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
