@@ -59,7 +59,12 @@ class Ledger:
 
     @classmethod
     def shared(cls, spark: SparkSession, feeds_dir: str) -> "Ledger":
-        """One ledger per session and feeds folder, for jobs that only read or rewrite idempotently."""
+        """One ledger per session and feeds folder, for jobs that only read.
+
+        Its tables and marts are built once, on first use, and never
+        rewritten, so a DataFrame one job returns stays readable while
+        others run. Jobs that rewrite mart days use a ledger of their own.
+        """
         key = (spark.sparkContext.applicationId, feeds_dir)
         if key not in cls._shared:
             cls._shared[key] = cls(spark, feeds_dir)
@@ -390,18 +395,24 @@ def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def account_turnover(spark: SparkSession, feeds_dir: str, day: dt.date = dt.date(2018, 1, 15)) -> DataFrame:
     """One day's turnover mart run: replaces that day and logs it."""
-    led = Ledger.shared(spark, feeds_dir)
+    led = _fresh(spark, feeds_dir)
     led.daily_turnover(day)
     return led.wh.read("dm_account_turnover_f").where(F.col("oper_date") == F.lit(day))
 
 
 def turnover_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Turnover for every posting day, replacing each covered day."""
-    led = Ledger.shared(spark, feeds_dir)
+    led = _fresh(spark, feeds_dir)
     led.build_turnover()
     return led.wh.read("dm_account_turnover_f")
 
 
+def ledger_turnover_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily rouble turnover per ledger account and characteristic, from the turnover mart."""
+    led = Ledger.shared(spark, feeds_dir)
+    return turnover_plan.ledger_turnover_daily(led.turnover_mart(), led.accounts())
+
+
 def opening_balance(spark: SparkSession, feeds_dir: str, seed: dt.date = SEED) -> DataFrame:
     """Seed the balance mart from the snapshot of the seed day."""
     led = _fresh(spark, feeds_dir)
@@ -411,7 +422,7 @@ def opening_balance(spark: SparkSession, feeds_dir: str, seed: dt.date = SEED) -
 
 def balance_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The dense daily balance mart over the whole span."""
-    led = Ledger.shared(spark, feeds_dir)
+    led = _fresh(spark, feeds_dir)
     led.turnover_mart()
     led.build_balance()
     return led.wh.read("dm_account_balance_f")
@@ -438,12 +449,12 @@ def daily_ledger_close(spark: SparkSession, feeds_dir: str, day: dt.date = dt.da
 
 def form101(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 2, 1)) -> DataFrame:
     """Form 101 for the month before ``arg``."""
-    return Ledger.shared(spark, feeds_dir).build_form101([arg])
+    return _fresh(spark, feeds_dir).build_form101([arg])
 
 
 def form101_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 for every month of the span, in one run."""
-    led = Ledger.shared(spark, feeds_dir)
+    led = _fresh(spark, feeds_dir)
     led.build_form101(list(REPORT_ARGS))
     return led.wh.read("dm_f101_round_f")
 

@@ -24,7 +24,7 @@ from ledgerwork.functions.money import convert_to_roubles
 from ledgerwork.operators.rates import RateLookup, with_rate
 from ledgerwork.operators.size import checked_broadcast
 from ledgerwork.operators.versions import selection_ranges
-from ledgerwork.schemas import MONEY, TURNOVER
+from ledgerwork.schemas import MONEY, ROUBLES, TURNOVER
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -140,3 +140,39 @@ FROM priced
 TURNOVER_BACKFILL_SQL = _turnover_sql()
 # The same for one day, 2018-01-15.
 ACCOUNT_TURNOVER_SQL = f"SELECT * FROM ({TURNOVER_BACKFILL_SQL}) WHERE oper_date = DATE '2018-01-15'"
+
+
+def ledger_turnover_daily(turnover_mart: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Daily rouble turnover per ledger account and characteristic.
+
+    Each (day, account) row of the turnover mart is attributed to the
+    account's version valid that day (the latest-starting one if several):
+    its ledger account (first five characters of the number) and its
+    characteristic. Rows of accounts with no version valid that day keep a
+    NULL ledger account and characteristic, so the day's totals still equal
+    the mart's. The join is an equi-join on the account with a date-range
+    filter; the mart has at most one row per account and day, so a hot
+    account weighs no more than its number of days.
+    """
+    from ledgerwork.functions.text import ledger_prefix
+    from ledgerwork.operators.versions import open_ended
+
+    versions = accounts.select(
+        F.col("account_rk").alias("_acc"),
+        F.col("data_actual_date").alias("_from"),
+        open_ended(F.col("data_actual_end_date")).alias("_to"),
+        ledger_prefix("account_number").alias("ledger_account"),
+        F.col("char_type").alias("characteristic"),
+    )
+    cond = (turnover_mart["account_rk"] == F.col("_acc")) & F.col("oper_date").between(F.col("_from"), F.col("_to"))
+    matched = turnover_mart.join(versions, cond, "left")
+    per_account = matched.groupBy("oper_date", "account_rk").agg(
+        F.first("reduced_cource_debet").alias("debit_rub"),
+        F.first("reduced_cource_credit").alias("credit_rub"),
+        F.max_by(F.struct("ledger_account", "characteristic"), F.col("_from")).alias("_v"),
+    )
+    return per_account.groupBy("oper_date", F.col("_v.ledger_account").alias("ledger_account"), F.col("_v.characteristic").alias("characteristic")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("debit_rub").cast(ROUBLES).alias("debit_rub"),
+        F.sum("credit_rub").cast(ROUBLES).alias("credit_rub"),
+    )
