@@ -56,6 +56,9 @@ class Ledger:
         self.seed = seed
         self.span_end = span_end
         self._memo: dict[str, object] = {}
+        # Another ledger whose loaded detail tables this one reads instead of
+        # loading its own (marts stay separate).
+        self.detail: Ledger | None = None
 
     @classmethod
     def shared(cls, spark: SparkSession, feeds_dir: str) -> "Ledger":
@@ -97,6 +100,8 @@ class Ledger:
         The DataFrame is kept for the ledger's later jobs (its file listing
         is done once) until a load or rewrite of a detail table replaces it.
         """
+        if self.detail is not None:
+            return self.detail.table(feed)
         key = f"table:{feed}"
         if key not in self._memo:
             _, table = DETAIL_LOADS[feed]
@@ -126,11 +131,15 @@ class Ledger:
         return self.table("ledger_accounts")
 
     def rate_lookup(self) -> RateLookup:
+        if self.detail is not None:
+            return self.detail.rate_lookup()
         if "rates" not in self._memo:
             self._memo["rates"] = RateLookup(self.rates())
         return self._memo["rates"]
 
     def currency_ranges(self) -> DataFrame:
+        if self.detail is not None:
+            return self.detail.currency_ranges()
         if "ranges" not in self._memo:
             self._memo["ranges"] = turnover_plan.currency_ranges(self.accounts())
         return self._memo["ranges"]
@@ -334,6 +343,19 @@ def _fresh(spark: SparkSession, feeds_dir: str) -> Ledger:
     return Ledger(spark, feeds_dir)
 
 
+def _own_marts(spark: SparkSession, feeds_dir: str) -> Ledger:
+    """A ledger with marts of its own over the session's shared detail tables.
+
+    Loaded detail tables are versions that are never rewritten in place, so
+    jobs can share them; mart days are rewritten in place, so each job that
+    rewrites them keeps its own marts and no DataFrame returned earlier by
+    another job loses its files.
+    """
+    led = Ledger(spark, feeds_dir)
+    led.detail = Ledger.shared(spark, feeds_dir)
+    return led
+
+
 def load_postings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Reload the posting table from the feed; unparseable dates go to quarantine."""
     led = _fresh(spark, feeds_dir)
@@ -395,14 +417,14 @@ def quarantine_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def account_turnover(spark: SparkSession, feeds_dir: str, day: dt.date = dt.date(2018, 1, 15)) -> DataFrame:
     """One day's turnover mart run: replaces that day and logs it."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.daily_turnover(day)
     return led.wh.read("dm_account_turnover_f").where(F.col("oper_date") == F.lit(day))
 
 
 def turnover_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Turnover for every posting day, replacing each covered day."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.build_turnover()
     return led.wh.read("dm_account_turnover_f")
 
@@ -415,14 +437,14 @@ def ledger_turnover_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def opening_balance(spark: SparkSession, feeds_dir: str, seed: dt.date = SEED) -> DataFrame:
     """Seed the balance mart from the snapshot of the seed day."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.seed_balance(seed)
     return led.wh.read("dm_account_balance_f").where(F.col("oper_date") == F.lit(seed))
 
 
 def balance_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The dense daily balance mart over the whole span."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.turnover_mart()
     led.build_balance()
     return led.wh.read("dm_account_balance_f")
@@ -430,7 +452,7 @@ def balance_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def account_balance(spark: SparkSession, feeds_dir: str, day: dt.date = dt.date(2018, 1, 15)) -> DataFrame:
     """One day's balance run on marts complete through the day before."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.marts_through(day - DAY)
     led.daily_turnover(day)
     led.daily_balance(day)
@@ -449,12 +471,12 @@ def daily_ledger_close(spark: SparkSession, feeds_dir: str, day: dt.date = dt.da
 
 def form101(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 2, 1)) -> DataFrame:
     """Form 101 for the month before ``arg``."""
-    return _fresh(spark, feeds_dir).build_form101([arg])
+    return _own_marts(spark, feeds_dir).build_form101([arg])
 
 
 def form101_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 for every month of the span, in one run."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.build_form101(list(REPORT_ARGS))
     return led.wh.read("dm_f101_round_f")
 
@@ -466,14 +488,14 @@ def form101_as_written(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.da
 
 def form101_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Export the report table (all months) as one CSV; returns the file read back as text."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.build_form101(list(REPORT_ARGS))
     return read_report_csv(spark, led.export_report())
 
 
 def month_end_close(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 4, 1)) -> DataFrame:
     """Month-end close: marts through the month end, that month's report, export, audit."""
-    led = _fresh(spark, feeds_dir)
+    led = _own_marts(spark, feeds_dir)
     led.marts_through(arg - DAY)
     rows = led.build_form101([arg])
     led.export_report()

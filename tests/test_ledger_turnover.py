@@ -14,6 +14,10 @@ from ledgerwork.schemas import ACCOUNT, TURNOVER
 D1, D2 = dt.date(2018, 1, 10), dt.date(2018, 1, 11)
 
 
+def r(text: str | None) -> Decimal | None:
+    return None if text is None else Decimal(text)
+
+
 def test_rows_go_to_the_version_valid_that_day(spark):
     accounts = spark.createDataFrame(
         [
@@ -25,7 +29,6 @@ def test_rows_go_to_the_version_valid_that_day(spark):
         ],
         ACCOUNT,
     )
-    r = lambda x: None if x is None else Decimal(x)
     mart = spark.createDataFrame(
         [
             (D1, 1, r("10.00"), r("10.0000000000"), None, None),
