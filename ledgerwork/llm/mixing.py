@@ -18,12 +18,13 @@ MAX_SOURCES = 100_000
 
 
 def poisson_steps(mean: float) -> list[float]:
-    """The distribution function at 0, 1, 2, ... up to where it reaches 1 in double precision."""
-    if not mean > 0:
-        return [1.0] if mean == 0 else []
-    steps, total, k = [], 0.0, 0
-    while k <= mean or steps[-1] < total + math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)):
-        total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+    """The distribution function at 0, 1, 2, ... until what follows is beyond double precision."""
+    if mean <= 0:
+        return [1.0]
+    steps, total, k, part = [], 0.0, 0, 1.0
+    while k <= mean or part > 1e-17:
+        part = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+        total += part
         steps.append(min(total, 1.0))
         k += 1
     return steps
