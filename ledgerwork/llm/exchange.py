@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerwork.session import fresh_location
 
-# Entries of one part; about 50 MB of keys and counts.
-PART_ENTRIES = 2_000_000
+# Entries of one part; about 12 MB of keys and counts.
+PART_ENTRIES = 1_000_000
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -29,7 +29,7 @@ from ledgerwork.session import fresh_location
 # Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x2545F4914F6CDD1D)
 RELIABLE = 5
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def discounts(of_counts: np.ndarray) -> np.ndarray:
