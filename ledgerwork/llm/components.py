@@ -24,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round is written to the shared scratch folder, which cuts the lineage.
     A link from a node to itself keeps the node in the result.
     """
-    alone = links.where("a = b").select(F.col("a").alias("node")).distinct()
-    links = _stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    given = _stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone, links = given.where("a = b").select(F.col("a").alias("node")), given.where("a != b")
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

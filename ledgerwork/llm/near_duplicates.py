@@ -99,7 +99,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     members = clusters.join(sizes, "component").select(F.col("node").alias("id"), "component", "blocks")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = (
-        texts.join(members, "id").select("id", "component", "blocks", "text")
+        # The members grow with the corpus, so they are never sent whole to every task.
+        texts.join(members.hint("merge"), "id").select("id", "component", "blocks", "text")
         .mapInArrow(to_sets, "id bigint, component bigint, blocks int, items binary")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

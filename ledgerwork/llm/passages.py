@@ -155,5 +155,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_
             columns[text] = pa.array(texts, columns[text].type)
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = plain.join(spans, F.col(f"c{key}") == F.col("cut_id"), "left").drop("cut_id")
+    joined = plain.join(spans.hint("merge"), F.col(f"c{key}") == F.col("cut_id"), "left").drop("cut_id")
     return joined.mapInArrow(cut, StructType(plain.schema.fields)).toDF(*docs.columns)
