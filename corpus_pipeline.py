@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     where = fresh_location(spark, "groups")
     group_near_duplicates(docs.select("doc_id", "text")).write.parquet(where)
     groups = spark.read.parquet(where)
-    left = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(groups.where("NOT kept").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
 
