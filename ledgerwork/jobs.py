@@ -47,7 +47,7 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
 class Ledger:
     """A feeds folder and the warehouse the jobs write to."""
 
-    _shared: dict[tuple[str, str], "Ledger"] = {}
+    _shared: dict[tuple[str, str], tuple[frozenset, "Ledger"]] = {}
 
     def __init__(self, spark: SparkSession, feeds_dir: str, warehouse: Warehouse | None = None, seed: dt.date = SEED, span_end: dt.date = SPAN_END):
         self.spark = spark
@@ -64,14 +64,18 @@ class Ledger:
     def shared(cls, spark: SparkSession, feeds_dir: str) -> "Ledger":
         """One ledger per session and feeds folder, for jobs that only read.
 
+        A folder whose files have changed since gets a new one, so no job
+        returns results of earlier feeds.
+
         Its tables and marts are built once, on first use, and never
         rewritten, so a DataFrame one job returns stays readable while
         others run. Jobs that rewrite mart days use a ledger of their own.
         """
         key = (spark.sparkContext.applicationId, feeds_dir)
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, feeds_dir)
-        return cls._shared[key]
+        state = Feeds(spark, feeds_dir).state()
+        if key not in cls._shared or cls._shared[key][0] != state:
+            cls._shared[key] = state, cls(spark, feeds_dir)
+        return cls._shared[key][1]
 
     # ------------------------------------------------------------- loads
     def run_load(self, feed: str, source: DataFrame | None = None) -> LoadResult:

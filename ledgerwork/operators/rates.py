@@ -4,9 +4,9 @@ Rates arrive as intervals per currency. Rather than joining every fact to
 every interval of its currency with a range condition, the intervals are
 expanded into a daily calendar (one row per currency and day, bounded by the
 number of currencies times the days the rates cover) and facts are matched
-with an exact equi-join on (currency, day). An interval with an open end
-covers every later day: the calendar stops at the last date any rate names,
-and days after it take the open interval of their currency, if any.
+with an exact equi-join on (currency, day). The calendar stops at the last date on
+which an interval starts, however far ends lie ahead. Each currency has one
+interval at most that reaches beyond it, and later days take that one.
 """
 
 from __future__ import annotations
@@ -26,11 +26,8 @@ class OverlappingRates(ValueError):
 
 
 def rate_bounds(rates: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First and last date that any rate interval names (open ends excluded)."""
-    row = rates.agg(
-        F.min("data_actual_date").alias("lo"),
-        F.greatest(F.max("data_actual_date"), F.max("data_actual_end_date")).alias("hi"),
-    ).first()
+    """First and last date on which a rate interval starts."""
+    row = rates.agg(F.min("data_actual_date").alias("lo"), F.max("data_actual_date").alias("hi")).first()
     return row["lo"], row["hi"]
 
 
@@ -87,10 +84,10 @@ class RateLookup:
             .checkpoint()
         )
         self.tail = checked_broadcast(
-            rates.where(F.col("data_actual_end_date").isNull())
+            rates.where(open_ended(F.col("data_actual_end_date")) > F.lit(self.hi))
             .select(
                 F.col("currency_rk").alias("_tail_currency"),
-                F.col("data_actual_date").alias("_tail_start"),
+                open_ended(F.col("data_actual_end_date")).alias("_tail_end"),
                 F.col("reduced_cource").cast(RATE).alias("_tail_rate"),
             )
             .checkpoint()
@@ -106,10 +103,10 @@ class RateLookup:
         d, c = F.col(day), F.col(currency)
         hi = F.lit(self.hi)
         joined = facts.join(self.calendar, (c == F.col("_cal_currency")) & (d == F.col("_cal_day")), "left").join(
-            self.tail, (c == F.col("_tail_currency")) & (d > hi) & (d >= F.col("_tail_start")), "left"
+            self.tail, (c == F.col("_tail_currency")) & (d > hi) & (d <= F.col("_tail_end")), "left"
         )
         rate: Column = F.when(d > hi, F.col("_tail_rate")).otherwise(F.col("_cal_rate"))
-        return joined.withColumn(out, rate).drop("_cal_currency", "_cal_day", "_cal_rate", "_tail_currency", "_tail_start", "_tail_rate")
+        return joined.withColumn(out, rate).drop("_cal_currency", "_cal_day", "_cal_rate", "_tail_currency", "_tail_end", "_tail_rate")
 
 
 def with_rate(facts: DataFrame, day: str, currency: str, rates: "DataFrame | RateLookup", out: str = "rate") -> DataFrame:

@@ -65,7 +65,7 @@ def overlapping_pairs(intervals: DataFrame, key: str, start: str, end: str) -> D
         F.col(start).alias("_s"),
         F.col(end).alias("_e_raw"),
         open_ended(F.col(end)).alias("_e"),
-    )
+    ).where("_s <= _e")  # an interval that ends before it starts has no day to share
     w = Window.partitionBy("_k").orderBy("_s", "_e")
     numbered = base.withColumn("_i", F.row_number().over(w))
     # Events: starts (type 0) and ends (type 1) of one key, in date order; a

@@ -26,8 +26,8 @@ from ledgerwork.schemas import ACTIVE, DAY_FIRST, ISO, LEDGER_FED, PASSIVE
 
 # Reasons, in order of precedence, and the text shapes of the account feed.
 NULL_KEY, BAD_DATE, BAD_FORMAT, CONFLICTING_KEY = "null_key", "bad_date", "bad_format", "conflicting_key"
-ACCOUNT_NUMBER_SHAPE = r"^[0-9]{20}$"
-CURRENCY_CODE_SHAPE = r"^[0-9]{3}$"
+ACCOUNT_NUMBER_SHAPE = r"\A[0-9]{20}\z"
+CURRENCY_CODE_SHAPE = r"\A[0-9]{3}\z"
 
 
 @dataclass

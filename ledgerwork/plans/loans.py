@@ -34,8 +34,8 @@ def _dated(df: DataFrame, date_cols) -> DataFrame:
 
 
 def distinct_deals(deal_info: DataFrame) -> DataFrame:
-    deals = _dated(deal_info, DEAL_DATES).withColumn("deal_sum", to_money("deal_sum"))
-    return deals.distinct()
+    """Deal versions without their exact repeats; sums are rounded only afterwards."""
+    return _dated(deal_info, DEAL_DATES).distinct().withColumn("deal_sum", to_money("deal_sum"))
 
 
 def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ def active_accounts_approx(postings: DataFrame, rsd: float = ACTIVE_ACCOUNTS_RSD
 
 
 def posting_amount_quantiles(postings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per month: exact count of debit amounts and approximate 50th, 90th and 99th percentiles."""
+    """Per month with postings: exact count of debit amounts and approximate 50th, 90th and 99th percentiles."""
     month = F.trunc("oper_date", "month").alias("month_start")
-    amounts = postings.where(F.col("debet_amount").isNotNull()).select(month, "debet_amount")
+    amounts = postings.select(month, "debet_amount")
     q = F.percentile_approx("debet_amount", [0.5, 0.9, 0.99], accuracy)
-    agg = amounts.groupBy("month_start").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    agg = amounts.groupBy("month_start").agg(F.count("debet_amount").alias("n"), q.alias("q"))
     return agg.select(
         "month_start",
         "n",

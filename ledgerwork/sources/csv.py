@@ -15,6 +15,7 @@ the upper 128 characters, headers included.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def detect_encodings(spark: SparkSession, paths: str | Sequence[str]) -> dict[st
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file_path"))
     verdict = lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
-    return {r["file_path"]: (UTF8 if r["utf8"] else CP1251) for r in verdict.collect()}
+    # Spark gives a file's path as a URL.
+    return {unquote(r["file_path"]): (UTF8 if r["utf8"] else CP1251) for r in verdict.collect()}
 
 
 def read_feed_any_encoding(spark: SparkSession, paths: str | Sequence[str], sep: str = ";", fallback: str = CP1251) -> DataFrame:

@@ -26,6 +26,12 @@ class Feeds:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def state(self) -> frozenset:
+        """Path, size and time of every feed file; differs as soon as a feed does."""
+        names = ",".join((*DETAIL_FEEDS, *RAW_FEEDS, "currencies"))
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.folder}/{{{names}}}.parquet")
+        return frozenset(map(tuple, files.select("path", "length", "modificationTime").collect()))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -105,7 +105,10 @@ class Warehouse:
         return self.spark.createDataFrame([], self.spec(name).schema)
 
     def read(self, name: str) -> DataFrame:
-        """The current content of a table; an absent table reads as empty."""
+        """The current content of a table; one that was never written reads as empty.
+
+        A stored version whose files are gone is an error, never an empty table.
+        """
         spec = self.spec(name)
         data = self._data_path(name)
         if data is None:
@@ -113,10 +116,7 @@ class Warehouse:
         reader = self.spark.read.schema(spec.schema)
         if spec.kind == "sliced":
             reader = reader.option("basePath", data)
-        try:
-            return reader.parquet(data).select(*spec.columns)
-        except AnalysisException:
-            return self.empty(name)
+        return reader.parquet(data).select(*spec.columns)
 
     # ----------------------------------------------------------------- writes
     def create(self, name: str) -> bool:

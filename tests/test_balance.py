@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from reference_rows import assert_same_rows, duck_rows
 from ledgerwork import jobs
 from ledgerwork.plans.balance import OPENING_BALANCE_SQL
 from ledgerwork.plans.loads import LOADED_ACCOUNTS_SQL

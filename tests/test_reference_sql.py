@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows
+from reference_rows import assert_same_rows, duck_rows
 from ledgerwork import jobs
 from ledgerwork.operators.rates import DAILY_RATE_CALENDAR_SQL, OverlappingRates
 from ledgerwork.plans.continuity import BALANCE_DAY_GAPS_SQL, BALANCE_TURNOVER_VIEW_SQL, CONTINUITY_NEXT_DAY_SQL, CONTINUITY_PREVIOUS_DAY_SQL
