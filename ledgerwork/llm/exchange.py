@@ -9,7 +9,7 @@ chunks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,17 @@ def unpack(packed: bytes, dtype: str, columns: int = 0) -> np.ndarray:
     return out.reshape(-1, columns) if columns else out
 
 
+def each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: work done on one row at a time, each row's arrays freed before the next one's are made."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield work(batch.slice(i, 1).to_pylist()[0])
+
+    return run
+
+
 def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts keys by part, and where each part begins in it."""
     part = (keys % np.uint64(parts)).astype(np.int32)
@@ -49,17 +60,15 @@ def global_sums(requests: DataFrame, entries: int, dtype: str, columns: int) ->
     """
     parts = -(-entries // PART_ENTRIES) or 1
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, keys, numbers in zip(*(c.to_pylist() for c in batch.columns)):
-                keys, numbers = np.frombuffer(keys, np.uint64), unpack(numbers, dtype, columns)
-                order, cuts = _by_part(keys, parts)
-                keys, numbers = keys[order], numbers[order]
-                spans = [(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * parts), pa.array(np.arange(parts, dtype=np.int32)), pa.array([keys[a:b].tobytes() for a, b in spans]), pa.array([pack(numbers[a:b]) for a, b in spans])],
-                    ["chunk", "part", "keys", "numbers"],
-                )
+    def deal(row: dict) -> pa.RecordBatch:
+        keys, numbers = np.frombuffer(row["keys"], np.uint64), unpack(row["numbers"], dtype, columns)
+        order, cuts = _by_part(keys, parts)
+        keys, numbers = keys[order], numbers[order]
+        spans = [(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([row["chunk"]] * parts), pa.array(np.arange(parts, dtype=np.int32)), pa.array([keys[a:b].tobytes() for a, b in spans]), pa.array([pack(numbers[a:b]) for a, b in spans])],
+            ["chunk", "part", "keys", "numbers"],
+        )
 
     def add_up(group: pa.Table) -> pa.Table:
         held = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
@@ -77,7 +86,7 @@ def global_sums(requests: DataFrame, entries: int, dtype: str, columns: int) ->
         spans = list(zip(at[:-1], at[1:]))
         return pa.table({"chunk": group["chunk"], "part": group["part"], "sums": [pack(answers[a:b]) for a, b in spans], "owned": [pack(np.packbits(owned[a:b])) for a, b in spans]})
 
-    dealt = requests.select("chunk", "keys", "numbers").mapInArrow(deal, "chunk bigint, part int, keys binary, numbers binary")
+    dealt = requests.select("chunk", "keys", "numbers").mapInArrow(each_row(deal), "chunk bigint, part int, keys binary, numbers binary")
     where = fresh_location(requests.sparkSession, "sums")
     dealt.groupBy("part").applyInArrow(add_up, "chunk bigint, part int, sums binary, owned binary").write.parquet(where)
     answers = requests.sparkSession.read.parquet(where)

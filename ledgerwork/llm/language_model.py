@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwork.llm.exchange import gather_sums, global_sums, pack, unpack
+from ledgerwork.llm.exchange import each_row, gather_sums, global_sums, pack, unpack
 from ledgerwork.llm.words import combine, row_blocks, split_words, text_buffers
 from ledgerwork.session import fresh_location
 
@@ -68,10 +68,25 @@ def _read_chunk(row: dict) -> tuple[np.ndarray, ...]:
     return words, first, unpack(row["learn"], "u1"), unpack(row["sequence"], "i4"), int(np.searchsorted(words, END))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+def _cut_chunk(rows: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    """One row for a chunk of texts: its words, their counts and the place of each token."""
+    found = split_words(*text_buffers(rows.column("text")))
+    first = found.first + np.arange(len(found.first))
+    hashes = np.insert(found.hashes, found.first[1:], END)
+    del found
+    words, places = np.unique(hashes, return_inverse=True)
+    sequence = places.astype("i4")
+    del hashes, places
+    learned = np.asarray(rows.column("learn").cast(pa.uint8()))
+    used = np.repeat(learned, np.diff(first)).astype(bool)
+    counts = np.stack([np.bincount(sequence[x], minlength=len(words)) for x in (used, ~used)], axis=1)
+    codes, _ = _pairs(sequence, first, len(words), int(np.searchsorted(words, END)))
+    return pa.RecordBatch.from_pydict(
+        {
+            "chunk": [number], "ids": [pack(np.asarray(rows.column("id")))], "learn": [pack(learned)], "first": [pack(first)], "sequence": [pack(sequence)],
+            "words": [words.tobytes()], "counts": [pack(counts.astype("u4"))], "n_words": [len(words)], "n_pairs": [len(codes)],
+        }
+    )
 
 
 def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,50 +111,37 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in row_blocks(batch, "text", chunk_bytes):
-                found = split_words(*text_buffers(rows.column("text")))
-                hashes = np.insert(found.hashes, found.first[1:], END)
-                first = found.first + np.arange(len(found.first))
-                words, sequence = np.unique(hashes, return_inverse=True)
-                learned = np.asarray(rows.column("learn").cast(pa.uint8()))
-                used = np.repeat(learned, np.diff(first)).astype(bool)
-                counts = np.stack([np.bincount(sequence[x], minlength=len(words)) for x in (used, ~used)], axis=1)
-                codes, _ = _pairs(sequence, first, len(words), int(np.searchsorted(words, END)))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "chunk": [number], "ids": [pack(np.asarray(rows.column("id")))], "learn": [pack(learned)], "first": [pack(first)], "sequence": [pack(sequence.astype("i4"))],
-                        "words": [words.tobytes()], "counts": [pack(counts.astype("u4"))], "n_words": [len(words)], "n_pairs": [len(codes)],
-                    }
-                )
+                yield _cut_chunk(rows, number)
                 number += 1
 
     texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_column}`").alias("text")).where("id IS NOT NULL")
     chunks = store(texts.mapInArrow(cut, "chunk bigint, ids binary, learn binary, first binary, sequence binary, words binary, counts binary, n_words bigint, n_pairs bigint"), "chunks")
     n_words, n_pairs = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_pairs")).first())
 
-    def ask_for_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            words, first, learned, sequence, end = _read_chunk(row)
-            codes, back = _pairs(sequence, first, len(words), end)
-            counts = np.bincount(back, np.repeat(learned, np.diff(first)), minlength=len(codes))
-            keys = combine(words[codes // len(words)], words[codes % len(words)])
-            yield pa.RecordBatch.from_pydict({"chunk": [row["chunk"]], "keys": [keys.tobytes()], "numbers": [pack(counts.astype("u4"))]})
+    def ask_for_pairs(row: dict) -> pa.RecordBatch:
+        words, first, learned, sequence, end = _read_chunk(row)
+        codes, back = _pairs(sequence, first, len(words), end)
+        counts = np.bincount(back, np.repeat(learned, np.diff(first)), minlength=len(codes))
+        keys = combine(words[codes // len(words)], words[codes % len(words)])
+        return pa.RecordBatch.from_pydict({"chunk": [row["chunk"]], "keys": [keys.tobytes()], "numbers": [pack(counts.astype("u4"))]})
 
     def count_counts(columns: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                for answer in row["answers"]:
-                    sums = unpack(answer["sums"], "u4", columns)[:, 0]
-                    own = sums[np.unpackbits(unpack(answer["owned"], "u1"), count=len(sums)).astype(bool)].astype(np.int64)
-                    yield pa.RecordBatch.from_pydict({"total": [int(own.sum())], "kinds": [len(own)], **{f"n{r}": [int((own == r).sum())] for r in range(1, RELIABLE + 2)}})
+        def run(row: dict) -> pa.RecordBatch:
+            found = np.zeros((len(row["answers"]), RELIABLE + 3), np.int64)
+            for at, answer in enumerate(row["answers"]):
+                sums = unpack(answer["sums"], "u4", columns)[:, 0]
+                own = sums[np.unpackbits(unpack(answer["owned"], "u1"), count=len(sums)).astype(bool)]
+                found[at] = [own.sum(dtype=np.int64), len(own), *((own == r).sum() for r in range(1, RELIABLE + 2))]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found.T], ["total", "kinds", *(f"n{r}" for r in range(1, RELIABLE + 2))])
 
-        return run
+        return each_row(run)
 
     def totals(answers: DataFrame, columns: int) -> list[int]:
         names = ["total", "kinds", *(f"n{r}" for r in range(1, RELIABLE + 2))]
         return [x or 0 for x in answers.mapInArrow(count_counts(columns), ", ".join(f"{n} bigint" for n in names)).agg(*map(F.sum, names)).first()]
 
     word_sums, word_parts = global_sums(chunks.selectExpr("chunk", "words AS keys", "counts AS numbers"), n_words, "u4", 2)
-    pair_sums, pair_parts = global_sums(chunks.select("chunk", "learn", "first", "sequence", "words").mapInArrow(ask_for_pairs, "chunk bigint, keys binary, numbers binary"), n_pairs, "u4", 1)
+    pair_sums, pair_parts = global_sums(chunks.select("chunk", "learn", "first", "sequence", "words").mapInArrow(each_row(ask_for_pairs), "chunk bigint, keys binary, numbers binary"), n_pairs, "u4", 1)
     n_tokens, n_kinds, *words_with = totals(word_sums, 2)
     _, _, *pairs_with = totals(pair_sums, 1)
     word_discount, pair_discount = discounts(np.array(words_with)), discounts(np.array(pairs_with))
@@ -147,52 +149,50 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
     reliable = n_kinds - sum(words_with[:RELIABLE])
     freed = float(np.dot(words_with[:RELIABLE], word_discount) + reliable * word_discount[-1])
 
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            words, first, learned, sequence, end = _read_chunk(row)
-            sums, _ = gather_sums(row["word_answers"], words, word_parts, "u4", 2)
-            seen = sums[:, 0].astype(float)
-            single = np.where(seen > 0, seen - _taken(seen, word_discount), freed) / max(n_tokens, 1)
-            codes, back = _pairs(sequence, first, len(words), end)
-            before, after = codes // len(words), codes % len(words)
-            pair_sum, owned = gather_sums(row["pair_answers"], combine(words[before], words[after]), pair_parts, "u4", 1)
-            together = pair_sum[:, 0].astype(float)
-            taken = _taken(together, pair_discount)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                logs = np.log10(np.where(together > 0, (together - taken) / seen[before], single[after])) if n_tokens else np.zeros(len(codes))
-            # Backoff weights matter only after words that stand in texts outside the learned ones.
-            asked = np.flatnonzero((sums[:, 1] > 0) & (seen > 0))
-            place = np.full(len(words), -1)
-            place[asked] = np.arange(len(asked))
-            mine = np.flatnonzero(owned & (place[before] >= 0))
-            gives = np.stack([np.bincount(place[before[mine]], x[mine], minlength=len(asked)) for x in (taken, single[after])], axis=1)
-            owners = np.repeat(np.arange(len(learned)), np.diff(first))
-            backs_off = ((together == 0) & (seen[before] > 0))[back]
-            base = np.log10((seen + 1) / (n_tokens + n_kinds + 1))
-            add = lambda x: np.bincount(owners, x, minlength=len(learned))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "chunk": [row["chunk"]], "ids": [row["ids"]], "learn": [row["learn"]], "keys": [words[asked].tobytes()], "numbers": [pack(gives)], "counts": [pack(seen[asked])],
-                    "results": [pack(np.stack([np.diff(first), add(seen[sequence] > 0), add(base[sequence]), add(logs[back])], axis=1).astype(float))],
-                    "backing": [pack(np.stack([owners[backs_off], place[before[back[backs_off]]]], axis=1).astype("i4"))], "n_keys": [len(asked)],
-                }
-            )
+    def evaluate(row: dict) -> pa.RecordBatch:
+        words, first, learned, sequence, end = _read_chunk(row)
+        sums, _ = gather_sums(row["word_answers"], words, word_parts, "u4", 2)
+        seen = sums[:, 0].astype(float)
+        single = np.where(seen > 0, seen - _taken(seen, word_discount), freed) / max(n_tokens, 1)
+        codes, back = _pairs(sequence, first, len(words), end)
+        before, after = codes // len(words), codes % len(words)
+        pair_sum, owned = gather_sums(row["pair_answers"], combine(words[before], words[after]), pair_parts, "u4", 1)
+        together = pair_sum[:, 0].astype(float)
+        taken = _taken(together, pair_discount)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            logs = np.log10(np.where(together > 0, (together - taken) / seen[before], single[after])) if n_tokens else np.zeros(len(codes))
+        # Backoff weights matter only after words that stand in texts outside the learned ones.
+        asked = np.flatnonzero((sums[:, 1] > 0) & (seen > 0))
+        place = np.full(len(words), -1)
+        place[asked] = np.arange(len(asked))
+        mine = np.flatnonzero(owned & (place[before] >= 0))
+        gives = np.stack([np.bincount(place[before[mine]], x[mine], minlength=len(asked)) for x in (taken, single[after])], axis=1)
+        owners = np.repeat(np.arange(len(learned)), np.diff(first))
+        backs_off = ((together == 0) & (seen[before] > 0))[back]
+        base = np.log10((seen + 1) / (n_tokens + n_kinds + 1))
+        add = lambda x: np.bincount(owners, x, minlength=len(learned))
+        return pa.RecordBatch.from_pydict(
+            {
+                "chunk": [row["chunk"]], "ids": [row["ids"]], "learn": [row["learn"]], "keys": [words[asked].tobytes()], "numbers": [pack(gives)], "counts": [pack(seen[asked])],
+                "results": [pack(np.stack([np.diff(first), add(seen[sequence] > 0), add(base[sequence]), add(logs[back])], axis=1).astype(float))],
+                "backing": [pack(np.stack([owners[backs_off], place[before[back[backs_off]]]], axis=1).astype("i4"))], "n_keys": [len(asked)],
+            }
+        )
 
     ready = chunks.select("chunk", "ids", "learn", "first", "sequence", "words").join(word_sums.withColumnRenamed("answers", "word_answers"), "chunk").join(pair_sums.withColumnRenamed("answers", "pair_answers"), "chunk")
-    partial = store(ready.mapInArrow(evaluate, "chunk bigint, ids binary, learn binary, keys binary, numbers binary, counts binary, results binary, backing binary, n_keys bigint"), "scores")
+    partial = store(ready.mapInArrow(each_row(evaluate), "chunk bigint, ids binary, learn binary, keys binary, numbers binary, counts binary, results binary, backing binary, n_keys bigint"), "scores")
     weight_sums, weight_parts = global_sums(partial, partial.agg(F.sum("n_keys")).first()[0] or 0, "f8", 2)
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            sums, _ = gather_sums(row["answers"], np.frombuffer(row["keys"], np.uint64), weight_parts, "f8", 2)
-            with np.errstate(divide="ignore"):
-                weights = np.log10(sums[:, 0] / unpack(row["counts"], "f8") / (1 - sums[:, 1]))
-            results, backing = unpack(row["results"], "f8", 4), unpack(row["backing"], "i4", 2)
-            score = results[:, 3] + np.bincount(backing[:, 0], weights[backing[:, 1]], minlength=len(results))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(unpack(row["ids"], "i8")), pa.array(unpack(row["learn"], "u1") == 1), *(pa.array(results[:, i].astype(np.int64)) for i in (0, 1)), pa.array(np.full(len(results), n_tokens)), pa.array(results[:, 2]), pa.array(score)],
-                ["id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-            )
+    def finish(row: dict) -> pa.RecordBatch:
+        sums, _ = gather_sums(row["answers"], np.frombuffer(row["keys"], np.uint64), weight_parts, "f8", 2)
+        with np.errstate(divide="ignore"):
+            weights = np.log10(sums[:, 0] / unpack(row["counts"], "f8") / (1 - sums[:, 1]))
+        results, backing = unpack(row["results"], "f8", 4), unpack(row["backing"], "i4", 2)
+        score = results[:, 3] + np.bincount(backing[:, 0], weights[backing[:, 1]], minlength=len(results))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(unpack(row["ids"], "i8")), pa.array(unpack(row["learn"], "u1") == 1), *(pa.array(results[:, i].astype(np.int64)) for i in (0, 1)), pa.array(np.full(len(results), n_tokens)), pa.array(results[:, 2]), pa.array(score)],
+            ["id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+        )
 
     scored = partial.join(weight_sums, "chunk").select("ids", "learn", "keys", "counts", "results", "backing", "answers")
-    return scored.mapInArrow(finish, "id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_column)
+    return scored.mapInArrow(each_row(finish), "id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_column)
