@@ -10,10 +10,11 @@ chunks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwork.session import fresh_location
@@ -34,6 +35,18 @@ def unpack(packed: bytes, dtype: str, columns: int = 0) -> np.ndarray:
     return out.reshape(-1, columns) if columns else out
 
 
+@contextmanager
+def single_rows(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile pass rows to Python one by one, as each row holds a whole chunk."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For mapInArrow: work done on one row at a time, each row's arrays freed before the next one's are made."""
 
@@ -88,7 +101,8 @@ def global_sums(requests: DataFrame, entries: int, dtype: str, columns: int) ->
 
     dealt = requests.select("chunk", "keys", "numbers").mapInArrow(each_row(deal), "chunk bigint, part int, keys binary, numbers binary")
     where = fresh_location(requests.sparkSession, "sums")
-    dealt.groupBy("part").applyInArrow(add_up, "chunk bigint, part int, sums binary, owned binary").write.parquet(where)
+    with single_rows(requests.sparkSession):
+        dealt.groupBy("part").applyInArrow(add_up, "chunk bigint, part int, sums binary, owned binary").write.parquet(where)
     answers = requests.sparkSession.read.parquet(where)
     return answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "sums", "owned"))).alias("answers")), parts
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwork.llm.exchange import each_row, gather_sums, global_sums, pack, unpack
+from ledgerwork.llm.exchange import each_row, gather_sums, global_sums, pack, single_rows, unpack
 from ledgerwork.llm.words import combine, row_blocks, split_words, text_buffers
 from ledgerwork.session import fresh_location
 
@@ -138,7 +138,8 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
 
     def totals(answers: DataFrame, columns: int) -> list[int]:
         names = ["total", "kinds", *(f"n{r}" for r in range(1, RELIABLE + 2))]
-        return [x or 0 for x in answers.mapInArrow(count_counts(columns), ", ".join(f"{n} bigint" for n in names)).agg(*map(F.sum, names)).first()]
+        with single_rows(spark):
+            return [x or 0 for x in answers.mapInArrow(count_counts(columns), ", ".join(f"{n} bigint" for n in names)).agg(*map(F.sum, names)).first()]
 
     word_sums, word_parts = global_sums(chunks.selectExpr("chunk", "words AS keys", "counts AS numbers"), n_words, "u4", 2)
     pair_sums, pair_parts = global_sums(chunks.select("chunk", "learn", "first", "sequence", "words").mapInArrow(each_row(ask_for_pairs), "chunk bigint, keys binary, numbers binary"), n_pairs, "u4", 1)
@@ -180,7 +181,8 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
         )
 
     ready = chunks.select("chunk", "ids", "learn", "first", "sequence", "words").join(word_sums.withColumnRenamed("answers", "word_answers"), "chunk").join(pair_sums.withColumnRenamed("answers", "pair_answers"), "chunk")
-    partial = store(ready.mapInArrow(each_row(evaluate), "chunk bigint, ids binary, learn binary, keys binary, numbers binary, counts binary, results binary, backing binary, n_keys bigint"), "scores")
+    with single_rows(spark):
+        partial = store(ready.mapInArrow(each_row(evaluate), "chunk bigint, ids binary, learn binary, keys binary, numbers binary, counts binary, results binary, backing binary, n_keys bigint"), "scores")
     weight_sums, weight_parts = global_sums(partial, partial.agg(F.sum("n_keys")).first()[0] or 0, "f8", 2)
 
     def finish(row: dict) -> pa.RecordBatch:
@@ -195,4 +197,5 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
         )
 
     scored = partial.join(weight_sums, "chunk").select("ids", "learn", "keys", "counts", "results", "backing", "answers")
-    return scored.mapInArrow(each_row(finish), "id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_column)
+    with single_rows(spark):
+        return store(scored.mapInArrow(each_row(finish), "id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_column), "results")
