@@ -64,17 +64,18 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
 
-def global_sums(requests: DataFrame, entries: int, dtype: str, columns: int) -> tuple[DataFrame, int]:
+def global_sums(requests: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray]], entries: int, dtype: str, columns: int) -> tuple[DataFrame, int]:
     """Totals for each chunk, and the number of parts that gather_sums() needs.
 
-    requests has chunk (bigint, unique), keys (distinct uint64, as bytes) and
-    numbers (dtype, ``columns`` of them a key, packed); entries is the number of
-    keys in all chunks. The result has a row per chunk with its answers.
+    requests has a row per chunk, with its unique number chunk (bigint). From that
+    row, ask gives distinct uint64 keys and an array of dtype with ``columns``
+    numbers for each; entries is the number of keys in all chunks. The result has
+    a row per chunk with its answers.
     """
     parts = -(-entries // PART_ENTRIES) or 1
 
     def deal(row: dict) -> pa.RecordBatch:
-        keys, numbers = np.frombuffer(row["keys"], np.uint64), unpack(row["numbers"], dtype, columns)
+        keys, numbers = ask(row)
         order, cuts = _by_part(keys, parts)
         keys, numbers = keys[order], numbers[order]
         spans = [(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
@@ -99,7 +100,7 @@ def global_sums(requests: DataFrame, entries: int, dtype: str, columns: int) ->
         spans = list(zip(at[:-1], at[1:]))
         return pa.table({"chunk": group["chunk"], "part": group["part"], "sums": [pack(answers[a:b]) for a, b in spans], "owned": [pack(np.packbits(owned[a:b])) for a, b in spans]})
 
-    dealt = requests.select("chunk", "keys", "numbers").mapInArrow(each_row(deal), "chunk bigint, part int, keys binary, numbers binary")
+    dealt = requests.mapInArrow(each_row(deal), "chunk bigint, part int, keys binary, numbers binary")
     where = fresh_location(requests.sparkSession, "sums")
     with single_rows(requests.sparkSession):
         dealt.groupBy("part").applyInArrow(add_up, "chunk bigint, part int, sums binary, owned binary").write.parquet(where)

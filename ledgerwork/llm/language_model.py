@@ -118,12 +118,17 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
     chunks = store(texts.mapInArrow(cut, "chunk bigint, ids binary, learn binary, first binary, sequence binary, words binary, counts binary, n_words bigint, n_pairs bigint"), "chunks")
     n_words, n_pairs = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_pairs")).first())
 
-    def ask_for_pairs(row: dict) -> pa.RecordBatch:
+    def ask_for_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(row["words"], np.uint64), unpack(row["counts"], "u4", 2)
+
+    def ask_for_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
         words, first, learned, sequence, end = _read_chunk(row)
         codes, back = _pairs(sequence, first, len(words), end)
         counts = np.bincount(back, np.repeat(learned, np.diff(first)), minlength=len(codes))
-        keys = combine(words[codes // len(words)], words[codes % len(words)])
-        return pa.RecordBatch.from_pydict({"chunk": [row["chunk"]], "keys": [keys.tobytes()], "numbers": [pack(counts.astype("u4"))]})
+        return combine(words[codes // len(words)], words[codes % len(words)]), counts.astype("u4").reshape(-1, 1)
+
+    def ask_for_weights(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(row["keys"], np.uint64), unpack(row["numbers"], "f8", 2)
 
     def count_counts(columns: int):
         def run(row: dict) -> pa.RecordBatch:
@@ -141,8 +146,8 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
         with single_rows(spark):
             return [x or 0 for x in answers.mapInArrow(count_counts(columns), ", ".join(f"{n} bigint" for n in names)).agg(*map(F.sum, names)).first()]
 
-    word_sums, word_parts = global_sums(chunks.selectExpr("chunk", "words AS keys", "counts AS numbers"), n_words, "u4", 2)
-    pair_sums, pair_parts = global_sums(chunks.select("chunk", "learn", "first", "sequence", "words").mapInArrow(each_row(ask_for_pairs), "chunk bigint, keys binary, numbers binary"), n_pairs, "u4", 1)
+    word_sums, word_parts = global_sums(chunks.select("chunk", "words", "counts"), ask_for_words, n_words, "u4", 2)
+    pair_sums, pair_parts = global_sums(chunks.select("chunk", "learn", "first", "sequence", "words"), ask_for_pairs, n_pairs, "u4", 1)
     n_tokens, n_kinds, *words_with = totals(word_sums, 2)
     _, _, *pairs_with = totals(pair_sums, 1)
     word_discount, pair_discount = discounts(np.array(words_with)), discounts(np.array(pairs_with))
@@ -183,7 +188,7 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
     ready = chunks.select("chunk", "ids", "learn", "first", "sequence", "words").join(word_sums.withColumnRenamed("answers", "word_answers"), "chunk").join(pair_sums.withColumnRenamed("answers", "pair_answers"), "chunk")
     with single_rows(spark):
         partial = store(ready.mapInArrow(each_row(evaluate), "chunk bigint, ids binary, learn binary, keys binary, numbers binary, counts binary, results binary, backing binary, n_keys bigint"), "scores")
-    weight_sums, weight_parts = global_sums(partial, partial.agg(F.sum("n_keys")).first()[0] or 0, "f8", 2)
+    weight_sums, weight_parts = global_sums(partial.select("chunk", "keys", "numbers"), ask_for_weights, partial.agg(F.sum("n_keys")).first()[0] or 0, "f8", 2)
 
     def finish(row: dict) -> pa.RecordBatch:
         sums, _ = gather_sums(row["answers"], np.frombuffer(row["keys"], np.uint64), weight_parts, "f8", 2)
