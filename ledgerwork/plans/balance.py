@@ -15,8 +15,9 @@ running sum per (account, island). Versions, turnover and base rows are
 shuffled once by account; the days are generated after the shuffle, so the
 dense account x day rows never cross the network, and every later step
 (choosing the version, numbering islands, running sums) is local to a
-partition. The same function rolls one day, a month or the whole span, from
-the snapshot or from stored mart rows.
+partition. The same function rolls a month or the whole span, from the
+snapshot or from stored mart rows; ``roll_day`` applies the rule itself to a
+single day.
 """
 
 from __future__ import annotations
@@ -57,7 +58,6 @@ def roll_forward(
     turnover: DataFrame,
     base_day: dt.date,
     end: dt.date,
-    partitions: int | None = None,
     include_base: bool = True,
 ) -> DataFrame:
     """Dense balances for the days in (base_day, end], plus the base rows.
@@ -66,8 +66,6 @@ def roll_forward(
     rows); accounts: the loaded account versions; turnover: turnover mart
     rows (only days in (base_day, end] are used).
     """
-    spark = accounts.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = base_day + dt.timedelta(days=1)
     lo, hi = F.lit(first), F.lit(end)
 
@@ -121,10 +119,8 @@ def roll_forward(
         F.col("reduced_cource_debet").alias("debit_rub"),
         F.col("reduced_cource_credit").alias("credit_rub"),
     )
-    # One shuffle by account; the union keeps that partitioning.
-    events = base_rows.select(*cols).repartition(n, "account_rk").unionByName(
-        versions.select(*cols).repartition(n, "account_rk")
-    ).unionByName(moves.select(*cols).repartition(n, "account_rk"))
+    # One shuffle by account, whose partitions adaptive execution sizes.
+    events = base_rows.select(*cols).unionByName(versions.select(*cols)).unionByName(moves.select(*cols)).repartition("account_rk")
 
     days = F.when(F.col("kind") == _VERSION, F.sequence(F.col("day"), F.col("v_to"))).otherwise(F.array(F.col("day")))
     exploded = events.select(*[c for c in cols if c != "day"], F.explode(days).alias("day"))
@@ -172,6 +168,29 @@ def roll_forward(
     return out.select(*[f.name for f in BALANCE.fields])
 
 
+def roll_day(base: DataFrame, accounts: DataFrame, turnover: DataFrame, day: dt.date) -> DataFrame:
+    """Balances of ``day`` from the rows of the day before and the day's turnover.
+
+    Versions, balances and turnover meet in one aggregate per account.
+    """
+    valid = accounts.where(F.lit(day).between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+    rows = (
+        valid.select("account_rk", F.struct("data_actual_date", "char_type", "currency_rk").alias("version"))
+        .unionByName(base.select("account_rk", "balance_out", "balance_out_rub"), allowMissingColumns=True)
+        .unionByName(turnover.select("account_rk", "debet_amount", "credit_amount", "reduced_cource_debet", "reduced_cource_credit"), allowMissingColumns=True)
+    )
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in rows.columns if c not in ("account_rk", "version")]
+    per_account = rows.groupBy("account_rk").agg(F.max("version").alias("version"), *sums).where("version IS NOT NULL")
+    sign = F.when(F.col("version.char_type") == F.lit(ACTIVE), 1).otherwise(-1)
+    return per_account.select(
+        F.lit(day).alias("oper_date"),
+        "account_rk",
+        "version.currency_rk",
+        (F.col("balance_out") + sign * (F.col("debet_amount") - F.col("credit_amount"))).cast(MONEY).alias("balance_out"),
+        (F.col("balance_out_rub") + sign * (F.col("reduced_cource_debet") - F.col("reduced_cource_credit"))).cast(ROUBLES).alias("balance_out_rub"),
+    )
+
+
 def balance_backfill(balances: DataFrame, accounts: DataFrame, turnover: DataFrame, rates: DataFrame, seed: dt.date, end: dt.date) -> DataFrame:
     """The balance mart from the seed day through ``end``."""
     return roll_forward(opening_balance(balances, rates, seed), accounts, turnover, seed, end)

@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,6 +118,20 @@ class Warehouse:
             reader = reader.option("basePath", data)
         return reader.parquet(data).select(*spec.columns)
 
+    def read_slice(self, name: str, day: dt.date) -> DataFrame:
+        """One slice of a sliced table, listing that slice's files only; one never written reads as empty."""
+        spec = self.spec(name)
+        data = self._data_path(name)
+        if data is None:
+            return self.empty(name)
+        try:
+            found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(f"{data}/{spec.slice_col}={day.isoformat()}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.read(name).where(F.col(spec.slice_col) == F.lit(day))
+        return found.select(*spec.columns)
+
     # ----------------------------------------------------------------- writes
     def create(self, name: str) -> bool:
         """Create an empty table with its schema if it does not exist yet."""
@@ -184,11 +198,30 @@ class Warehouse:
             .collect()
         }
         emptied = [d for d in wanted if d not in present]
-        body = StructType([f for f in spec.schema.fields if f.name != spec.slice_col])
         for d in emptied:
-            self.spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{data}/{spec.slice_col}={d.isoformat()}")
+            self._empty_slice(spec, data, d)
         return emptied
 
+    def replace_slice(self, name: str, df: DataFrame, day: dt.date) -> None:
+        """Replace one slice of a sliced table, or empty it if df has no rows for it.
+
+        The rows are counted while they are written, so no second job has to
+        look whether the slice came out empty.
+        """
+        spec = self.spec(name)
+        if not self.exists(name):
+            self.truncate(name)
+        data = self._data_path(name)
+        written = Observation()
+        rows = df.where(F.col(spec.slice_col) == F.lit(day)).select(*spec.columns).observe(written, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(spec.slice_col).parquet(data)
+        if not written.get.get("rows"):
+            self._empty_slice(spec, data, day)
+
+    def _empty_slice(self, spec: TableSpec, data: str, day: dt.date) -> None:
+        body = StructType([f for f in spec.schema.fields if f.name != spec.slice_col])
+        self.spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{data}/{spec.slice_col}={day.isoformat()}")
+
     # ---------------------------------------------------------------- audit
     @contextlib.contextmanager
     def audited(self, event_name: str) -> Iterator[None]:

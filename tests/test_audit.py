@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerwork import jobs
+from ledgerwork.schemas import TableSpec
+from ledgerwork.warehouse import Warehouse
 
 
 def test_schedule_replay_logs_each_run_once_in_order(spark, sf):
@@ -22,3 +24,17 @@ def test_schedule_replay_logs_each_run_once_in_order(spark, sf):
         assert r.execution_datetime <= r.event_datetime
     for a, b in zip(rows, rows[1:]):
         assert b.execution_datetime >= a.event_datetime
+
+
+def test_a_rerun_without_rows_empties_its_day_only(spark):
+    wh = Warehouse.fresh(spark)
+    first, second = dt.date(2018, 1, 1), dt.date(2018, 1, 2)
+    rows = spark.createDataFrame([(first, 1), (second, 2)], "oper_date date, account_rk bigint")
+    wh.register(TableSpec("days", rows.schema, (), "sliced", "oper_date"))
+    for day in (first, second):
+        wh.replace_slice("days", rows, day)
+    assert wh.read("days").count() == 2
+    wh.replace_slice("days", rows.limit(0), first)
+    assert [r.account_rk for r in wh.read("days").collect()] == [2]
+    assert wh.read_slice("days", first).count() == 0
+    assert wh.read_slice("days", dt.date(2018, 1, 3)).count() == 0
