@@ -180,7 +180,7 @@ class Ledger:
         """One day's turnover, from that day's postings alone; replaces that day only."""
         with self.wh.audited(f"log_dm_account_turnover_f {day.isoformat()}"):
             rows = turnover_plan.turnover(self.postings(), self.accounts(), self.rate_lookup(), day, day, ranges=self.currency_ranges())
-            self.wh.replace_slices("dm_account_turnover_f", rows, [day])
+            self.wh.replace_slice("dm_account_turnover_f", rows, day)
 
     def restate_turnover_days(self, days: Sequence[dt.date]) -> None:
         """Recompute the turnover of the given days in one job; replaces exactly those days."""
@@ -202,7 +202,7 @@ class Ledger:
         seed = seed or self.seed
         with self.wh.audited(f"log_dm_account_balance_f {seed.isoformat()}"):
             rows = balance_plan.opening_balance(self.balances(), self.rate_lookup(), seed)
-            self.wh.replace_slices("dm_account_balance_f", rows, [seed])
+            self.wh.replace_slice("dm_account_balance_f", rows, seed)
 
     def build_balance(self, through: dt.date | None = None) -> None:
         """The dense balance mart from the seed day through ``through``."""
@@ -225,7 +225,11 @@ class Ledger:
 
     def daily_balance(self, day: dt.date) -> None:
         """One day's balance rolled from the stored day before; replaces that day only."""
-        self.restate_balance_from(day, day, f"log_dm_account_balance_f {day.isoformat()}")
+        with self.wh.audited(f"log_dm_account_balance_f {day.isoformat()}"):
+            base = self.wh.read_slice("dm_account_balance_f", day - DAY)
+            moves = self.wh.read_slice("dm_account_turnover_f", day)
+            rows = balance_plan.roll_day(base, self.accounts(), moves, day)
+            self.wh.replace_slice("dm_account_balance_f", rows, day)
 
     def balance_mart(self) -> DataFrame:
         if not self.wh.exists("dm_account_balance_f"):
@@ -234,7 +238,7 @@ class Ledger:
 
     def marts_through(self, day: dt.date) -> None:
         """Make both marts complete and current through ``day``."""
-        self.build_turnover(SPAN_START, day)
+        self.build_turnover(end=day)
         if day <= self.seed:
             self.seed_balance()
         else:
@@ -522,7 +526,7 @@ def replay_schedule(spark: SparkSession, feeds_dir: str, first: dt.date = SPAN_S
         led.daily_turnover(day)
     # The seed snapshot is the balance run's starting point, not a run of its own.
     rows = balance_plan.opening_balance(led.balances(), led.rate_lookup(), led.seed)
-    led.wh.replace_slices("dm_account_balance_f", rows, [led.seed])
+    led.wh.replace_slice("dm_account_balance_f", rows, led.seed)
     for day in days_between(first, last):
         led.daily_balance(day)
     for arg in report_args:
@@ -631,6 +635,12 @@ def loan_holiday_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return led.wh.read("loan_holiday_info")
 
 
+def loan_holiday_exposure(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Share of the loan book on payment holiday, per product and month of 2023."""
+    f = Feeds(spark, feeds_dir)
+    return loans.loan_holiday_exposure(f.read("deal_info"), f.read("loan_holiday"))
+
+
 def effective_date_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     mart = loans.loan_holiday_mart(f.read("deal_info"), f.read("loan_holiday"), f.read("product_info"))

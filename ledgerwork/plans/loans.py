@@ -76,6 +76,41 @@ def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_inf
     return out.select(*[F.col(f.name).cast(f.dataType) for f in LOAN_HOLIDAY_INFO.fields])
 
 
+def loan_holiday_exposure(deal_info: DataFrame, loan_holiday: DataFrame, year: int = 2023) -> DataFrame:
+    """Deals and sums in force per product on the first day of each month, in total and on payment holiday.
+
+    A deal version is on holiday on a day that any holiday of its deal and
+    effective-from date covers; the actual finish counts before the planned one.
+    """
+    months = F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"), F.expr("INTERVAL 1 MONTH"))
+
+    def in_force(first: str, last: str):
+        return F.explode(F.filter(months, lambda m: m.between(F.col(first), F.col(last)))).alias("month_start")
+
+    deals = distinct_deals(deal_info).select("deal_rk", "product_rk", "deal_sum", "effective_from_date", in_force("effective_from_date", "effective_to_date"))
+    ends = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    holidays = (
+        _dated(loan_holiday, HOLIDAY_DATES)
+        .withColumn("holiday_end", ends)
+        .select("deal_rk", "effective_from_date", in_force("loan_holiday_start_date", "holiday_end"))
+        .distinct()
+        .withColumn("on_holiday", F.lit(True))
+    )
+    resting = F.when(F.col("on_holiday"), F.col("deal_sum"))
+    # Per deal first, so that counting distinct deals needs no list of them per product.
+    per_deal = (
+        deals.join(holidays, ["deal_rk", "effective_from_date", "month_start"], "left")
+        .groupBy("month_start", "product_rk", "deal_rk")
+        .agg(F.sum("deal_sum").alias("deal_sum"), F.sum(resting).alias("holiday_sum"), F.max("on_holiday").alias("on_holiday"))
+    )
+    return per_deal.groupBy("month_start", "product_rk").agg(
+        F.count("deal_rk").alias("deal_count"),
+        to_money(F.sum("deal_sum")).alias("deal_sum"),
+        F.count("on_holiday").alias("holiday_count"),
+        to_money(F.coalesce(F.sum("holiday_sum"), F.lit(0))).alias("holiday_sum"),
+    )
+
+
 def effective_date_coverage(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame, mart: DataFrame) -> DataFrame:
     """Rows per effective period and source, side by side, to spot missing loads.
 
