@@ -13,7 +13,8 @@ and a feeds folder, runs one job and returns its result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from ledgerwork.plans import balance as balance_plan
 from ledgerwork.plans import continuity, loans, monitoring, quality, reconcile
 from ledgerwork.plans import form101 as report
 from ledgerwork.plans import turnover as turnover_plan
-from ledgerwork.plans.loads import DETAIL_LOADS, LoadResult, prepare_currencies
+from ledgerwork.plans.loads import ALL_LOADS, DETAIL_LOADS, LoadResult
 from ledgerwork.schemas import LEDGER_FED, RELOAD_TABLES, TABLES, TableSpec
-from ledgerwork.sources.csv import read_report_csv, write_report_csv
+from ledgerwork.sources.csv import read_feed_any_encoding, read_report_csv, write_report_csv
 from ledgerwork.sources.feeds import Feeds
 from ledgerwork.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ class Ledger:
     # ------------------------------------------------------------- loads
     def run_load(self, feed: str, source: DataFrame | None = None) -> LoadResult:
         """Load one detail feed into its table: typed rows merged, rejects quarantined."""
-        prepare, table = DETAIL_LOADS[feed]
+        prepare, table = ALL_LOADS[feed]
         res = prepare(source if source is not None else self.feeds.read(feed))
         spec = self.wh.spec(table)
         if spec.kind == "sliced":
@@ -148,21 +149,44 @@ class Ledger:
             self._memo["ranges"] = turnover_plan.currency_ranges(self.accounts())
         return self._memo["ranges"]
 
+    def land(self, feed: str, raw: DataFrame) -> LoadResult:
+        """Replace a feed's stage table with the rows as they arrived, and load them from there."""
+        stage = f"stage_{feed}"
+        self.wh.register(TableSpec(stage, raw.schema, ()))
+        self.wh.replace(stage, raw)
+        return self.run_load(feed, self.wh.read(stage))
+
     def load_detail_layer(self) -> DataFrame:
         """Land the five detail feeds in stage tables, load them, log start and end."""
         start = self.wh.clock()
         self.wh.log_event(start, start, "load_detail_layer start")
         counts = []
         for feed, (_, table) in DETAIL_LOADS.items():
-            stage = f"stage_{feed}"
-            raw = self.feeds.read(feed)
-            self.wh.register(TableSpec(stage, raw.schema, ()))
-            self.wh.replace(stage, raw)
-            res = self.run_load(feed, self.wh.read(stage))
+            res = self.land(feed, self.feeds.read(feed))
             counts.append((table, self.wh.read(table).count(), res.rejected.count()))
         self.wh.log_event(start, self.wh.clock(), "load_detail_layer end")
         return self.spark.createDataFrame(counts, "table_name string, loaded_rows bigint, quarantined_rows bigint")
 
+    def load_csv_feeds(self, files: Mapping[str, str | Sequence[str]]) -> None:
+        """Land and load feeds that arrive as CSV files, each UTF-8 or Windows-1251; log start and end.
+
+        ``files`` maps feed names to their files; every field is read as text
+        and typed by the load's own rules, as for any other delivery.
+        """
+        start = self.wh.clock()
+        self.wh.log_event(start, start, "load_csv_feeds start")
+        for feed, paths in files.items():
+            self.land(feed, read_feed_any_encoding(self.spark, paths).drop("file_encoding"))
+        self.wh.log_event(start, self.wh.clock(), "load_csv_feeds end")
+
+    def detail_rows(self) -> DataFrame:
+        """Every row of the six detail tables with its table's name; columns a table lacks are NULL."""
+        parts = []
+        for _, table in ALL_LOADS.values():
+            spec = self.wh.spec(table)
+            parts.append(self.wh.read(table).select(F.lit(table).alias("table_name"), *(spec.fed_columns or spec.columns)))
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
     # ------------------------------------------------------------- turnover
     def posting_days(self) -> list[dt.date]:
         return sorted(r[0] for r in self.postings().select("oper_date").distinct().collect())
@@ -237,12 +261,26 @@ class Ledger:
         return self.wh.read("dm_account_balance_f")
 
     def marts_through(self, day: dt.date) -> None:
-        """Make both marts complete and current through ``day``."""
-        self.build_turnover(end=day)
-        if day <= self.seed:
+        """Make both marts complete through ``day``, continuing after the days they already have."""
+        last = self.last_day("dm_account_turnover_f")
+        if last is None or last < day:
+            self.build_turnover(last and last + DAY, day)
+        last = self.last_day("dm_account_balance_f")
+        if last is None and day <= self.seed:
             self.seed_balance()
-        else:
+        elif last is None:
             self.build_balance(day)
+        elif last < day:
+            self.restate_balance_from(last + DAY, day, f"balance_backfill {(last + DAY).isoformat()} {day.isoformat()}")
+
+    def last_day(self, mart: str) -> dt.date | None:
+        """The latest day a daily mart has rows for."""
+        return self.wh.read(mart).agg(F.max("oper_date")).first()[0]
+
+    def balance_as_written(self) -> DataFrame:
+        """Daily balances by the legacy rule, from the seed day through the span."""
+        base = balance_plan.opening_balance(self.balances(), self.rate_lookup(), self.seed)
+        return balance_plan.roll_forward_as_written(base, self.accounts(), self.turnover_mart(), self.seed, self.span_end)
 
     def last_complete_balance_day(self, end: dt.date | None = None) -> dt.date | None:
         """The last day up to which every stored balance day holds all its accounts.
@@ -281,16 +319,13 @@ class Ledger:
         return self.wh.read("dm_account_balance_f")
 
     # ------------------------------------------------------------- report
-    def build_form101(self, args: Sequence[dt.date], as_written: bool = False) -> DataFrame:
+    def build_form101(self, args: Sequence[dt.date]) -> DataFrame:
         """Report rows for each argument; replaces exactly those periods."""
         last_td = max(report.period_of(a)[1] for a in args)
         if not self.wh.exists("dm_account_balance_f"):
             self.build_balance(max(last_td, self.span_end))
         start = self.wh.clock()
-        fn = report.form101_as_written if as_written else report.form101
-        rows = fn(self.accounts(), self.ledger(), self.wh.read("dm_account_balance_f"), self.wh.read("dm_account_turnover_f"), args)
-        if as_written:
-            return rows
+        rows = report.form101(self.accounts(), self.ledger(), self.wh.read("dm_account_balance_f"), self.wh.read("dm_account_turnover_f"), args)
         periods = [report.period_of(a)[0] for a in args]
         self.wh.replace_slices("dm_f101_round_f", rows, periods)
         end = self.wh.clock()
@@ -298,6 +333,17 @@ class Ledger:
             self.wh.log_event(start, end, f"fill_f101_round_f {a.isoformat()}")
         return self.wh.read("dm_f101_round_f").where(F.col("from_date").isin(periods))
 
+    def form101_as_written(self, args: Sequence[dt.date]) -> DataFrame:
+        """The legacy report for each argument, computed but not stored."""
+        return report.form101_as_written(self.accounts(), self.ledger(), self.balance_as_written(), self.turnover_mart(), args)
+
+    def close_month(self, arg: dt.date) -> DataFrame:
+        """Marts through the month's end, its report, and an export of all reports; finished days stay as they are."""
+        self.marts_through(arg - DAY)
+        rows = self.build_form101([arg])
+        self.export_report()
+        return rows
+
     def export_report(self) -> str:
         """Write the whole report table as one headed CSV file; returns its folder."""
         path = f"{self.wh.root}/exports/dm_f101_round_f-{self.wh._new_version()}"
@@ -399,13 +445,28 @@ def load_ledger(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return led.wh.read("md_ledger_account_s").select(*[n for n, _ in LEDGER_FED])
 
 
-def load_currency_directory(ledger: Ledger, feed: DataFrame) -> DataFrame:
-    """Upsert a currency directory feed (rk, dates, code, ISO letters) into md_currency_d."""
-    res = prepare_currencies(feed)
-    spec = ledger.wh.spec("md_currency_d")
-    ledger.wh.replace("md_currency_d", ledger._merged(spec, res.rows))
-    ledger.wh.quarantine("currencies", res.rejected)
-    return ledger.wh.read("md_currency_d")
+def load_currencies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Upsert the currency directory feed (rk, dates, code, ISO letters)."""
+    led = _fresh(spark, feeds_dir)
+    led.run_load("currencies")
+    return led.wh.read("md_currency_d")
+
+
+def take_delivery(spark: SparkSession, warehouse_dir: str, delivery_dir: str, feeds: Iterable[str], report_args: Sequence[dt.date]) -> None:
+    """Merge a delivery into a lasting warehouse and continue its marts and reports.
+
+    ``feeds`` names the feeds that the delivery brings; postings replace the
+    stored ones, the others merge into their tables. Both marts go on from their
+    last stored day to the end of the last reported month, and only the reports
+    of ``report_args`` are written; what earlier deliveries computed stays.
+    """
+    last = max(report_args) - DAY
+    led = Ledger(spark, delivery_dir, Warehouse(spark, warehouse_dir), span_end=last)
+    for feed in feeds:
+        with led.wh.audited(f"load {feed}"):
+            led.run_load(feed)
+    led.marts_through(last)
+    led.build_form101(report_args)
 
 
 def load_detail_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -491,7 +552,32 @@ def form101_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def form101_as_written(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 2, 1)) -> DataFrame:
     """Form 101 with the legacy report's joins, for reconciliation."""
-    return Ledger.shared(spark, feeds_dir).build_form101([arg], as_written=True)
+    return Ledger.shared(spark, feeds_dir).form101_as_written([arg])
+
+
+def balance_backfill_as_written(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily balances by the legacy rule, which doesn't check whether accounts are still valid."""
+    return Ledger.shared(spark, feeds_dir).balance_as_written()
+
+
+def form101_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Form 101 minus the legacy report, per ledger account and month."""
+    led = Ledger.shared(spark, feeds_dir)
+    args = list(REPORT_ARGS)
+    current = report.form101(led.accounts(), led.ledger(), led.balance_mart(), led.turnover_mart(), args)
+    return report.reconcile_as_written(current, led.form101_as_written(args))
+
+
+def ledger_correspondence(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly amounts between each pair of debited and credited ledger accounts."""
+    led = Ledger.shared(spark, feeds_dir)
+    return turnover_plan.ledger_correspondence(led.postings(), led.accounts(), led.rate_lookup())
+
+
+def currency_revaluation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Booked rouble balances in foreign currency against each day's rate."""
+    led = Ledger.shared(spark, feeds_dir)
+    return balance_plan.currency_revaluation(led.balance_mart(), led.accounts(), led.rate_lookup(), SPAN_START, SPAN_END)
 
 
 def form101_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -503,11 +589,7 @@ def form101_export(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def month_end_close(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 4, 1)) -> DataFrame:
     """Month-end close: marts through the month end, that month's report, export, audit."""
-    led = _own_marts(spark, feeds_dir)
-    led.marts_through(arg - DAY)
-    rows = led.build_form101([arg])
-    led.export_report()
-    return rows
+    return _own_marts(spark, feeds_dir).close_month(arg)
 
 
 def replay_schedule(spark: SparkSession, feeds_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END, report_args: Sequence[dt.date] = REPORT_ARGS) -> DataFrame:

@@ -24,12 +24,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwork.functions.money import convert_to_roubles
-from ledgerwork.operators.rates import with_rate
-from ledgerwork.schemas import ACTIVE, BALANCE, MONEY, ROUBLES
+from ledgerwork.operators.rates import RateLookup, with_rate
+from ledgerwork.operators.versions import open_ended
+from ledgerwork.schemas import ACTIVE, BALANCE, MONEY, ROUBLE_CODES, ROUBLES
 
 _BASE, _VERSION, _TURNOVER = 0, 1, 2
 
@@ -196,6 +198,91 @@ def balance_backfill(balances: DataFrame, accounts: DataFrame, turnover: DataFra
     return roll_forward(opening_balance(balances, rates, seed), accounts, turnover, seed, end)
 
 
+def roll_forward_as_written(base: DataFrame, accounts: DataFrame, turnover: DataFrame, base_day: dt.date, end: dt.date) -> DataFrame:
+    """Balances by the legacy rule, which never checks whether an account is still valid.
+
+    Every account with both a base row and a version, whatever its dates, has a
+    row on each day through ``end``: closed accounts stay, accounts opened later
+    never appear, and accounts without a version appear on the base day only.
+    The latest-starting version decides the sign on all days; the currency is
+    the base row's. Shuffles once by account, like ``roll_forward``.
+    """
+    sign = F.when(F.col("char_type") == F.lit(ACTIVE), 1).otherwise(-1)
+    signs = accounts.groupBy("account_rk").agg(F.max_by(sign, F.col("data_actual_date")).alias("sign"))
+    start = F.lit(base_day)
+    days = F.when(F.col("sign").isNotNull(), F.sequence(start, F.lit(end))).otherwise(F.array(start))
+    opened = base.where(F.col("oper_date") == start).join(signs, "account_rk", "left").select(
+        "account_rk", days.alias("days"), F.struct("sign", "currency_rk", "balance_out", "balance_out_rub").alias("opened")
+    )
+    moves = turnover.where((F.col("oper_date") > start) & (F.col("oper_date") <= F.lit(end))).select(
+        "account_rk",
+        F.array("oper_date").alias("days"),
+        _less("debet_amount", "credit_amount", MONEY).alias("moved"),
+        _less("reduced_cource_debet", "reduced_cource_credit", ROUBLES).alias("moved_rub"),
+    )
+    events = opened.unionByName(moves, allowMissingColumns=True).repartition("account_rk")
+    per_day = (
+        events.withColumn("day", F.explode("days"))
+        .groupBy("account_rk", "day")
+        .agg(F.max("opened").alias("opened"), F.sum("moved").alias("moved"), F.sum("moved_rub").alias("moved_rub"))
+        .where("opened IS NOT NULL")
+    )
+    run = Window.partitionBy("account_rk").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def rolled(opening: str, moved: str) -> Column:
+        first = F.when(F.col("day") == start, F.col(f"opened.{opening}"))
+        return F.sum(F.coalesce(first, F.col("opened.sign") * F.col(moved))).over(run)
+
+    return per_day.select(
+        F.col("day").alias("oper_date"),
+        "account_rk",
+        "opened.currency_rk",
+        rolled("balance_out", "moved").cast(MONEY).alias("balance_out"),
+        rolled("balance_out_rub", "moved_rub").cast(ROUBLES).alias("balance_out_rub"),
+    )
+
+
+def _less(debit: str, credit: str, dtype: DecimalType) -> Column:
+    zero = F.lit(0).cast(dtype)
+    return (F.coalesce(debit, zero) - F.coalesce(credit, zero)).cast(dtype)
+
+
+def currency_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame | RateLookup, first: dt.date, end: dt.date) -> DataFrame:
+    """How far the booked rouble balances stand from the rate of each day.
+
+    Per day in [first, end], currency and characteristic, over the accounts in
+    foreign currency: the balance, its booked rouble value (which is never
+    revalued), its value at the day's rate, and the difference. Without a
+    rate in force the last three are NULL; a missing rate never counts as 1.
+    """
+    lo, hi = F.lit(first), F.lit(end)
+    versions = accounts.where(F.col("data_actual_date") <= hi).select(
+        "account_rk", "data_actual_date", "data_actual_end_date", F.struct("data_actual_date", "char_type", "currency_code").alias("version")
+    )
+    valid = F.col("oper_date").between(F.col("data_actual_date"), open_ended(F.col("data_actual_end_date")))
+    # Several versions of an account may claim a day: the latest-starting one counts.
+    rows = (
+        balances.where(F.col("oper_date").between(lo, hi))
+        .join(versions, "account_rk")
+        .where(valid)
+        .groupBy("account_rk", "oper_date", "currency_rk", "balance_out", "balance_out_rub")
+        .agg(F.max("version").alias("version"))
+        .where(~F.col("version.currency_code").isin(*ROUBLE_CODES))
+    )
+    sums = rows.groupBy("oper_date", "currency_rk", F.col("version.char_type").alias("char_type")).agg(
+        F.sum("balance_out").cast(MONEY).alias("balance_out"), F.sum("balance_out_rub").cast("decimal(38,10)").alias("booked_rub")
+    )
+    current = (F.col("balance_out") * F.col("rate")).cast("decimal(38,10)")
+    return (
+        with_rate(sums, "oper_date", "currency_rk", rates)
+        .withColumn("current_rub", current)
+        .select(
+            "oper_date", "currency_rk", "char_type", "balance_out", "booked_rub", "rate", "current_rub",
+            (F.col("current_rub") - F.col("booked_rub")).cast("decimal(38,10)").alias("revaluation_rub"),
+        )
+    )
+
+
 def expected_accounts_per_day(accounts: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
     """Number of accounts with a valid version on each day of [first, end]."""
     lo, hi = F.lit(first), F.lit(end)

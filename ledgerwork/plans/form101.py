@@ -161,9 +161,10 @@ def form101_as_written(
     joined on the ledger account without its dates (every version
     multiplies rows); only rouble accounts are kept, by an inner join to
     all their versions, so every foreign-currency column is 0; accounts
-    lacking an opening or a closing balance are dropped; daily turnover rows
-    are joined before summing, so balances count once per active day; with
-    no turnover the rouble turnover is 0 while the total is NULL.
+    lacking an opening or a closing balance are dropped; balances count once
+    per day with turnover; with no turnover the rouble turnover is 0 while the
+    total is NULL. ``balances`` are those of the legacy rule
+    (``balance.roll_forward_as_written``).
     """
     spark = accounts.sparkSession
     periods = checked_broadcast(periods_frame(spark, args))
@@ -187,7 +188,8 @@ def form101_as_written(
     moves = (
         turnover.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
         .join(periods.select("from_date", "to_date"), F.col("oper_date").between(F.col("from_date"), F.col("to_date")))
-        .select("from_date", "account_rk", F.col("account_rk").alias("t_account"), "reduced_cource_debet", "reduced_cource_credit")
+        .groupBy("from_date", "account_rk")
+        .agg(F.count(F.lit(1)).cast("int").alias("days"), F.sum("reduced_cource_debet").cast(ROUBLES).alias("debit"), F.sum("reduced_cource_credit").cast(ROUBLES).alias("credit"))
     )
     rows = (
         led_acc.join(directory, "ledger_int")
@@ -197,17 +199,18 @@ def form101_as_written(
         .join(moves, ["from_date", "account_rk"], "left")
     )
     zero = F.lit(0).cast(ROUBLES)
-    has_turnover = F.col("t_account").isNotNull()
+    days = F.coalesce("days", F.lit(1))
+    rows = rows.withColumn("balance_in", F.col("balance_in") * days).withColumn("balance_out", F.col("balance_out") * days)
     report = rows.groupBy("from_date", "to_date", "chapter", F.col("ledger_int").cast("string").alias("ledger_account"), "characteristic").agg(
         F.sum("balance_in").alias("balance_in_rub"),
         F.sum(zero).alias("balance_in_val"),
         F.sum("balance_in").alias("balance_in_total"),
-        F.sum(F.when(has_turnover, F.col("reduced_cource_debet")).otherwise(zero)).alias("turn_deb_rub"),
+        F.coalesce(F.sum("debit"), zero).alias("turn_deb_rub"),
         F.sum(zero).alias("turn_deb_val"),
-        F.sum("reduced_cource_debet").alias("turn_deb_total"),
-        F.sum(F.when(has_turnover, F.col("reduced_cource_credit")).otherwise(zero)).alias("turn_cre_rub"),
+        F.sum("debit").alias("turn_deb_total"),
+        F.coalesce(F.sum("credit"), zero).alias("turn_cre_rub"),
         F.sum(zero).alias("turn_cre_val"),
-        F.sum("reduced_cource_credit").alias("turn_cre_total"),
+        F.sum("credit").alias("turn_cre_total"),
         F.sum("balance_out").alias("balance_out_rub"),
         F.sum(zero).alias("balance_out_val"),
         F.sum("balance_out").alias("balance_out_total"),
@@ -215,6 +218,30 @@ def form101_as_written(
     return _finish(report)
 
 
+def reconcile_as_written(report: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Per month and ledger account, each measure of the report minus the legacy report's.
+
+    A ledger account that only one of the two has counts as 0 in the other;
+    ``in_form101`` and ``in_legacy`` say which has it.
+    """
+
+    def side(rows: DataFrame, here: bool) -> DataFrame:
+        sign = 1 if here else -1
+        measures = [(F.coalesce(F.col(m), F.lit(0)) * sign).cast(REPORT_AMOUNT).alias(m) for m in F101_MEASURES]
+        return rows.select("from_date", "ledger_account", F.lit(here).alias("in_form101"), F.lit(not here).alias("in_legacy"), *measures)
+
+    return (
+        side(report, True)
+        .unionByName(side(legacy, False))
+        .groupBy("from_date", "ledger_account")
+        .agg(
+            F.bool_or("in_form101").alias("in_form101"),
+            F.bool_or("in_legacy").alias("in_legacy"),
+            *[F.sum(m).cast(REPORT_AMOUNT).alias(m) for m in F101_MEASURES],
+        )
+    )
+
+
 def retype_copy(exported: DataFrame) -> DataFrame:
     """An exported report (every field text) typed for the copy table.
 

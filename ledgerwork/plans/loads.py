@@ -211,6 +211,8 @@ DETAIL_LOADS = {
     "rates": (prepare_rates, "md_exchange_rate_d"),
     "ledger_accounts": (prepare_ledger, "md_ledger_account_s"),
 }
+# The currency directory comes with some deliveries only.
+ALL_LOADS = DETAIL_LOADS | {"currencies": (prepare_currencies, "md_currency_d")}
 
 
 # Reference SQL (DuckDB, feeds registered as views by name) restating the

@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.money import convert_to_roubles
+from ledgerwork.functions.text import ledger_prefix
 from ledgerwork.operators.rates import RateLookup, with_rate
 from ledgerwork.operators.size import checked_broadcast
-from ledgerwork.operators.versions import selection_ranges
+from ledgerwork.operators.versions import open_ended, selection_ranges
 from ledgerwork.schemas import MONEY, ROUBLES, TURNOVER
 
 
@@ -101,6 +102,34 @@ def turnover(
     return out.select(*[f.name for f in TURNOVER.fields])
 
 
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
+    """How much moved between each pair of debited and credited ledger accounts, per month.
+
+    Postings are summed per day and pair of accounts before anything is joined,
+    so a hot account weighs no more than its partners and days. Each side takes
+    its account's version and rate as the turnover mart does; an account without
+    a version has a NULL ledger account.
+    """
+    pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("debet_amount").alias("debet"), F.sum("credit_amount").alias("credit")
+    )
+    versions = accounts.select("account_rk", "data_actual_date", "currency_rk", ledger_prefix("account_number").alias("ledger"))
+    ranges = selection_ranges(versions, "account_rk", "data_actual_date")
+    lookup = rates if isinstance(rates, RateLookup) else RateLookup(rates)
+    for side in ("debet", "credit"):
+        chosen = ranges.select(F.col("account_rk").alias("_acc"), "sel_from", "sel_to", F.col("currency_rk").alias("_currency"), F.col("ledger").alias(f"{side}_ledger"))
+        cond = (F.col(f"{side}_account_rk") == F.col("_acc")) & F.col("oper_date").between(F.col("sel_from"), F.col("sel_to"))
+        priced = lookup.attach(pairs.join(chosen, cond, "left"), "oper_date", "_currency")
+        pairs = priced.withColumn(f"{side}_rub", convert_to_roubles(F.col(side), F.col("rate"))).drop("_acc", "sel_from", "sel_to", "_currency", "rate")
+
+    def total(amount: str) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,10)").alias(amount)
+
+    return pairs.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debet_ledger", "credit_ledger").agg(
+        F.sum("postings").alias("posting_count"), total("debet_rub"), total("credit_rub")
+    )
+
+
 def _turnover_sql() -> str:
     from ledgerwork.plans.loads import LOAD_POSTINGS_SQL, LOADED_ACCOUNTS_SQL, LOADED_RATES_SQL
 
@@ -154,9 +183,6 @@ def ledger_turnover_daily(turnover_mart: DataFrame, accounts: DataFrame) -> Data
     filter; the mart has at most one row per account and day, so a hot
     account weighs no more than its number of days.
     """
-    from ledgerwork.functions.text import ledger_prefix
-    from ledgerwork.operators.versions import open_ended
-
     versions = accounts.select(
         F.col("account_rk").alias("_acc"),
         F.col("data_actual_date").alias("_from"),
