@@ -305,3 +305,26 @@ FROM b WHERE b.on_date = DATE '2017-12-31'
 
 # Reference SQL (DuckDB over the feeds): the balance mart rows of the seed day 2017-12-31.
 OPENING_BALANCE_SQL = _opening_balance_sql()
+
+
+def _balance_as_written_sql() -> str:
+    from ledgerwork.plans.loads import LOADED_ACCOUNTS_SQL
+    from ledgerwork.plans.turnover import TURNOVER_BACKFILL_SQL
+
+    return f"""
+WITH base AS ({OPENING_BALANCE_SQL}), t AS ({TURNOVER_BACKFILL_SQL}),
+signs AS (SELECT account_rk, arg_max(CASE WHEN char_type = '{ACTIVE}' THEN 1 ELSE -1 END, data_actual_date) AS s FROM ({LOADED_ACCOUNTS_SQL}) GROUP BY account_rk),
+days AS (SELECT CAST(d AS DATE) AS oper_date FROM range(DATE '2018-01-01', DATE '2018-07-01', INTERVAL 1 DAY) r(d))
+SELECT * FROM base
+UNION ALL
+SELECT d.oper_date, b.account_rk, any_value(b.currency_rk),
+       any_value(b.balance_out) + any_value(s) * (COALESCE(SUM(t.debet_amount), 0) - COALESCE(SUM(t.credit_amount), 0)),
+       any_value(b.balance_out_rub) + any_value(s) * (COALESCE(SUM(t.reduced_cource_debet), 0) - COALESCE(SUM(t.reduced_cource_credit), 0))
+FROM base b JOIN signs USING (account_rk) CROSS JOIN days d
+LEFT JOIN t ON t.account_rk = b.account_rk AND t.oper_date BETWEEN DATE '2018-01-01' AND d.oper_date
+GROUP BY d.oper_date, b.account_rk
+"""
+
+
+# Reference SQL (DuckDB over the feeds): daily balances by the legacy rule, through 2018-06-30.
+BALANCE_AS_WRITTEN_SQL = _balance_as_written_sql()
