@@ -5,10 +5,11 @@ at line ends and also at places that the words themselves decide: where a
 word's hash is the smallest among its neighbours. Two copies of a passage are
 cut alike inside, whatever surrounds them.
 
-Each paragraph is banded by MinHashes of its word shingles. Paragraphs of
-different documents that share a band are compared with the first one there by
-exact Jaccard similarity, and linked ones form components. The first document
-keeps a component's text; runs of repeated paragraphs elsewhere are the result.
+Paragraphs with equal word shingles share a key. Those long enough to be similar
+without being equal are also banded by MinHashes; all that share a band are
+compared by exact Jaccard similarity, in blocks of bounded size, and linked ones
+form components. The first document keeps a component's text; runs of repeated
+paragraphs elsewhere are the result.
 """
 
 from __future__ import annotations
@@ -22,14 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwork.llm.components import connected_components
-from ledgerwork.llm.shingles import shingle_runs
-from ledgerwork.llm.words import Words, mix, row_blocks, split_words, text_buffers
+from ledgerwork.llm.near_duplicates import BLOCK, _forest
+from ledgerwork.llm.shingles import linked, shingle_runs
+from ledgerwork.llm.words import Words, combine, mix, row_blocks, split_words, text_buffers
 from ledgerwork.session import fresh_location
 
 # A cut needs the smallest hash among this many words on each side: paragraphs
 # within a line have 11 words on average, and a repeated passage of 50 words
 # holds two to five that are whole.
 REACH = 5
+# Two paragraphs with a similarity of 0.8 share none of 5 bands of 2 MinHashes
+# with a chance of 0.006.
+BANDS = 5
+BAND_SIZE = 2
+# Bits of the filter that leaves out most paragraphs that stand in one text only.
+FILTER_BITS = 27
+PIECE_BITS = 16
 
 
 def paragraph_starts(words: Words, data: np.ndarray) -> np.ndarray:
@@ -49,85 +58,165 @@ def paragraph_starts(words: Words, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 1, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _paragraph_keys(words: Words, starts: np.ndarray, ends: np.ndarray, size: int, near_from: int, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key of each paragraph's shingles, the numbers of the paragraphs with near_from shingles or more, and their bands."""
+    n = len(words.hashes)
+    runs = np.zeros(n, np.uint64)
+    whole = shingle_runs(words.hashes, size)
+    runs[: len(whole)] = whole
+    lengths = ends - starts
+    # A paragraph's shingles begin at its words, but for the last few.
+    inside = np.repeat(ends, lengths) - np.arange(n) >= size
+    for length in range(1, size):
+        at = starts[lengths == length]
+        code = words.hashes[at]
+        for i in range(1, length):
+            code = combine(code, words.hashes[at + i])
+        runs[at], inside[at] = code, True
+    # Shingles that repeat at once, as in a row of equal words, count once.
+    place = np.arange(n) - np.repeat(starts, lengths)
+    once = inside.copy()
+    for back in (1, 2):
+        once[back:] &= (runs[back:] != runs[:-back]) | (place[back:] < back)
+    keys = mix(np.add.reduceat(np.where(once, mix(runs), np.uint64(0)), starts))
+    long = np.flatnonzero(lengths - size + 1 >= near_from)
+    chosen = np.zeros(len(starts), dtype=bool)
+    chosen[long] = True
+    some = runs[inside & np.repeat(chosen, lengths)]
+    first = np.concatenate([[0], np.cumsum(lengths[long] - size + 1)])[:-1]
+    found = np.zeros((len(long), bands), np.uint64)
+    for band in range(bands if len(long) else 0):
+        code = np.full(len(long), mix(np.array([band + 1], np.uint64))[0])
+        for i in range(BAND_SIZE):
+            code = combine(code, np.minimum.reduceat(mix(some + np.uint64(band * BAND_SIZE + i + 1)), first))
+        found[:, band] = code
+    return keys, long, found
+
+
+def _similar(kinds: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the kinds (key, bands, codes) of paragraphs that are similar enough."""
+    banded = kinds.select("key", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    where = fresh_location(kinds.sparkSession, "bands")
+    banded.join(sizes, "band").write.parquet(where)
+    banded = kinds.sparkSession.read.parquet(where)
+    # Small buckets are compared several at a time; large ones block by block.
+    groups = banded.count() // 128 + 1
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = (
+        banded.withColumn("blocks", blocks).withColumn("bucket", F.when(F.col("blocks") == 1, F.pmod("band", F.lit(groups))).otherwise(F.col("band")))
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "bucket", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).distinct()
+        .join(kinds.select("key", "codes"), "key")
+    )
+
+    def link(group: pa.Table) -> pa.Table:
+        keys, blocks = np.asarray(group["key"]), np.asarray(group["block"])
+        sets = [np.unique(shingle_runs(np.frombuffer(x, "<u4").astype(np.uint64), shingle_words)) for x in group["codes"].to_pylist()]
+        left = np.flatnonzero(blocks == np.asarray(group["one"]))
+        right = np.flatnonzero(blocks == np.asarray(group["two"]))
+        links = np.zeros((len(keys), len(keys)), dtype=bool)
+        if len(left) and len(right):
+            links[np.ix_(left, right)] = linked([sets[i] for i in left], [sets[i] for i in right], percent)
+        a, b = _forest(keys, links)
+        return pa.table({"a": a, "b": b})
+
+    return placed.groupBy("bucket", "one", "two").applyInArrow(link, "a bigint, b bigint")
+
+
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the bits of all keys, and by chance those of some others."""
+
+    def pack(piece: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << PIECE_BITS, np.uint8)
+        bits[np.asarray(piece["key"]) & ((1 << PIECE_BITS) - 1)] = 1
+        return pa.table({"piece": piece["piece"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    low = keys.select(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1).alias("key")).distinct()
+    pieces = low.withColumn("piece", F.shiftright("key", PIECE_BITS)).groupBy("piece").applyInArrow(pack, "piece bigint, bits binary")
+    out = np.zeros((1 << (FILTER_BITS - PIECE_BITS), 1 << (PIECE_BITS - 3)), np.uint8)
+    for row in pieces.collect():
+        out[row.piece] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
+def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = BANDS, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages to remove: id, start, end (bytes of the UTF-8 text), n_words, first_id.
 
-    A passage is a run of paragraphs, of least_words words at least, that an
-    earlier document (by id) has too: 100 * intersection >= percent * union of
-    their sets of shingles. first_id is that document. A pair of paragraphs with
-    a similarity of s is found with a chance of 1 - (1 - s) ** bands, an equal
-    pair always. Repeats within one document stay. Null and empty texts have no
-    passages. Ids are whole numbers; rows with equal ids count as one document.
+    Paragraphs repeat if 100 * intersection >= percent * union of their sets of
+    shingles. A passage is a run of least_words words at least whose paragraphs
+    an earlier document (by id) has too, first_id.
+    A pair of paragraphs with a similarity of s is compared with a chance of
+    1 - (1 - s ** 2) ** bands, an equal pair is always found. Repeats within one
+    document stay. Null and empty texts have no passages. Ids are whole numbers;
+    rows with equal ids count as one document.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")
-
-    def paragraphs(detailed: bool):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in row_blocks(batch, "text", 4 << 20):
-                    data, offsets = text_buffers(rows.column("text"))
-                    words = split_words(data, offsets)
-                    if not len(words.hashes):
-                        continue
-                    starts = paragraph_starts(words, data)
-                    ends = np.append(starts[1:], len(words.hashes))
-                    owners = words.owners()[starts]
-                    # A paragraph's shingles begin at its words, but for the last few.
-                    runs = np.zeros(len(words.hashes), np.uint64)
-                    whole = shingle_runs(words.hashes, shingle_words)
-                    runs[: len(whole)] = whole
-                    last = np.repeat(ends, ends - starts) - np.arange(len(runs)) < shingle_words
-                    sizes = ends - starts
-                    keys = []
-                    for band in range(bands):
-                        values = mix(runs + np.uint64(band))
-                        values[last] = ~np.uint64(0)
-                        keys.append(np.minimum.reduceat(values, starts))
-                        for i in np.flatnonzero(sizes < shingle_words):
-                            keys[-1][i] = mix(shingle_runs(words.hashes[starts[i] : ends[i]], shingle_words) + np.uint64(band))[0]
-                    columns = [pa.array(np.stack(keys, axis=1).ravel().astype(np.int64)), rows.column("id").take(pa.array(np.repeat(owners, bands)))]
-                    if detailed:
-                        codes = (words.hashes >> np.uint64(32)).astype("<u4")
-                        cuts = pa.py_buffer(np.append(starts, len(codes)).astype(np.int32) * np.int32(4))
-                        items = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts, pa.py_buffer(codes)])
-                        every = pa.array(np.repeat(np.arange(len(starts)), bands))
-                        first = offsets[owners]
-                        columns += [pa.array(x.astype(np.int32)).take(every) for x in (starts - words.first[owners], words.starts[starts] - first, words.ends[ends - 1] - first)]
-                        columns.append(items.take(every))
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "id", "place", "start", "end", "items"][: len(columns)])
-
-        return cut
-
-    keys = texts.mapInArrow(paragraphs(False), "key bigint, id bigint")
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
-    detailed = texts.mapInArrow(paragraphs(True), "key bigint, id bigint, place int, start int, end int, items binary")
-    where = fresh_location(docs.sparkSession, "paragraphs")
-    detailed.join(shared, "key").withColumn("text_key", F.xxhash64("items")).write.parquet(where)
-    found = docs.sparkSession.read.parquet(where)
-
-    kinds = found.groupBy("key", "text_key").agg(F.first("items").alias("items"))
-    heads = kinds.groupBy("key").agg(F.min(F.struct("text_key", "items")).alias("head"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingles(codes: bytes) -> set:
-            words = np.frombuffer(codes, "<u4").tolist()
-            return {tuple(words[i : i + shingle_words]) for i in range(max(1, len(words) - shingle_words + 1))}
+    # Smaller sets are similar only if they are equal.
+    near_from = min(4, -(-percent // max(100 - percent, 1))) or 1
+
+    def cut(rows: pa.RecordBatch) -> tuple | None:
+        data, offsets = text_buffers(rows.column("text"))
+        words = split_words(data, offsets)
+        if not len(words.hashes):
+            return None
+        starts = paragraph_starts(words, data)
+        ends = np.append(starts[1:], len(words.hashes))
+        return words, offsets, starts, ends, words.owners()[starts], *_paragraph_keys(words, starts, ends, shingle_words, near_from, bands)
+
+    def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_blocks(batch, "text", 4 << 20):
+                if found := cut(rows):
+                    *_, owners, keys, long, banded = found
+                    every, of = np.concatenate([keys, banded.ravel()]), np.concatenate([owners, np.repeat(owners[long], bands)])
+                    by = np.lexsort((every, of))
+                    every, of = every[by], of[by]
+                    new = np.append(True, (every[1:] != every[:-1]) | (of[1:] != of[:-1]))
+                    yield pa.RecordBatch.from_arrays([pa.array(every[new].view(np.int64))], ["key"])
+
+    shared = texts.mapInArrow(all_keys, "key bigint").groupBy("key").count().where("count > 1").select("key")
+    likely = spark.sparkContext.broadcast(_key_filter(shared))
+
+    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def repeats(keys: np.ndarray) -> np.ndarray:
+            low = (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+            return (likely.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8)) & 1 == 1
 
         for batch in batches:
-            close = []
-            for one, two in zip(batch.column("items").to_pylist(), batch.column("other").to_pylist()):
-                a, b = shingles(one), shingles(two)
-                close.append(100 * len(a & b) >= percent * len(a | b))
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    near = (
-        kinds.join(heads, "key").where("text_key != head.text_key")
-        .select(F.col("text_key").alias("a"), F.col("head.text_key").alias("b"), "items", F.col("head.items").alias("other"))
-        .mapInArrow(compare, "a bigint, b bigint")
-    )
-    groups = connected_components(near).select(F.col("node").alias("text_key"), "component")
-    placed = found.select("id", "place", "start", "end", (F.octet_length("items") / 4).cast("int").alias("n"), "text_key").distinct()
-    placed = placed.join(groups, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+            for rows in row_blocks(batch, "text", 4 << 20):
+                if not (found := cut(rows)):
+                    continue
+                words, offsets, starts, ends, owners, keys, long, banded = found
+                with_band = repeats(banded)
+                near = np.zeros(len(starts), np.int64)
+                near[long] = with_band.sum(axis=1)
+                kept = np.flatnonzero(repeats(keys) | (near > 0))
+                codes = (words.hashes >> np.uint64(32)).astype("<u4")
+                sizes = np.where(near > 0, ends - starts, 0)
+                held = codes[np.repeat(near > 0, ends - starts)]
+                cuts = lambda x: pa.py_buffer(np.append(0, np.cumsum(x[kept])).astype(np.int32))
+                first = offsets[owners]
+                numbers = (starts - words.first[owners], words.starts[starts] - first, words.ends[ends - 1] - first, ends - starts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(keys[kept].view(np.int64)), rows.column("id").take(pa.array(owners[kept])), *(pa.array(x[kept].astype(np.int32)) for x in numbers),
+                        pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(kept) + 1, [None, cuts(near)]), pa.array(banded[with_band].view(np.int64))),
+                        pa.Array.from_buffers(pa.binary(), len(kept), [None, cuts(sizes * 4), pa.py_buffer(held)]),
+                    ],
+                    ["key", "id", "place", "start", "end", "n", "bands", "codes"],
+                )
+
+    where = fresh_location(spark, "paragraphs")
+    texts.mapInArrow(paragraphs, "key bigint, id bigint, place int, start int, end int, n int, bands array<bigint>, codes binary").write.parquet(where)
+    found = spark.read.parquet(where)
+    where_kinds = fresh_location(spark, "kinds")
+    found.where("size(bands) > 0").groupBy("key").agg(F.first("bands").alias("bands"), F.first("codes").alias("codes")).write.parquet(where_kinds)
+    groups = connected_components(_similar(spark.read.parquet(where_kinds), shingle_words, percent)).select(F.col("node").alias("key"), "component")
+
+    placed = found.select("key", "id", "place", "start", "end", "n").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key")
     firsts = placed.groupBy("component").agg(F.min("id").alias("first_id"))
     repeats = placed.join(firsts, "component").where("id != first_id")
     in_text = Window.partitionBy("id").orderBy("place")

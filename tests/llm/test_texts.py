@@ -22,7 +22,7 @@ from ledgerwork.llm.language_model import discounts, score_texts
 from ledgerwork.llm.mixing import mix_sources, poisson_steps
 from ledgerwork.llm.near_duplicates import group_near_duplicates
 from ledgerwork.llm.packing import pack_documents
-from ledgerwork.llm.passages import remove_passages, repeated_passages
+from ledgerwork.llm.passages import _similar, remove_passages, repeated_passages
 from ledgerwork.llm.quality import fit_quality, score_quality
 from ledgerwork.llm.queries import tokenizer_file
 from ledgerwork.llm.token_counts import count_tokens
@@ -105,6 +105,17 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark):
     assert all(cut[i + 1] == t for i, t in enumerate(texts) if i not in (5, 9))
 
 
+def test_similar_paragraphs_are_compared_with_each_other(spark):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(40):  # the second and third line are similar to each other, not to the first
+        line = ["same"] * 3 + [f"w{rng.random()}" for _ in range(60)]
+        texts += [" ".join([*line[:20], prose(rng, 40)]), " ".join(line), " ".join([*line[:-1], "other"])]
+    kinds = [(i, [7], np.array([hash(w) % 2**32 for w in t.split()], "<u4").tobytes()) for i, t in enumerate(texts)]
+    links = _similar(spark.createDataFrame(kinds, "key long, bands array<long>, codes binary"), 5, 80)
+    assert {(r.a, r.b) for r in links.collect()} == {(i + 2, i + 1) for i in range(0, 120, 3)}
+
+
 def test_language_model_equals_plain_katz_backoff(spark):
     rng = random.Random(2)
     texts = [None, "", *(prose(rng, rng.randint(1, 60), "ab") for _ in range(60))]
