@@ -8,8 +8,8 @@ cut alike inside, whatever surrounds them.
 Paragraphs with equal word shingles share a key. Those long enough to be similar
 without being equal are also banded by MinHashes; all that share a band are
 compared by exact Jaccard similarity, in blocks of bounded size, and linked ones
-form components. The first document keeps a component's text; runs of repeated
-paragraphs elsewhere are the result.
+form components. The first document keeps a component's text. Elsewhere, repeated
+paragraphs that follow each other as in the first document make up a passage.
 """
 
 from __future__ import annotations
@@ -29,13 +29,15 @@ from ledgerwork.llm.words import Words, combine, mix, row_blocks, split_words, t
 from ledgerwork.session import fresh_location
 
 # A cut needs the smallest hash among this many words on each side: paragraphs
-# within a line have 11 words on average, and a repeated passage of 50 words
-# holds two to five that are whole.
-REACH = 5
+# within a line have 5 words on average. Of 20,000 random passages of 51 words all
+# held 20 words between cuts that don't depend on what surrounds the passage.
+REACH = 2
 # Two paragraphs with a similarity of 0.8 share none of 5 bands of 2 MinHashes
 # with a chance of 0.006.
 BANDS = 5
 BAND_SIZE = 2
+# Copies may have this many words more or fewer between two repeated paragraphs.
+SHIFT = 5
 # Bits of the filter that leaves out most paragraphs that stand in one text only.
 FILTER_BITS = 27
 PIECE_BITS = 16
@@ -146,7 +148,8 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     Paragraphs repeat if 100 * intersection >= percent * union of their sets of
     shingles. A passage is a run of least_words words at least whose paragraphs
-    an earlier document (by id) has too, first_id.
+    an earlier document (by id) has too, first_id. Up to least_words words between
+    two of them may differ, if the earlier document has about as many there.
     A pair of paragraphs with a similarity of s is compared with a chance of
     1 - (1 - s ** 2) ** bands, an equal pair is always found. Repeats within one
     document stay. Null and empty texts have no passages. Ids are whole numbers;
@@ -217,12 +220,18 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     groups = connected_components(_similar(spark.read.parquet(where_kinds), shingle_words, percent)).select(F.col("node").alias("key"), "component")
 
     placed = found.select("key", "id", "place", "start", "end", "n").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key")
-    firsts = placed.groupBy("component").agg(F.min("id").alias("first_id"))
-    repeats = placed.join(firsts, "component").where("id != first_id")
-    in_text = Window.partitionBy("id").orderBy("place")
-    new_run = F.coalesce(F.lag(F.col("place") + F.col("n")).over(in_text) != F.col("place"), F.lit(True)).cast("int")
-    runs = repeats.withColumn("new", new_run).withColumn("run", F.sum("new").over(in_text)).groupBy("id", "run")
-    passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n_words"), F.min("first_id").alias("first_id"))
+    firsts = placed.groupBy("component").agg(F.min(F.struct("id", "place")).alias("first"))
+    repeats = placed.join(firsts, "component").where("id != first.id").select("id", "place", "start", "end", "n", F.col("first.id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+    # Paragraphs that follow each other as in their first document are one piece.
+    along = Window.partitionBy("id", "first_id").orderBy("place")
+    follows = (F.col("place") - F.lag(F.col("place") + F.col("n")).over(along) <= least_words) & (F.abs(F.col("shift") - F.lag("shift").over(along)) <= SHIFT)
+    pieces = repeats.repartition("id").withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("piece", F.sum("new").over(along)).groupBy("id", "first_id", "piece")
+    pieces = pieces.agg(F.min("place").alias("place"), F.max(F.col("place") + F.col("n")).alias("stop"), F.min("start").alias("start"), F.max("end").alias("end"))
+    # Pieces of different first documents that touch are one passage; single short phrases repeat by chance.
+    in_text = Window.partitionBy("id").orderBy("place", "stop", "first_id")
+    apart = F.coalesce(F.col("place") > F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)).cast("int")
+    runs = pieces.where(2 * (F.col("stop") - F.col("place")) >= least_words).withColumn("new", apart).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "run")
+    passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("stop") - F.min("place")).cast("bigint").alias("n_words"), F.min("first_id").alias("first_id"))
     return passages.where(F.col("n_words") >= least_words).select(F.col("id").alias(id_column), "start", "end", "n_words", "first_id")
 
 

@@ -105,6 +105,19 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark):
     assert all(cut[i + 1] == t for i, t in enumerate(texts) if i not in (5, 9))
 
 
+def test_short_and_changed_passages_are_found(spark):
+    rng = random.Random(9)
+    texts, copies = [], []
+    for i in range(150):  # passages of 51 words in two texts, every other one with a word changed in the middle
+        passage = prose(rng, 51).split()
+        copy = [*passage[:25], "changed" if i % 2 else passage[25], *passage[26:]]
+        texts.append(" ".join([prose(rng, 30), *passage, prose(rng, 30)]))
+        copies.append(" ".join([prose(rng, 40), *copy, prose(rng, 20)]))
+    found = {r.doc_id: r for r in repeated_passages(table(spark, texts + copies)).collect()}
+    assert set(found) == set(range(151, 301))
+    assert all(r.first_id == i - 150 and 20 <= r.n_words <= 51 for i, r in found.items())
+
+
 def test_similar_paragraphs_are_compared_with_each_other(spark):
     rng = random.Random(10)
     texts = []
