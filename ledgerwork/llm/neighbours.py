@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.llm.vectors import compare_blocks, first_per_query, stack, stack_both, usable_vectors
+from ledgerwork.session import fresh_location
 
 SEGMENTS = 40
 LEAST_SEGMENT = 250
@@ -72,7 +73,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, curves:
     non-finite component take no part; a row is never its own neighbour. Rows
     with equal ids count as one.
     """
-    vectors = usable_vectors(table, id_column, vector_column, keep_zero=False)
+    where = fresh_location(table.sparkSession, "vectors")
+    usable_vectors(table, id_column, vector_column, keep_zero=False).write.parquet(where)
+    vectors = table.sparkSession.read.parquet(where)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,8 +30,9 @@ def to_matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str, prepare: Callable[[np.ndarray], np.ndarray] | None = None, keep_zero: bool = True) -> DataFrame:
-    """id and vec (float64 components as bytes) of the rows whose vector is usable.
+    """id and vec (float64 components as bytes) of the rows whose vector is usable, one for each id.
 
+    Of different vectors with equal ids, the one whose bytes come first is kept.
     prepare maps a matrix of vectors to the one that is stored.
     """
 
@@ -43,7 +44,8 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str, prepare
             rows = matrix[usable] if prepare is None else prepare(matrix[usable])
             yield pa.RecordBatch.from_arrays([batch.column("id").filter(pa.array(usable)), pa.array([r.tobytes() for r in rows], pa.binary())], ["id", "vec"])
 
-    return table.selectExpr(f"CAST(`{id_column}` AS bigint) AS id", f"`{vector_column}` AS vec").where("id IS NOT NULL").mapInArrow(pack, "id bigint, vec binary")
+    rows = table.selectExpr(f"CAST(`{id_column}` AS bigint) AS id", f"`{vector_column}` AS vec").where("id IS NOT NULL")
+    return rows.mapInArrow(pack, "id bigint, vec binary").groupBy("id").agg(F.min("vec").alias("vec"))
 
 
 def stack(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:

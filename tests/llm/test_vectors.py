@@ -67,3 +67,10 @@ def test_neighbours_of_small_and_empty_tables(spark):
     assert [(r.vec_id, round(r.score, 6)) for r in got] == [(1, 0.0), (2, 1.414214), (10_006, 2.236068)]
     assert nearest_neighbours(vectors(spark, matrix).limit(0), F.col("id") == 0).count() == 0
     assert top_scores(vectors(spark, matrix).limit(0), F.col("id") == 0).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    frame = vectors(spark, np.random.default_rng(3).standard_normal((60, 3)))
+    for search, k in ((top_scores, 20), (nearest_neighbours, 10)):
+        once, twice = (sorted(map(tuple, search(t, F.col("id") % 20 == 0, k=k).collect())) for t in (frame, frame.unionAll(frame)))
+        assert once == twice and len([r for r in once if r[0] == 0]) == k
