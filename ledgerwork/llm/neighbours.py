@@ -74,8 +74,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, curves:
     with equal ids count as one.
     """
     where = fresh_location(table.sparkSession, "vectors")
-    usable_vectors(table, id_column, vector_column, keep_zero=False).write.parquet(where)
-    vectors = table.sparkSession.read.parquet(where)
+    # Adding 0 makes negative zeros positive, so equal vectors have equal bytes.
+    usable_vectors(table, id_column, vector_column, lambda m: m + 0.0, keep_zero=False).write.parquet(where)
+    every = table.sparkSession.read.parquet(where)
+    # Ties go to smaller ids, so of equal vectors no query needs more than these.
+    copies = Window.partitionBy("vec").orderBy("id")
+    where_first = fresh_location(table.sparkSession, "candidates")
+    every.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").write.parquet(where_first)
+    vectors = table.sparkSession.read.parquet(where_first)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,15 +103,23 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, curves:
                 keys = np.stack([_curve_keys(m, c, centre, spread) for c in range(curves)], axis=1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], ["id", "vec", "keys"])
 
-    placed = vectors.mapInArrow(place, "id bigint, vec binary, keys array<bigint>")
+    schema = "id bigint, vec binary, keys array<bigint>"
+    placed = vectors.mapInArrow(place, schema)
     segments = min(SEGMENTS, max(1, n_rows // LEAST_SEGMENT))
     shares = [i / segments for i in range(1, segments)]
     cuts = placed.agg(*[F.percentile_approx(F.col("keys")[c], shares or [0.5], F.lit(10_000)).alias(f"c{c}") for c in range(curves)]).first()
     bounds = F.array(*[F.array(*[F.lit(x) for x in (cut or [])[: len(shares)]]).cast("array<bigint>") for cut in cuts])
-    on_curves = placed.select("id", "vec", F.posexplode("keys").alias("curve", "key"), bounds.alias("bounds")).select(
-        "id", "vec", "curve", F.size(F.filter(F.get("bounds", F.col("curve")), lambda b: b < F.col("key"))).alias("segment")
-    )
-    queries = on_curves.where(is_query).withColumn("segment", F.explode(F.sequence(F.greatest(F.col("segment") - reach, F.lit(0)), F.col("segment") + reach)))
+
+    def on_curves(rows: DataFrame) -> DataFrame:
+        return rows.select("id", "vec", F.posexplode("keys").alias("curve", "key"), bounds.alias("bounds")).select(
+            "id", "vec", "curve", F.size(F.filter(F.get("bounds", F.col("curve")), lambda b: b < F.col("key"))).alias("segment")
+        )
+
+    def largest(rows: DataFrame) -> int:
+        return rows.groupBy("curve", "segment").count().agg(F.max("count")).first()[0] or 0
+
+    candidates = on_curves(placed)
+    queries = on_curves(every.where(is_query).mapInArrow(place, schema)).withColumn("segment", F.explode(F.sequence(F.greatest(F.col("segment") - reach, F.lit(0)), F.col("segment") + reach)))
 
     def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
@@ -122,14 +136,14 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, curves:
                 # Rounding may misplace close rows, so all within its reach are measured exactly.
                 slack = 1e-12 * (scale.max() + (some * some).sum(axis=1)) * r.shape[1]
                 a, b = np.nonzero((rough <= (last + slack)[:, None]) & np.isfinite(rough))
-                score = np.sqrt(((some[a] - r[b]) ** 2).sum(axis=1))
+                pairs = [slice(i, i + 65_536) for i in range(0, len(a), 65_536)]
+                score = np.concatenate([np.zeros(0), *(np.sqrt(((some[a[p]] - r[b[p]]) ** 2).sum(axis=1)) for p in pairs)])
                 best = first_per_query(a, ids[b], score, k)
                 parts.append((query_ids[low + a[best]], ids[b[best]], score[best]))
             found = [np.concatenate(x) for x in zip(*parts)]
         return pa.table({"query_id": found[0], "vec_id": found[1], "score": found[2]})
 
-    n_queries = placed.where(is_query).count()
-    near = compare_blocks(on_curves, queries, compare, "query_id bigint, vec_id bigint, score double", n_rows // segments + 1, n_queries * (2 * reach + 1) // segments + 1, ("curve", "segment"))
+    near = compare_blocks(candidates, queries, compare, "query_id bigint, vec_id bigint, score double", largest(candidates), largest(queries), ("curve", "segment"))
     ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerwork.llm import neighbours
 from ledgerwork.llm.neighbours import hilbert_keys, nearest_neighbours
 from ledgerwork.llm.top_scores import top_scores
 
@@ -74,3 +75,19 @@ def test_repeated_rows_count_once(spark):
     for search, k in ((top_scores, 20), (nearest_neighbours, 10)):
         once, twice = (sorted(map(tuple, search(t, F.col("id") % 20 == 0, k=k).collect())) for t in (frame, frame.unionAll(frame)))
         assert once == twice and len([r for r in once if r[0] == 0]) == k
+
+
+def test_many_equal_vectors_give_few_candidates(spark, monkeypatch):
+    matrix = np.random.default_rng(4).standard_normal((900, 3))
+    matrix[300:600] = matrix[300]
+    compared = []
+
+    def watch(rows, queries, compare, schema, n_rows, n_queries, within):
+        compared.append((rows.groupBy("curve", "vec").count().agg(F.max("count")).first()[0], n_rows - rows.groupBy(*within).count().agg(F.max("count")).first()[0]))
+        return compare_blocks(rows, queries, compare, schema, n_rows, n_queries, within)
+
+    compare_blocks = neighbours.compare_blocks
+    monkeypatch.setattr(neighbours, "compare_blocks", watch)
+    got = nearest_neighbours(vectors(spark, matrix), F.col("id").isin(300, 305, 599), k=5).orderBy("query_id", "rank").collect()
+    assert compared == [(6, 0)]
+    assert [r.vec_id for r in got] == [301, 302, 303, 304, 305, 300, 301, 302, 303, 304, 300, 301, 302, 303, 304]
