@@ -25,26 +25,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).where("quality_score >= 0.3").drop("quality_score")
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """docs with a stored row_number, since ids can be null or repeat."""
+    where = fresh_location(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(where)
+    return spark.read.parquet(where)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; of rows with equal ids, one."""
+    """One document of each group of near-duplicates, whatever their ids."""
+    numbered = number_rows(spark, docs)
     where = fresh_location(spark, "groups")
-    group_near_duplicates(docs.select("doc_id", "text")).write.parquet(where)
-    groups = spark.read.parquet(where)
-    left = docs.join(groups.where("NOT kept").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    group_near_duplicates(numbered.select("row_number", "text"), id_column="row_number").write.parquet(where)
+    repeats = spark.read.parquet(where).where("NOT kept").select("row_number")
+    return numbered.join(repeats.hint("merge"), "row_number", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has too."""
+    numbered = number_rows(spark, docs)
     where = fresh_location(spark, "passages")
-    repeated_passages(docs.select("doc_id", "text")).write.parquet(where)
-    return remove_passages(docs, spark.read.parquet(where)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    repeated_passages(numbered.select("row_number", "text"), id_column="row_number").write.parquet(where)
+    return remove_passages(numbered, spark.read.parquet(where), id_column="row_number").drop("row_number").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that small sources weigh more than their size, shuffled."""
-    return mix_sources(docs).drop("copy")
+    # Documents without an id, or with the same one, are drawn each by its text.
+    drawn = docs.withColumn("draw_id", F.xxhash64("doc_id", "text"))
+    return mix_sources(drawn, id_column="draw_id").drop("copy", "draw_id")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,12 +78,13 @@ def _cut_chunk(rows: pa.RecordBatch, number: int) -> pa.RecordBatch:
     sequence = places.astype("i4")
     del hashes, places
     learned = np.asarray(rows.column("learn").cast(pa.uint8()))
+    ids = rows.column("id")
     used = np.repeat(learned, np.diff(first)).astype(bool)
     counts = np.stack([np.bincount(sequence[x], minlength=len(words)) for x in (used, ~used)], axis=1)
     codes, _ = _pairs(sequence, first, len(words), int(np.searchsorted(words, END)))
     return pa.RecordBatch.from_pydict(
         {
-            "chunk": [number], "ids": [pack(np.asarray(rows.column("id")))], "learn": [pack(learned)], "first": [pack(first)], "sequence": [pack(sequence)],
+            "chunk": [number], "ids": [pack(np.stack([np.asarray(ids.fill_null(0)), np.asarray(ids.is_null()).astype("i8")], axis=1))], "learn": [pack(learned)], "first": [pack(first)], "sequence": [pack(sequence)],
             "words": [words.tobytes()], "counts": [pack(counts.astype("u4"))], "n_words": [len(words)], "n_pairs": [len(codes)],
         }
     )
@@ -97,8 +98,8 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
     as a-z) and one end. n_known counts the tokens that learned texts have.
     base_score is that of single words with one added to every count; score that
     of the backoff model. Null and empty texts have only the end. Without any
-    text to learn from, all scores are 0. Ids are whole numbers; repeated rows
-    are scored, and learned, each.
+    text to learn from, all scores are 0. Ids are whole numbers or null; repeated
+    rows are scored, and learned, each.
     """
     spark = docs.sparkSession
 
@@ -114,7 +115,7 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
                 yield _cut_chunk(rows, number)
                 number += 1
 
-    texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_column}`").alias("text")).where("id IS NOT NULL")
+    texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_column}`").alias("text"))
     chunks = store(texts.mapInArrow(cut, "chunk bigint, ids binary, learn binary, first binary, sequence binary, words binary, counts binary, n_words bigint, n_pairs bigint"), "chunks")
     n_words, n_pairs = (x or 0 for x in chunks.agg(F.sum("n_words"), F.sum("n_pairs")).first())
 
@@ -194,10 +195,11 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
         sums, _ = gather_sums(row["answers"], np.frombuffer(row["keys"], np.uint64), weight_parts, "f8", 2)
         with np.errstate(divide="ignore"):
             weights = np.log10(sums[:, 0] / unpack(row["counts"], "f8") / (1 - sums[:, 1]))
+        ids = unpack(row["ids"], "i8", 2)
         results, backing = unpack(row["results"], "f8", 4), unpack(row["backing"], "i4", 2)
         score = results[:, 3] + np.bincount(backing[:, 0], weights[backing[:, 1]], minlength=len(results))
         return pa.RecordBatch.from_arrays(
-            [pa.array(unpack(row["ids"], "i8")), pa.array(unpack(row["learn"], "u1") == 1), *(pa.array(results[:, i].astype(np.int64)) for i in (0, 1)), pa.array(np.full(len(results), n_tokens)), pa.array(results[:, 2]), pa.array(score)],
+            [pa.array(ids[:, 0], mask=ids[:, 1] == 1), pa.array(unpack(row["learn"], "u1") == 1), *(pa.array(results[:, i].astype(np.int64)) for i in (0, 1)), pa.array(np.full(len(results), n_tokens)), pa.array(results[:, 2]), pa.array(score)],
             ["id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
 from ledgerwork.llm.language import fit_languages, identify_languages
 from ledgerwork.llm.language_model import discounts, score_texts
 from ledgerwork.llm.mixing import mix_sources, poisson_steps
@@ -163,6 +164,18 @@ def test_language_model_equals_plain_katz_backoff(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_documents_with_null_or_repeated_ids_stay(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 60) for _ in range(9)]
+    rows = [(i // 3 or None, t, len(t)) for i, t in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = drop_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
+    assert sorted(r.text for r in cut_repeated_passages(spark, left, "").collect()) == sorted(texts)
+    scored = score_texts(docs, F.lit(True)).collect()
+    assert Counter(r.doc_id for r in scored) == Counter(i for i, _, _ in rows) and {r.train_tokens for r in scored} == {610}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     alphabets = {"aa": "abcdeé", "bb": "abxyzü", "cc": "ghijk"}
