@@ -1,7 +1,7 @@
 """The operators of this subpackage, applied to whole tables.
 
 Each function takes a session and the folder that holds documents.parquet,
-labels.parquet and embeddings.parquet.
+labels.parquet, embeddings.parquet and benchmark.parquet.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from ledgerwork.llm.neighbours import nearest_neighbours
 from ledgerwork.llm.packing import pack_documents
 from ledgerwork.llm.passages import repeated_passages
 from ledgerwork.llm.quality import fit_quality, score_quality
+from ledgerwork.llm.resampling import resample
+from ledgerwork.llm.sharding import shard_table
 from ledgerwork.llm.token_counts import count_tokens
 from ledgerwork.llm.top_scores import top_scores
 
@@ -91,3 +93,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector."""
     return top_scores(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20, scale=64)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into 24 shards whose row counts are at most one apart."""
+    sharded = shard_table(spark, f"{folder}/documents.parquet", shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
