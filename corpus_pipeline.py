@@ -7,6 +7,9 @@ run again by itself. All stages but the last keep the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,22 @@ from ledgerwork.llm.queries import tokenizer_file
 from ledgerwork.session import fresh_location
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """The stage, with all columns but those of documents under names that clash with none of its own."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        named = docs.toDF(*[c if c in COLUMNS else f"extra_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, named, sf_dir).toDF(*docs.columns)
+
+    return run
+
+
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from labels.parquet, doesn't reject."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -32,6 +51,7 @@ def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(where)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, whatever their ids."""
     numbered = number_rows(spark, docs)
@@ -41,14 +61,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return numbered.join(repeats.hint("merge"), "row_number", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has too."""
     numbered = number_rows(spark, docs)
     where = fresh_location(spark, "passages")
     repeated_passages(numbered.select("row_number", "text"), id_column="row_number").write.parquet(where)
-    return remove_passages(numbered, spark.read.parquet(where), id_column="row_number").drop("row_number").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return remove_passages(numbered, spark.read.parquet(where), id_column="row_number").drop("row_number").withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
+@keeps_columns
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that small sources weigh more than their size, shuffled."""
     # Documents without an id, or with the same one, are drawn each by its text.

@@ -15,6 +15,7 @@ merges are numbered in order (this is checked) and is several times faster.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -31,6 +32,12 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # White space characters of three UTF-8 bytes.
 _WIDE_SPACES = [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+# The word pattern backtracks through a run of white space, which very long runs don't
+# allow. Runs of this many characters are cut by the pattern's rule without it.
+LONG_RUN = 10_000
+_SPACES = "\\t-\\r \\x85\\xa0" + "".join(map(chr, _WIDE_SPACES))
+_LONG_RUNS = re.compile(f"(?<![{_SPACES}])[{_SPACES}]{{{LONG_RUN},}}")
+
 
 def read_tokenizer(path: str) -> str:
     """The JSON text of a tokenizer file, checked to be one that units suit."""
@@ -97,6 +104,8 @@ class UnitEncoder:
     def __init__(self, tokenizer_json: str, capacity: int = CACHED_UNITS):
         ranks, special = vocabulary(tokenizer_json)
         self.bpe = tiktoken.Encoding("units", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("runs", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
         self.capacity = capacity
         self.widths = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=np.int64)
         for word, i in [*ranks.items(), *((text.encode(), i) for text, i in special.items())]:
@@ -111,7 +120,13 @@ class UnitEncoder:
         self.pooled = 0
 
     def encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.bpe.encode(text.decode(), allowed_special="all"), dtype=np.uint32)
+        rest, ids, at = text.decode(), [], 0
+        for run in _LONG_RUNS.finditer(rest) if len(rest) >= LONG_RUN else ():
+            # The last character of a run belongs to the word after it, if there is one.
+            end = run.end() - (run.end() < len(rest) and not rest.startswith(self.special, run.end()))
+            ids += self.bpe.encode(rest[at : run.start()], allowed_special="all") + self.whole.encode(rest[run.start() : end])
+            at = end
+        return np.array(ids + self.bpe.encode(rest[at:], allowed_special="all"), dtype=np.uint32)
 
     def entries(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each unit its entry number in lengths and firsts."""

@@ -151,9 +151,11 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     an earlier document (by id) has too, first_id. Up to least_words words between
     two of them may differ, if the earlier document has about as many there.
     A pair of paragraphs with a similarity of s is compared with a chance of
-    1 - (1 - s ** 2) ** bands, an equal pair is always found. Repeats within one
-    document stay. Null and empty texts have no passages. Ids are whole numbers;
-    rows with equal ids count as one document.
+    1 - (1 - s ** 2) ** bands, an equal pair is always found. Parts of a passage that
+    different documents had first count if they have least_words / 2 words each, as
+    shorter phrases repeat by chance. Repeats within one document stay. Null and
+    empty texts have no passages. Ids are whole numbers; rows with equal ids count as
+    one document, and so do those without an id, which comes after all others.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")
@@ -220,8 +222,10 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     groups = connected_components(_similar(spark.read.parquet(where_kinds), shingle_words, percent)).select(F.col("node").alias("key"), "component")
 
     placed = found.select("key", "id", "place", "start", "end", "n").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key")
-    firsts = placed.groupBy("component").agg(F.min(F.struct("id", "place")).alias("first"))
-    repeats = placed.join(firsts, "component").where("id != first.id").select("id", "place", "start", "end", "n", F.col("first.id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+    # Documents without an id come last.
+    by_id = F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")
+    firsts = placed.groupBy("component").agg(F.min(by_id).alias("first"))
+    repeats = placed.join(firsts, "component").where("NOT id <=> first.id").select("id", "place", "start", "end", "n", F.col("first.id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
     # Paragraphs that follow each other as in their first document are one piece.
     along = Window.partitionBy("id", "first_id").orderBy("place")
     follows = (F.col("place") - F.lag(F.col("place") + F.col("n")).over(along) <= least_words) & (F.abs(F.col("shift") - F.lag("shift").over(along)) <= SHIFT)
@@ -236,7 +240,10 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """docs without the passages that repeated_passages() found; the other rows and columns stay as they are."""
+    """docs without the passages that repeated_passages() found.
+
+    The other rows and columns stay as they are, and so do texts without an id.
+    """
     spans = passages.groupBy(F.col(id_column).alias("cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     spans = spans.select("cut_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])

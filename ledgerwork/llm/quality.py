@@ -21,8 +21,6 @@ from ledgerwork.llm.words import row_blocks, split_words, text_buffers
 
 PASSAGE_WORDS = 128
 WORD_BUCKETS = 64
-# Passages of one labelled document that are used to learn, spread over its length.
-LEARN_PASSAGES = 64
 
 # Kinds of bytes: lower case, upper case, digits, line ends, other white space,
 # lead and continuation bytes of wider characters, and each punctuation mark.
@@ -137,7 +135,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id_co
     """Learn from labels (id_column and label_column, 0 or 1) of whole documents.
 
     The network is fitted on at most per_label documents of each label, chosen
-    by a hash of the id. Only their passages' features reach Spark's driver.
+    by a hash of the id. Only the features of their passages reach Spark's driver,
+    some 3 bytes a word.
     Rows without a label or a text are left out. With labels of one kind the
     model gives their share; with none, 0.5.
     """
@@ -149,7 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, id_co
         for batch in batches:
             for rows in row_blocks(batch, "text"):
                 x, first = passage_features(*text_buffers(rows.column("text")))
-                bags = [x[a:b][:: max(1, (b - a) // LEARN_PASSAGES)] for a, b in zip(first[:-1], first[1:])]
+                bags = [x[a:b] for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays([rows.column("id"), rows.column("label"), pa.array([x.tobytes() for x in bags], pa.binary())], ["id", "label", "bag"])
 
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")

@@ -119,8 +119,10 @@ def resample(
     kind = docs.schema[id_column].dataType.simpleString()
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10).cast("bigint")
     noise = F.floor(-1000 * F.log(-F.log((draw + 0.5) / 4294967296)))
-    weighed = texts.mapInArrow(weigh, f"id {kind}, n_features bigint, weight bigint, words bigint").withColumn("score", F.col("weight") + noise)
-    able = F.col("words") >= least_words
-    ranked = _ranked(weighed.withColumn("able", able), [F.desc("able"), F.desc("score"), F.asc("id")])
+    where = fresh_location(docs.sparkSession, "weights")
+    # Stored, because sorting reads its input twice.
+    texts.mapInArrow(weigh, f"id {kind}, n_features bigint, weight bigint, words bigint").write.parquet(where)
+    weighed = docs.sparkSession.read.parquet(where).withColumn("score", F.col("weight") + noise).withColumn("able", F.col("words") >= least_words)
+    ranked = _ranked(weighed, [F.desc("able"), F.desc("score"), F.asc("id")])
     drawn = ranked.where("able").count() * percent // 100
     return ranked.select(F.col("id").alias(id_column), "n_features", "weight", "score", F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))

@@ -81,13 +81,13 @@ def top_scores(table: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
         if block.num_rows and asked.num_rows:
             r, q = stack_both(block, asked)
             ids, query_ids = np.asarray(block["id"]), np.asarray(asked["id"])
-            cutoff = asked["cutoff"].cast(pa.float64()).fill_null(-np.inf).to_numpy()
+            cutoff = asked["cutoff"].fill_null(np.iinfo(np.int64).min).to_numpy()
             for low in range(0, len(q), 256):
                 lists = _partial_scores(r, q[low : low + 256], LISTS)
                 least = cutoff[low : low + 256, None]
                 able = np.zeros((len(least), len(r)), dtype=bool)
                 for part in lists:
-                    able |= part >= least / len(lists)
+                    able |= part >= least // len(lists)
                 a, b = np.nonzero(able & (query_ids[low : low + 256, None] != ids))
                 score = sum(part[a, b] for part in lists)
                 reach = score >= least[a, 0]

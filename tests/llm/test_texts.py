@@ -17,12 +17,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
+from corpus_pipeline import STAGES, cut_repeated_passages, drop_near_duplicates, run
 from ledgerwork.llm.language import fit_languages, identify_languages
 from ledgerwork.llm.language_model import discounts, score_texts
 from ledgerwork.llm.mixing import mix_sources, poisson_steps
 from ledgerwork.llm.near_duplicates import group_near_duplicates
-from ledgerwork.llm.packing import pack_documents
+from ledgerwork.llm.packing import pack_documents, write_buckets
 from ledgerwork.llm.passages import _similar, remove_passages, repeated_passages
 from ledgerwork.llm.quality import fit_quality, score_quality
 from ledgerwork.llm.queries import tokenizer_file
@@ -50,6 +50,8 @@ def test_token_counts_and_packed_ids_equal_the_library(spark):
     rng = random.Random(5)
     pieces = [" ", "  ", "\n", "a", "The", "é", " ", " ", "\x85", "<|endoftext|>", "'s", "12", "!!", "中"]
     texts = ODD + ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(300)]
+    # White space beyond what the word pattern can take, before a word, a special string and the end.
+    texts += ["a" + " " * 1_200_000 + "b", "\n" * 1_000_001 + "<|endoftext|>", "x  y" + "\u3000\t" * 600_000]
     library = Tokenizer.from_file(tokenizer_file())
     want = {i + 1: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
     docs = table(spark, texts)
@@ -220,5 +222,44 @@ def test_mixing_reaches_target_weights(spark):
         assert math.isclose(steps.sum(), 1) and math.isclose(steps @ np.arange(len(steps)), mean, abs_tol=1e-9)
 
 
+def test_mixing_many_sources_and_rows_without_an_id(spark):
+    docs = spark.range(120_000).selectExpr("CAST(NULL AS long) AS doc_id", "CAST(id AS string) AS source")
+    assert 0.9 < mix_sources(docs).count() / 120_000 < 1.1
+    some = spark.range(2_000).selectExpr("CAST(NULL AS long) AS doc_id", "'s' AS source", "id AS n")
+    assert 1_100 < mix_sources(some).select("n").distinct().count() < 1_400
+
+
+def test_passages_of_documents_without_an_id(spark):
+    text = prose(random.Random(13), 80)
+    docs = spark.createDataFrame([(None, text), (7, text), (5, text)], "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.first_id) for r in found.collect()} == {(None, 5), (7, 5)}
+    assert {r.doc_id: len(r.text) for r in remove_passages(docs, found).collect()} == {None: len(text), 5: len(text), 7: 0}
+
+
+def test_packed_sequences_lie_in_a_folder_for_each_length(spark, tmp_path):
+    write_buckets(pack_documents(table(spark, ["a b c", None, "d"]), tokenizer_file()), str(tmp_path / "packed"))
+    held = {int(p.name.split("=")[1]): spark.read.parquet(str(p)).count() for p in (tmp_path / "packed").glob("length=*")}
+    assert held == {4: 1, 2: 1, 1: 1}
+
+
+def test_pipeline_stages_keep_columns_with_names_of_their_own(spark, tmp_path):
+    rng = random.Random(14)
+    texts = [prose(rng, 120) for _ in range(40)]
+    rows = [(i, t, "en", "web", len(t or ""), -i, f"{i}", i * 0.5, i) for i, t in enumerate([*texts, texts[0], None])]
+    own = "row_number long, draw_id string, quality_score double, copy long"
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {own}")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    given = {r.doc_id: r for r in docs.collect()}
+    for name, stage in STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        kept = left.collect()
+        assert len({r.doc_id for r in kept}) > 20 and all(r[4:] == given[r.doc_id][4:] for r in kept if r.text == given[r.doc_id].text), name
+    packed = run(spark, str(tmp_path))
+    assert packed.count() > 20 and packed.columns[:2] == ["doc_id", "start"]
+
+
 def test_tokenizer_path_comes_from_the_environment():
     assert tokenizer_file().startswith(os.environ["TOKENIZER_DIR"])

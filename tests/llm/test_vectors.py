@@ -91,3 +91,13 @@ def test_many_equal_vectors_give_few_candidates(spark, monkeypatch):
     got = nearest_neighbours(vectors(spark, matrix), F.col("id").isin(300, 305, 599), k=5).orderBy("query_id", "rank").collect()
     assert compared == [(6, 0)]
     assert [r.vec_id for r in got] == [301, 302, 303, 304, 305, 300, 301, 302, 303, 304, 300, 301, 302, 303, 304]
+
+
+def test_top_scores_beyond_the_precision_of_doubles(spark):
+    matrix = np.random.default_rng(5).integers(-(10**7), 10**7, (300, 3)).astype(float)
+    matrix[1:40] = matrix[0] + np.arange(39)[:, None]  # close scores
+    whole = (64 * matrix).astype(np.int64)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    got = [(r.query_id, r.vec_id, r.score) for r in top_scores(rows, F.col("id") < 3, k=9).orderBy("query_id", "rank").collect()]
+    scores = {q: sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:9] for q in range(3)}
+    assert got == [(q, i, -s) for q in range(3) for s, i in scores[q]] and got[0][2] > 2**53
