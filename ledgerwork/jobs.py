@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwork.operators.merge import upsert
+from ledgerwork.operators.merge import assert_unique_key
 from ledgerwork.operators.rates import RateLookup, rate_calendar
 from ledgerwork.plans import balance as balance_plan
 from ledgerwork.plans import continuity, loans, monitoring, quality, reconcile
@@ -84,21 +84,14 @@ class Ledger:
         prepare, table = ALL_LOADS[feed]
         res = prepare(source if source is not None else self.feeds.read(feed))
         spec = self.wh.spec(table)
-        if spec.kind == "sliced":
-            self.wh.replace(table, res.rows)
+        if spec.key:
+            self.wh.merge(table, res.rows, [c for c in spec.fed_columns or res.rows.columns if c not in spec.key])
         else:
-            self.wh.replace(table, self._merged(spec, res.rows))
+            self.wh.replace(table, res.rows)
         self.wh.quarantine(feed, res.rejected)
         self._memo.clear()
         return res
 
-    def _merged(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        fed = list(spec.fed_columns) or [c for c in rows.columns]
-        update = [c for c in fed if c not in spec.key]
-        if not self.wh.exists(spec.name):
-            return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in ((f.name, f.dataType) for f in spec.schema.fields)])
-        return upsert(self.wh.read(spec.name), rows, spec.key, update)
-
     def table(self, feed: str) -> DataFrame:
         """The loaded table of a detail feed, loading it on first use.
 
@@ -204,7 +197,7 @@ class Ledger:
         """One day's turnover, from that day's postings alone; replaces that day only."""
         with self.wh.audited(f"log_dm_account_turnover_f {day.isoformat()}"):
             rows = turnover_plan.turnover(self.postings(), self.accounts(), self.rate_lookup(), day, day, ranges=self.currency_ranges())
-            self.wh.replace_slice("dm_account_turnover_f", rows, day)
+            self.wh.replace_slices("dm_account_turnover_f", rows, [day])
 
     def restate_turnover_days(self, days: Sequence[dt.date]) -> None:
         """Recompute the turnover of the given days in one job; replaces exactly those days."""
@@ -226,7 +219,7 @@ class Ledger:
         seed = seed or self.seed
         with self.wh.audited(f"log_dm_account_balance_f {seed.isoformat()}"):
             rows = balance_plan.opening_balance(self.balances(), self.rate_lookup(), seed)
-            self.wh.replace_slice("dm_account_balance_f", rows, seed)
+            self.wh.replace_slices("dm_account_balance_f", rows, [seed])
 
     def build_balance(self, through: dt.date | None = None) -> None:
         """The dense balance mart from the seed day through ``through``."""
@@ -241,8 +234,7 @@ class Ledger:
         """Recompute balance days [day, end] from the stored rows of day - 1."""
         end = end or self.span_end
         with self.wh.audited(label or f"log_dm_account_balance_f {day.isoformat()}"):
-            mart = self.wh.read("dm_account_balance_f")
-            base = mart.where(F.col("oper_date") == F.lit(day - DAY)).checkpoint()
+            base = self.wh.read_slice("dm_account_balance_f", day - DAY)
             moves = self.wh.read("dm_account_turnover_f").where(F.col("oper_date").between(F.lit(day), F.lit(end)))
             rows = balance_plan.roll_forward(base, self.accounts(), moves, day - DAY, end, include_base=False)
             self.wh.replace_slices("dm_account_balance_f", rows, days_between(day, end))
@@ -253,29 +245,29 @@ class Ledger:
             base = self.wh.read_slice("dm_account_balance_f", day - DAY)
             moves = self.wh.read_slice("dm_account_turnover_f", day)
             rows = balance_plan.roll_day(base, self.accounts(), moves, day)
-            self.wh.replace_slice("dm_account_balance_f", rows, day)
+            self.wh.replace_slices("dm_account_balance_f", rows, [day])
 
     def balance_mart(self) -> DataFrame:
-        if not self.wh.exists("dm_account_balance_f"):
-            self.build_balance()
+        self.marts_through(self.span_end)
         return self.wh.read("dm_account_balance_f")
 
     def marts_through(self, day: dt.date) -> None:
-        """Make both marts complete through ``day``, continuing after the days they already have."""
-        last = self.last_day("dm_account_turnover_f")
-        if last is None or last < day:
-            self.build_turnover(last and last + DAY, day)
-        last = self.last_day("dm_account_balance_f")
-        if last is None and day <= self.seed:
-            self.seed_balance()
-        elif last is None:
-            self.build_balance(day)
-        elif last < day:
-            self.restate_balance_from(last + DAY, day, f"balance_backfill {(last + DAY).isoformat()} {day.isoformat()}")
-
-    def last_day(self, mart: str) -> dt.date | None:
-        """The latest day a daily mart has rows for."""
-        return self.wh.read(mart).agg(F.max("oper_date")).first()[0]
+        """Make both marts complete through ``day``, continuing from the first day they lack."""
+        first = self.first_missing_day("dm_account_turnover_f", self.seed + DAY, day)
+        if first is not None:
+            self.build_turnover(first if self.wh.slices("dm_account_turnover_f") else None, day)
+        first = self.first_missing_day("dm_account_balance_f", self.seed, max(day, self.seed))
+        if first == self.seed:
+            self.seed_balance() if day <= self.seed else self.build_balance(day)
+        elif first is not None:
+            # Later days, if there are any, were rolled from a gap.
+            end = max(day, *self.wh.slices("dm_account_balance_f"))
+            self.restate_balance_from(first, end, f"balance_backfill {first.isoformat()} {end.isoformat()}")
+
+    def first_missing_day(self, mart: str, first: dt.date, last: dt.date) -> dt.date | None:
+        """The first day of [first, last] that a daily mart was never run for."""
+        done = self.wh.slices(mart)
+        return next((d for d in days_between(first, last) if d not in done), None)
 
     def balance_as_written(self) -> DataFrame:
         """Daily balances by the legacy rule, from the seed day through the span."""
@@ -313,17 +305,35 @@ class Ledger:
 
     def restate_from(self, day: dt.date, end: dt.date | None = None) -> DataFrame:
         """A day's postings arrived late: replace its turnover, then balances from it on."""
-        end = end or self.span_end
-        self.daily_turnover(day)
-        self.restate_balance_from(day, end, f"balance_restate {day.isoformat()} {end.isoformat()}")
+        self.restate_days([day])
+        self.marts_through(end or self.span_end)
         return self.wh.read("dm_account_balance_f")
 
+    def restate_days(self, days: Sequence[dt.date]) -> None:
+        """Postings of closed days changed: replace the turnover of those days, then correct the balances from the first one on.
+
+        Balances take the difference that the new turnover makes; accounts that it
+        doesn't touch are copied, not rolled again.
+        """
+        if not days:
+            return
+        mart = F.col("oper_date").isin(list(days))
+        before = self.wh.read("dm_account_turnover_f").where(mart)
+        self.restate_turnover_days(days)
+        self.carry_turnover(turnover_plan.turnover_changes(before, self.wh.read("dm_account_turnover_f").where(mart)), min(days))
+
+    def carry_turnover(self, changes: DataFrame, first: dt.date) -> None:
+        """Add turnover that came in for closed days from ``first`` on to the stored balances of those and all later days."""
+        first, end = max(first, self.seed + DAY), max(self.wh.slices("dm_account_balance_f"), default=self.seed)
+        if first <= end:
+            with self.wh.audited(f"balance_restate {first.isoformat()} {end.isoformat()}"):
+                rows = balance_plan.carry_changes(self.wh.read("dm_account_balance_f"), self.accounts(), changes, first, end)
+                self.wh.replace_slices("dm_account_balance_f", rows, days_between(first, end))
+
     # ------------------------------------------------------------- report
     def build_form101(self, args: Sequence[dt.date]) -> DataFrame:
-        """Report rows for each argument; replaces exactly those periods."""
-        last_td = max(report.period_of(a)[1] for a in args)
-        if not self.wh.exists("dm_account_balance_f"):
-            self.build_balance(max(last_td, self.span_end))
+        """Report rows for each argument, from marts complete through its month; replaces exactly those periods."""
+        self.marts_through(max(report.period_of(a)[1] for a in args))
         start = self.wh.clock()
         rows = report.form101(self.accounts(), self.ledger(), self.wh.read("dm_account_balance_f"), self.wh.read("dm_account_turnover_f"), args)
         periods = [report.period_of(a)[0] for a in args]
@@ -360,25 +370,22 @@ class Ledger:
 
     # ------------------------------------------------------------- merges
     def merge_balances(self, batch: DataFrame) -> DataFrame:
-        """Merge a re-sent snapshot batch into the balance table (an incoming NULL wins)."""
-        from ledgerwork.operators.merge import assert_unique_key
-
+        """Merge a re-sent snapshot batch into the balance table (an incoming NULL wins); rewrites the batch's dates only."""
         batch = assert_unique_key(batch.select("on_date", "account_rk", "currency_rk", "balance_out"), ["on_date", "account_rk"])
-        spec = self.wh.spec("ft_balance_f")
         self.balances()
-        self.replace_table("ft_balance_f", upsert(self.wh.read("ft_balance_f"), batch, spec.key, ["currency_rk", "balance_out"]))
+        self.wh.merge("ft_balance_f", batch, ["currency_rk", "balance_out"])
+        self._memo.clear()
         return self.wh.read("ft_balance_f")
 
     def merge_ledger(self, batch: DataFrame) -> DataFrame:
         """Merge a directory feed: the twelve fed columns only; the others keep their values."""
-        from ledgerwork.operators.merge import assert_unique_key
-
         spec = self.wh.spec("md_ledger_account_s")
         fed = [n for n, _ in LEDGER_FED]
         batch = assert_unique_key(batch.select(*fed), spec.key)
         self.ledger()
         update = [c for c in fed if c not in spec.key]
-        self.replace_table("md_ledger_account_s", upsert(self.wh.read("md_ledger_account_s"), batch, spec.key, update))
+        self.wh.merge("md_ledger_account_s", batch, update)
+        self._memo.clear()
         return self.wh.read("md_ledger_account_s")
 
     def truncate_for_reload(self, names: Iterable[str] = RELOAD_TABLES) -> DataFrame:
@@ -456,17 +463,23 @@ def take_delivery(spark: SparkSession, warehouse_dir: str, delivery_dir: str, fe
     """Merge a delivery into a lasting warehouse and continue its marts and reports.
 
     ``feeds`` names the feeds that the delivery brings; postings replace the
-    stored ones, the others merge into their tables. Both marts go on from their
-    last stored day to the end of the last reported month, and only the reports
-    of ``report_args`` are written; what earlier deliveries computed stays.
+    stored ones, the others merge into their tables. Closed days whose postings the
+    delivery changes are found and restated, with all later balances and the issued
+    reports of those months. Then both marts go on to the end of the last reported
+    month, and the reports of ``report_args`` are written. All else that earlier
+    deliveries computed stays.
     """
     last = max(report_args) - DAY
     led = Ledger(spark, delivery_dir, Warehouse(spark, warehouse_dir), span_end=last)
+    stored, closed = led.wh.read("ft_posting_f"), max(led.wh.slices("dm_account_turnover_f"), default=None)
     for feed in feeds:
         with led.wh.audited(f"load {feed}"):
             led.run_load(feed)
+    changed = turnover_plan.changed_days(stored, led.postings(), closed) if closed else []
+    led.restate_days(changed)
+    issued = [report.add_months(month, 1) for month in led.wh.slices("dm_f101_round_f")]
     led.marts_through(last)
-    led.build_form101(report_args)
+    led.build_form101(sorted({*report_args, *(arg for arg in issued if changed and arg > changed[0])}))
 
 
 def load_detail_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -608,7 +621,7 @@ def replay_schedule(spark: SparkSession, feeds_dir: str, first: dt.date = SPAN_S
         led.daily_turnover(day)
     # The seed snapshot is the balance run's starting point, not a run of its own.
     rows = balance_plan.opening_balance(led.balances(), led.rate_lookup(), led.seed)
-    led.wh.replace_slice("dm_account_balance_f", rows, led.seed)
+    led.wh.replace_slices("dm_account_balance_f", rows, [led.seed])
     for day in days_between(first, last):
         led.daily_balance(day)
     for arg in report_args:

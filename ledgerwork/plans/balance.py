@@ -170,6 +170,27 @@ def roll_forward(
     return out.select(*[f.name for f in BALANCE.fields])
 
 
+def carry_changes(balances: DataFrame, accounts: DataFrame, changes: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """The stored balances of [first, end] after ``changes`` in the turnover of those days.
+
+    ``changes`` has turnover mart columns. Rolled forward from nothing, they give the
+    difference that each of them makes to its day and the later days of the same run
+    of valid days; stored rows take it in one join, and no other account is rolled.
+    """
+    touched = accounts.join(changes.select("account_rk").distinct(), "account_rk", "left_semi")
+    none = accounts.sparkSession.createDataFrame([], BALANCE)
+    more = roll_forward(none, touched, changes, first - dt.timedelta(days=1), end).where("balance_out != 0 OR balance_out_rub != 0")
+    more = more.select("oper_date", "account_rk", F.col("balance_out").alias("more"), F.col("balance_out_rub").alias("more_rub"))
+    stored = balances.where(F.col("oper_date").between(F.lit(first), F.lit(end)))
+    return stored.join(more, ["oper_date", "account_rk"], "left").select(
+        "oper_date",
+        "account_rk",
+        "currency_rk",
+        (F.col("balance_out") + F.coalesce("more", F.lit(0))).cast(MONEY).alias("balance_out"),
+        (F.col("balance_out_rub") + F.coalesce("more_rub", F.lit(0))).cast(ROUBLES).alias("balance_out_rub"),
+    )
+
+
 def roll_day(base: DataFrame, accounts: DataFrame, turnover: DataFrame, day: dt.date) -> DataFrame:
     """Balances of ``day`` from the rows of the day before and the day's turnover.
 

@@ -84,22 +84,9 @@ def _finish(report: DataFrame, scale_type=REPORT_AMOUNT) -> DataFrame:
     return report.select(*cols).select(*[f.name for f in FORM101.fields])
 
 
-def form101(
-    accounts: DataFrame,
-    ledger: DataFrame,
-    balances: DataFrame,
-    turnover: DataFrame,
-    args: Sequence[dt.date],
-) -> DataFrame:
-    """Report rows for each argument in ``args`` (the first day after each month).
-
-    accounts and ledger are the loaded detail tables; balances and turnover
-    the balance and turnover marts.
-    """
-    spark = accounts.sparkSession
-    periods = checked_broadcast(periods_frame(spark, args))
-    edge_days, lo, hi = _needed_days(args)
-
+def reported_accounts(accounts: DataFrame, ledger: DataFrame, periods: DataFrame) -> DataFrame:
+    """Which report row each account belongs to in each period: from_date, to_date, account_rk, chapter,
+    ledger_account, characteristic and is_rub."""
     # Account version per period: the latest-starting one overlapping it.
     acc = accounts.join(
         periods,
@@ -119,10 +106,28 @@ def form101(
         (F.col("start_date") <= F.col("to_date")) & (open_ended(F.col("end_date")) >= F.col("from_date")),
     ).select("from_date", F.col("ledger_account").alias("ledger_int"), "start_date", "chapter")
     chapters = checked_broadcast(_latest(chapters, ["from_date", "ledger_int"], "start_date").select("from_date", "ledger_int", "chapter"))
-    acc = acc.join(chapters, (acc["from_date"] == chapters["from_date"]) & (F.expr("try_cast(ledger_account as int)") == F.col("ledger_int"))).drop(
+    return acc.join(chapters, (acc["from_date"] == chapters["from_date"]) & (F.expr("try_cast(ledger_account as int)") == F.col("ledger_int"))).drop(
         chapters["from_date"]
     ).drop("ledger_int")
 
+
+def form101(
+    accounts: DataFrame,
+    ledger: DataFrame,
+    balances: DataFrame,
+    turnover: DataFrame,
+    args: Sequence[dt.date],
+) -> DataFrame:
+    """Report rows for each argument in ``args`` (the first day after each month).
+
+    accounts and ledger are the loaded detail tables; balances and turnover
+    the balance and turnover marts.
+    """
+    spark = accounts.sparkSession
+    periods = checked_broadcast(periods_frame(spark, args))
+    edge_days, lo, hi = _needed_days(args)
+
+    acc = reported_accounts(accounts, ledger, periods)
     # Balances on the day before each period and on its last day.
     edges = balances.where(F.col("oper_date").isin(edge_days)).select("oper_date", "account_rk", "balance_out_rub")
     opening = edges.join(periods, F.col("oper_date") == F.date_sub(F.col("from_date"), 1)).select(
@@ -242,6 +247,46 @@ def reconcile_as_written(report: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
+def changed_measures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report rows with a measure that differs between two states of the report table, as after minus before.
+
+    A row that only one of the two has counts as 0 in the other.
+    """
+    head = ["from_date", "chapter", "ledger_account", "characteristic"]
+    taken = before.select(*head, *[(-F.col(m)).alias(m) for m in F101_MEASURES])
+    sums = after.select(*head, *F101_MEASURES).unionByName(taken).groupBy(*head).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast(REPORT_AMOUNT).alias(m) for m in F101_MEASURES])
+    return sums.where(" OR ".join(f"{m} != 0" for m in F101_MEASURES))
+
+
+def form101_continuity(accounts: DataFrame, ledger: DataFrame, balances: DataFrame, args: Sequence[dt.date]) -> DataFrame:
+    """How each report's opening balances follow from the closing ones of the month before.
+
+    Per month after the first of ``args`` and report row: the balances of the
+    accounts that belonged to the row in the month before, of those that left it,
+    of those that joined it, and of those that belong to it now, all as they stood
+    between the two months. Accounts move when they are reclassified, opened or closed.
+    """
+    spark = accounts.sparkSession
+    months = [period_of(a)[0] for a in sorted(args)]
+    row = F.struct("chapter", "ledger_account", "characteristic")
+    known = reported_accounts(accounts, ledger, checked_broadcast(periods_frame(spark, args))).select("from_date", "account_rk", row.alias("row"))
+    now = known.where(F.col("from_date").isin(months[1:])).withColumnRenamed("row", "now")
+    before = known.where(F.col("from_date").isin(months[:-1])).select(F.add_months("from_date", 1).alias("from_date"), "account_rk", F.col("row").alias("before"))
+    edges = balances.where(F.col("oper_date").isin([m - dt.timedelta(days=1) for m in months[1:]]))
+    edges = edges.select(F.date_add("oper_date", 1).alias("from_date"), "account_rk", F.col("balance_out_rub").alias("amount"))
+    both = now.join(before, ["from_date", "account_rk"], "full").join(edges, ["from_date", "account_rk"], "left")
+    zero, amount = F.lit(0).cast(ROUBLES), F.coalesce("amount", F.lit(0).cast(ROUBLES))
+    moved = F.when(~F.col("now").eqNullSafe(F.col("before")), amount).otherwise(zero)
+
+    def part(of: str, sums: dict[str, Column]) -> Column:
+        return F.struct(F.col(of).alias("row"), *[sums.get(c, zero).alias(c) for c in ("previous_out_total", "left_total", "joined_total", "balance_in_total")])
+
+    parts = F.array(part("before", {"previous_out_total": amount, "left_total": moved}), part("now", {"joined_total": moved, "balance_in_total": amount}))
+    sums = both.select("from_date", F.inline(parts)).where("row IS NOT NULL").groupBy("from_date", "row")
+    totals = sums.agg(*[F.sum(c).cast("decimal(38,10)").alias(c) for c in ("previous_out_total", "left_total", "joined_total", "balance_in_total")])
+    return totals.select("from_date", "row.*", "previous_out_total", "left_total", "joined_total", "balance_in_total")
+
+
 def retype_copy(exported: DataFrame) -> DataFrame:
     """An exported report (every field text) typed for the copy table.
 

@@ -10,12 +10,11 @@ Several holidays or product names for one deal version multiply its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.dates import iso_prefix_date
 from ledgerwork.functions.money import to_money
-from ledgerwork.operators.size import checked_broadcast
 from ledgerwork.schemas import LOAN_HOLIDAY_INFO
 
 DEAL_DATES = ("deal_start_date", "effective_from_date", "effective_to_date")
@@ -38,12 +37,12 @@ def distinct_deals(deal_info: DataFrame) -> DataFrame:
     return _dated(deal_info, DEAL_DATES).distinct().withColumn("deal_sum", to_money("deal_sum"))
 
 
-def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame) -> DataFrame:
-    """One row per distinct deal version x matching holiday x matching product."""
+def _matched(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame) -> DataFrame:
+    """Distinct deal versions (d) with their holidays (h) and products (p), if any."""
     deals = distinct_deals(deal_info).alias("d")
     holidays = _dated(loan_holiday, HOLIDAY_DATES).alias("h")
-    products = checked_broadcast(_dated(product_info, ("effective_from_date", "effective_to_date"))).alias("p")
-    joined = deals.join(
+    products = _dated(product_info, ("effective_from_date", "effective_to_date")).alias("p")
+    return deals.join(
         holidays,
         (F.col("d.deal_rk") == F.col("h.deal_rk")) & (F.col("d.effective_from_date") == F.col("h.effective_from_date")),
         "left",
@@ -52,7 +51,17 @@ def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_inf
         (F.col("d.product_rk") == F.col("p.product_rk")) & (F.col("d.effective_from_date") == F.col("p.effective_from_date")),
         "left",
     )
-    out = joined.select(
+
+
+def rows_by_period(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame) -> DataFrame:
+    """How many rows the mart has for the deals of each effective-from date, and how many of them name a product."""
+    period = F.col("d.effective_from_date").alias("effective_from_date")
+    return _matched(deal_info, loan_holiday, product_info).groupBy(period).agg(F.count(F.lit(1)).alias("rows"), F.count("p.product_name").alias("named"))
+
+
+def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_info: DataFrame) -> DataFrame:
+    """One row per distinct deal version x matching holiday x matching product."""
+    out = _matched(deal_info, loan_holiday, product_info).select(
         F.col("d.deal_rk").alias("deal_rk"),
         F.col("h.effective_from_date").alias("effective_from_date"),
         F.col("h.effective_to_date").alias("effective_to_date"),
@@ -76,23 +85,44 @@ def loan_holiday_mart(deal_info: DataFrame, loan_holiday: DataFrame, product_inf
     return out.select(*[F.col(f.name).cast(f.dataType) for f in LOAN_HOLIDAY_INFO.fields])
 
 
+def _first_days(year: int, first: str, last: str) -> Column:
+    """The first days of the year's months from the date in one column to that in another, a row each."""
+    months = F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"), F.expr("INTERVAL 1 MONTH"))
+    return F.explode(F.filter(months, lambda m: m.between(F.col(first), F.col(last)))).alias("month_start")
+
+
+def largest_borrowers(deal_info: DataFrame, clients: DataFrame, year: int = 2023, most: int = 20) -> DataFrame:
+    """The clients with the largest deal sums on the first day of each month, and their share of the loan book.
+
+    ``clients`` has one row per client and effective-from date. Ranks beyond
+    ``most`` are dropped in each task before clients are compared across tasks.
+    """
+    deals = distinct_deals(deal_info).select("client_rk", "deal_rk", "deal_sum", _first_days(year, "effective_from_date", "effective_to_date"))
+    # Per deal first, so that counting distinct deals needs no list of them per client.
+    per_deal = deals.groupBy("month_start", "client_rk", "deal_rk").agg(F.sum("deal_sum").alias("deal_sum"))
+    per_client = per_deal.groupBy("month_start", "client_rk").agg(F.count("deal_rk").alias("deal_count"), F.sum("deal_sum").alias("deal_sum"))
+    book = per_client.groupBy("month_start").agg(F.sum("deal_sum").alias("book"))
+    first = Window.partitionBy("month_start").orderBy(F.desc("deal_sum"), "client_rk")
+    top = per_client.withColumn("rank_no", F.row_number().over(first)).where(F.col("rank_no") <= most).join(book, "month_start")
+    versions = clients.select("client_rk", F.struct("effective_from_date", "client_name", "client_type_cd").alias("version"), "effective_to_date")
+    in_force = F.col("month_start").between(F.col("version.effective_from_date"), F.col("effective_to_date"))
+    named = top.join(versions, "client_rk", "left").groupBy("month_start", "rank_no", "client_rk", "deal_count", "deal_sum", "book").agg(F.max(F.when(in_force, F.col("version"))).alias("version"))
+    share = F.when(F.col("book") != 0, F.col("deal_sum").cast("double") / F.col("book").cast("double"))
+    return named.select("month_start", "rank_no", "client_rk", "version.client_name", "version.client_type_cd", "deal_count", to_money("deal_sum").alias("deal_sum"), share.alias("book_share"))
+
+
 def loan_holiday_exposure(deal_info: DataFrame, loan_holiday: DataFrame, year: int = 2023) -> DataFrame:
     """Deals and sums in force per product on the first day of each month, in total and on payment holiday.
 
     A deal version is on holiday on a day that any holiday of its deal and
     effective-from date covers; the actual finish counts before the planned one.
     """
-    months = F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"), F.expr("INTERVAL 1 MONTH"))
-
-    def in_force(first: str, last: str):
-        return F.explode(F.filter(months, lambda m: m.between(F.col(first), F.col(last)))).alias("month_start")
-
-    deals = distinct_deals(deal_info).select("deal_rk", "product_rk", "deal_sum", "effective_from_date", in_force("effective_from_date", "effective_to_date"))
+    deals = distinct_deals(deal_info).select("deal_rk", "product_rk", "deal_sum", "effective_from_date", _first_days(year, "effective_from_date", "effective_to_date"))
     ends = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
     holidays = (
         _dated(loan_holiday, HOLIDAY_DATES)
         .withColumn("holiday_end", ends)
-        .select("deal_rk", "effective_from_date", in_force("loan_holiday_start_date", "holiday_end"))
+        .select("deal_rk", "effective_from_date", _first_days(year, "loan_holiday_start_date", "holiday_end"))
         .distinct()
         .withColumn("on_holiday", F.lit(True))
     )

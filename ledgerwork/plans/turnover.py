@@ -102,6 +102,31 @@ def turnover(
     return out.select(*[f.name for f in TURNOVER.fields])
 
 
+def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What restated turnover rows add to the earlier ones, per day and account; equal rows are left out."""
+    amounts = ("debet_amount", "reduced_cource_debet", "credit_amount", "reduced_cource_credit")
+    taken = before.select("oper_date", "account_rk", *[(-F.col(c)).alias(c) for c in amounts])
+    sums = after.unionByName(taken).groupBy("oper_date", "account_rk").agg(*[F.sum(c).cast(TURNOVER[c].dataType).alias(c) for c in amounts])
+    return sums.where(" OR ".join(f"{c} != 0" for c in amounts))
+
+
+def changed_days(before: DataFrame, after: DataFrame, through: dt.date) -> list[dt.date]:
+    """The days up to ``through`` whose postings differ between two states of the posting table.
+
+    Compares the number of postings and a checksum per day, so no posting is
+    shuffled; only the days that differ reach the driver.
+    """
+
+    def prints(postings: DataFrame, name: str) -> DataFrame:
+        # A null leaves a hash unchanged, so where nulls stand is hashed too.
+        row = F.xxhash64(*[x for c in postings.columns for x in (F.col(c), F.col(c).isNull())])
+        checksum = F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")))
+        return postings.where(F.col("oper_date") <= F.lit(through)).groupBy("oper_date").agg(checksum.alias(name))
+
+    both = prints(before, "old").join(prints(after, "new"), "oper_date", "full")
+    return sorted(r[0] for r in both.where("NOT old <=> new").select("oper_date").collect())
+
+
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
     """How much moved between each pair of debited and credited ledger accounts, per month.
 

@@ -49,7 +49,8 @@ class TableSpec:
 
     kind is 'replace' (whole table rewritten as a new version), 'append'
     (rows only ever added) or 'sliced' (partitioned by slice_col; a rerun
-    replaces whole slices).
+    replaces whole slices). A table rewritten whole is stored in the order of
+    the columns ``order``, if it has any.
     """
 
     name: str
@@ -58,6 +59,7 @@ class TableSpec:
     kind: str = "replace"
     slice_col: str | None = None
     fed_columns: tuple[str, ...] = field(default=())
+    order: tuple[str, ...] = field(default=())
 
     @property
     def columns(self) -> list[str]:
@@ -221,6 +223,15 @@ CLIENT = _schema(
     ("inn", StringType()),
     ("department_rk", LongType()),
 )
+STATEMENT = _schema(
+    ("account_rk", LongType()),
+    ("oper_date", DateType()),
+    ("line_no", LongType()),
+    ("side", StringType()),
+    ("counter_account_rk", LongType()),
+    ("amount", MONEY),
+    ("balance_after", MONEY),
+)
 AUDIT = StructType(
     [
         StructField("execution_datetime", TimestampNTZType(), False),
@@ -239,7 +250,7 @@ TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
         TableSpec("ft_posting_f", POSTING, (), "sliced", "oper_date"),
-        TableSpec("ft_balance_f", BALANCE_SNAPSHOT, ("on_date", "account_rk")),
+        TableSpec("ft_balance_f", BALANCE_SNAPSHOT, ("on_date", "account_rk"), "sliced", "on_date"),
         TableSpec("md_account_d", ACCOUNT, ("data_actual_date", "account_rk")),
         TableSpec("md_currency_d", CURRENCY, ("currency_rk", "data_actual_date")),
         TableSpec("md_exchange_rate_d", EXCHANGE_RATE, ("data_actual_date", "currency_rk")),
@@ -259,6 +270,7 @@ TABLES: dict[str, TableSpec] = {
             "from_date",
         ),
         TableSpec("dm_f101_round_f_v2", FORM101_COPY, ()),
+        TableSpec("account_statement", STATEMENT, ("account_rk", "oper_date", "line_no"), order=("account_rk", "oper_date", "line_no")),
         TableSpec("loan_holiday_info", LOAN_HOLIDAY_INFO, ()),
         TableSpec("account_balance_turnover", BALANCE_TURNOVER, ("account_rk", "effective_date")),
         TableSpec("account_balance", RD_ACCOUNT_BALANCE, ("account_rk", "effective_date")),

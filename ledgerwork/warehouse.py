@@ -1,16 +1,16 @@
 """Table storage for the warehouse: Parquet folders under one root.
 
-Every table lives in versions. A whole-table write (reload, merge, repair,
-truncate) goes to a new version folder and becomes current only after the
-write has succeeded, by appending the version's name to the table's
-``_versions`` log; a failed write leaves the previous version readable, and
-a merge can read the table it rewrites. Nothing is ever deleted: old versions
-stay as history.
-
-Sliced tables (the daily marts and the monthly report) are partitioned by
-their slice column inside the current version; a rerun replaces whole slices
-with Spark's dynamic partition overwrite, and a requested slice that comes
-out empty is overwritten with an empty file, so no stale day survives.
+Every write goes to a new version folder, ``<table>/version=<v>``, and counts only
+once its name stands in the table's ``_versions`` log. A write that stops half-way
+leaves every row readable as it was, a job can read the table it rewrites, and a
+DataFrame read earlier keeps its rows. Nothing is ever deleted: old versions stay
+as history.
+
+A whole-table write (reload, merge, repair, truncate) replaces the table. Sliced
+tables (postings, balance snapshots, the daily marts and the monthly report) are
+partitioned by their slice column; a version can also hold some slices only, which
+the log names, and each slice is read from the latest version that names it. A
+slice that comes out empty is named too, so no stale day survives.
 Append tables (audit log, quarantine, raw sources) only ever gain rows.
 """
 
@@ -20,30 +20,18 @@ import contextlib
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerwork.operators.merge import upsert
 from ledgerwork.schemas import AUDIT, QUARANTINE, TABLES, TableSpec
 from ledgerwork.session import fresh_location
 
 
-def _grouped(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows of a sliced table grouped by slice before the write.
-
-    Without it every task writes a small file into every slice it meets. The
-    rebalance hint lets adaptive execution size the write tasks: the rows of
-    one slice go to few files, a large slice is split over several tasks
-    instead of landing whole in one, and small slices share a task.
-    """
-    if spec.kind != "sliced":
-        return df
-    return df.hint("rebalance", spec.slice_col)
-
-
 class Warehouse:
     """A set of versioned Parquet tables under ``root``."""
 
@@ -54,7 +42,7 @@ class Warehouse:
         self.run_id = uuid.uuid4().hex[:12]
         self.buffer_audit = buffer_audit
         self._audit_rows: list[tuple[dt.datetime, dt.datetime, str]] = []
-        self._current: dict[str, str | None] = {}
+        self._current: dict[str, tuple[str | None, dict[dt.date, str]]] = {}
         self._ad_hoc: dict[str, TableSpec] = {}
 
     @classmethod
@@ -76,30 +64,41 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     # --------------------------------------------------------------- versions
-    def _version(self, name: str) -> str | None:
+    def _state(self, name: str) -> tuple[str | None, dict[dt.date, str]]:
+        """The latest whole version, and the later version of each slice that has one."""
         if name not in self._current:
             try:
-                row = self.spark.read.schema("version string").json(f"{self.path(name)}/_versions").agg(F.max("version")).first()
-                self._current[name] = row[0] if row else None
-            except AnalysisException:
-                self._current[name] = None
+                log = self.spark.read.schema("version string, slices array<date>").json(f"{self.path(name)}/_versions")
+                # One row per slice reaches the driver; whole versions have none.
+                latest = {r[0]: r[1] for r in log.select("version", F.explode_outer("slices").alias("slice")).groupBy("slice").agg(F.max("version")).collect()}
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                latest = {}
+            whole = latest.pop(None, None)
+            self._current[name] = whole, {day: v for day, v in latest.items() if whole is None or v > whole}
         return self._current[name]
 
-    def _commit(self, name: str, version: str) -> None:
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(f"{self.path(name)}/_versions")
-        self._current[name] = version
-
-    def _data_path(self, name: str) -> str | None:
-        v = self._version(name)
-        return None if v is None else f"{self.path(name)}/{v}"
+    def _commit(self, name: str, version: str, slices: list[dt.date] | None = None) -> None:
+        row = self.spark.createDataFrame([(version, slices)], "version string, slices array<date>")
+        row.coalesce(1).write.mode("append").json(f"{self.path(name)}/_versions")
+        whole, latest = self._state(name)
+        self._current[name] = (version, {}) if slices is None else (whole, latest | dict.fromkeys(slices, version))
 
     def exists(self, name: str) -> bool:
-        return self._version(name) is not None
+        return self._state(name)[0] is not None
+
+    def slices(self, name: str) -> set[dt.date]:
+        """The slices written since the table was last written whole, empty ones included."""
+        return set(self._state(name)[1])
 
     @staticmethod
     def _new_version() -> str:
         return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self.path(name)}/version={version}"
+
     # ------------------------------------------------------------------ reads
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.spec(name).schema)
@@ -110,22 +109,28 @@ class Warehouse:
         A stored version whose files are gone is an error, never an empty table.
         """
         spec = self.spec(name)
-        data = self._data_path(name)
-        if data is None:
+        whole, latest = self._state(name)
+        if whole is None:
             return self.empty(name)
-        reader = self.spark.read.schema(spec.schema)
-        if spec.kind == "sliced":
-            reader = reader.option("basePath", data)
-        return reader.parquet(data).select(*spec.columns)
+        folders = [self._folder(name, v) for v in sorted({whole, *latest.values()})]
+        schema = StructType([*spec.schema.fields, StructField("version", StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
+        if latest:
+            # Both columns are folder names, so only current slices are ever opened.
+            current = F.create_map(*[F.lit(x) for pair in latest.items() for x in pair])
+            rows = rows.where(F.coalesce(current[F.col(spec.slice_col)], F.lit(whole)) == F.col("version"))
+        return rows.select(*spec.columns)
 
     def read_slice(self, name: str, day: dt.date) -> DataFrame:
         """One slice of a sliced table, listing that slice's files only; one never written reads as empty."""
         spec = self.spec(name)
-        data = self._data_path(name)
-        if data is None:
+        whole, latest = self._state(name)
+        version = latest.get(day, whole)
+        if version is None:
             return self.empty(name)
         try:
-            found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(f"{data}/{spec.slice_col}={day.isoformat()}")
+            folder = self._folder(name, version)
+            found = self.spark.read.schema(spec.schema).option("basePath", folder).parquet(f"{folder}/{spec.slice_col}={day.isoformat()}")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -142,85 +147,70 @@ class Warehouse:
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema, by committing an empty version."""
-        version = self._new_version()
-        self.empty(name).write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
-        self._commit(name, version)
+        self.replace(name, self.empty(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a whole table with df (a new version, committed after the write)."""
-        spec = self.spec(name)
         version = self._new_version()
-        writer = _grouped(df.select(*spec.columns), spec).write.mode("errorifexists")
-        if spec.kind == "sliced":
-            writer = writer.partitionBy(spec.slice_col)
-        writer.parquet(f"{self.path(name)}/{version}")
+        self._write(self.spec(name), df, self._folder(name, version), "errorifexists")
         self._commit(name, version)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it on first use."""
+        """Add rows to a table that isn't sliced, creating it on first use."""
         spec = self.spec(name)
+        if spec.kind == "sliced":
+            raise ValueError(f"{name} is a sliced table")
         if not self.exists(name):
             self.truncate(name)
-        writer = _grouped(df.select(*spec.columns), spec).write.mode("append")
-        if spec.kind == "sliced":
-            writer = writer.partitionBy(spec.slice_col)
-        writer.parquet(self._data_path(name))
+        self._write(spec, df, self._folder(name, self._state(name)[0]), "append")
 
-    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date] | None = None) -> list[dt.date]:
-        """Replace the slices of a sliced table that df covers, plus ``slices``.
+    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date]) -> None:
+        """Replace the given slices of a sliced table with df's rows of those slices.
 
-        Slices listed in ``slices`` that df has no rows for are emptied, so a
-        rerun that now yields nothing for a day clears that day. Other slices
-        stay untouched. Returns the requested slices that came out empty.
+        A slice that df has no rows for is emptied. All of them change at once, when
+        the write has succeeded; other slices stay untouched.
         """
-        spec = self.spec(name)
+        spec, wanted = self.spec(name), sorted(set(slices))
         if spec.kind != "sliced":
             raise ValueError(f"{name} is not a sliced table")
         if not self.exists(name):
             self.truncate(name)
-        data = self._data_path(name)
-        (
-            _grouped(df.select(*spec.columns), spec)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.slice_col)
-            .parquet(data)
-        )
-        if slices is None:
-            return []
-        wanted = sorted(set(slices))
-        present = {
-            r[0]
-            for r in self.read(name)
-            .where(F.col(spec.slice_col).isin(wanted))
-            .select(spec.slice_col)
-            .distinct()
-            .collect()
-        }
-        emptied = [d for d in wanted if d not in present]
-        for d in emptied:
-            self._empty_slice(spec, data, d)
-        return emptied
-
-    def replace_slice(self, name: str, df: DataFrame, day: dt.date) -> None:
-        """Replace one slice of a sliced table, or empty it if df has no rows for it.
-
-        The rows are counted while they are written, so no second job has to
-        look whether the slice came out empty.
+        if wanted:
+            version = self._new_version()
+            self._write(spec, df.where(F.col(spec.slice_col).isin(wanted)), self._folder(name, version), "errorifexists", grouped=len(wanted) > 1)
+            self._commit(name, version, wanted)
+
+    def merge(self, name: str, batch: DataFrame, update_columns: Sequence[str] | None = None) -> None:
+        """Merge batch into a keyed table (see ``operators.merge.upsert``), creating it on first use.
+
+        Of a table sliced by a key column, only the slices that the batch has are
+        rewritten.
         """
         spec = self.spec(name)
         if not self.exists(name):
-            self.truncate(name)
-        data = self._data_path(name)
-        written = Observation()
-        rows = df.where(F.col(spec.slice_col) == F.lit(day)).select(*spec.columns).observe(written, F.count(F.lit(1)).alias("rows"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(spec.slice_col).parquet(data)
-        if not written.get.get("rows"):
-            self._empty_slice(spec, data, day)
-
-    def _empty_slice(self, spec: TableSpec, data: str, day: dt.date) -> None:
-        body = StructType([f for f in spec.schema.fields if f.name != spec.slice_col])
-        self.spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{data}/{spec.slice_col}={day.isoformat()}")
+            self.replace(name, batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]))
+            return
+        if spec.slice_col not in spec.key:
+            self.replace(name, upsert(self.read(name), batch, spec.key, update_columns))
+            return
+        touched = [r[0] for r in batch.select(spec.slice_col).distinct().collect()]
+        stored = self.read(name).where(F.col(spec.slice_col).isin(touched))
+        self.replace_slices(name, upsert(stored, batch, spec.key, update_columns), touched)
+
+    def _write(self, spec: TableSpec, df: DataFrame, folder: str, mode: str, grouped: bool = True) -> None:
+        rows = df.select(*spec.columns)
+        if spec.kind == "sliced" and grouped:
+            # Without it every task writes a small file into every slice it meets. The
+            # hint lets adaptive execution size the write tasks: the rows of one slice go
+            # to few files, a large slice is split over several tasks, and small ones share one.
+            rows = rows.hint("rebalance", spec.slice_col)
+        if spec.order:
+            order = [F.asc_nulls_last(c) for c in spec.order]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = rows.write.mode(mode)
+        if spec.kind == "sliced":
+            writer = writer.partitionBy(spec.slice_col)
+        writer.parquet(folder)
 
     # ---------------------------------------------------------------- audit
     @contextlib.contextmanager

@@ -18,7 +18,8 @@ def test_schedule_replay_logs_each_run_once_in_order(spark, sf):
     days = [first + dt.timedelta(days=i) for i in range(4)]
     want = [f"log_dm_account_turnover_f {d.isoformat()}" for d in days]
     want += [f"log_dm_account_balance_f {d.isoformat()}" for d in days]
-    want += ["fill_f101_round_f 2018-02-01"]
+    # The report completes its month's marts before it is written.
+    want += ["turnover_backfill 2018-01-05 2018-01-31", "balance_backfill 2018-01-05 2018-01-31", "fill_f101_round_f 2018-02-01"]
     assert [r.event_name for r in rows] == want
     for r in rows:
         assert r.execution_datetime <= r.event_datetime
@@ -32,9 +33,9 @@ def test_a_rerun_without_rows_empties_its_day_only(spark):
     rows = spark.createDataFrame([(first, 1), (second, 2)], "oper_date date, account_rk bigint")
     wh.register(TableSpec("days", rows.schema, (), "sliced", "oper_date"))
     for day in (first, second):
-        wh.replace_slice("days", rows, day)
+        wh.replace_slices("days", rows, [day])
     assert wh.read("days").count() == 2
-    wh.replace_slice("days", rows.limit(0), first)
+    wh.replace_slices("days", rows.limit(0), [first])
     assert [r.account_rk for r in wh.read("days").collect()] == [2]
     assert wh.read_slice("days", first).count() == 0
     assert wh.read_slice("days", dt.date(2018, 1, 3)).count() == 0

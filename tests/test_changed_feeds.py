@@ -33,7 +33,7 @@ def test_rates_that_end_far_ahead(spark):
 
 def test_turnover_follows_changed_postings(spark, sf, tmp_path):
     for feed in ("postings", "accounts", "balances", "rates", "ledger_accounts"):
-        shutil.copy(f"{sf}/{feed}.parquet", tmp_path)
+        shutil.copyfile(f"{sf}/{feed}.parquet", tmp_path / f"{feed}.parquet")
     total = lambda: jobs.account_turnover(spark, str(tmp_path)).groupBy().sum("debet_amount").first()[0]
     before = total()
     postings = spark.read.parquet(f"{sf}/postings.parquet")
