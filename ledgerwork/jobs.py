@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerwork.operators.merge import assert_unique_key
 from ledgerwork.operators.rates import RateLookup, rate_calendar
 from ledgerwork.plans import balance as balance_plan
-from ledgerwork.plans import continuity, loans, monitoring, quality, reconcile
+from ledgerwork.plans import continuity, loans, monitoring, quality, reconcile, statement
 from ledgerwork.plans import form101 as report
 from ledgerwork.plans import turnover as turnover_plan
 from ledgerwork.plans.loads import ALL_LOADS, DETAIL_LOADS, LoadResult
@@ -587,6 +587,20 @@ def ledger_correspondence(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return turnover_plan.ledger_correspondence(led.postings(), led.accounts(), led.rate_lookup())
 
 
+def account_statement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every account's postings in order with the balance after each, stored so that an account's lines lie together."""
+    led = Ledger.shared(spark, feeds_dir)
+    lines = statement.account_statement(led.postings(), led.accounts(), led.balance_mart(), SPAN_START, SPAN_END)
+    led.wh.replace("account_statement", lines)
+    return led.wh.read("account_statement")
+
+
+def form101_continuity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How each month's opening balances in Form 101 follow from the month before."""
+    led = Ledger.shared(spark, feeds_dir)
+    return report.form101_continuity(led.accounts(), led.ledger(), led.balance_mart(), REPORT_ARGS)
+
+
 def currency_revaluation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Booked rouble balances in foreign currency against each day's rate."""
     led = Ledger.shared(spark, feeds_dir)
@@ -736,12 +750,49 @@ def loan_holiday_exposure(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loans.loan_holiday_exposure(f.read("deal_info"), f.read("loan_holiday"))
 
 
+def largest_borrowers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 20 clients with the largest deal sums on the first day of each month of 2023."""
+    f = Feeds(spark, feeds_dir)
+    return loans.largest_borrowers(f.read("deal_info"), quality.dedupe_keep_first(f.read_with_position("client_info")))
+
+
+def recover_loan_periods(wh: Warehouse, deals: DataFrame, products: DataFrame) -> DataFrame:
+    """Take re-sent deal and product files into the raw tables and rebuild the loan holiday mart.
+
+    Afterwards each distinct row stands in the raw tables once, so a file that comes
+    again changes nothing. Returns, per effective-from date of the delivered deals,
+    the mart's rows and those with a product name, before and after.
+    """
+    before = loans.rows_by_period(*(wh.read(t) for t in LOAN_SOURCES)).toDF("period", "rows_before", "named_before")
+    for name, delivered in (("rd_deal_info", deals), ("rd_product_info", products)):
+        wh.replace(name, wh.read(name).unionByName(delivered).distinct())
+    sources = [wh.read(t) for t in LOAN_SOURCES]
+    wh.replace("loan_holiday_info", loans.loan_holiday_mart(*sources))
+    after = loans.rows_by_period(*sources).toDF("period_after", "rows_after", "named_after")
+    periods = loans.distinct_deals(deals).select("effective_from_date").distinct()
+    found = periods.join(before, F.col("effective_from_date").eqNullSafe(F.col("period")), "left").join(after, F.col("effective_from_date").eqNullSafe(F.col("period_after")), "left")
+    return found.drop("period", "period_after").fillna(0).select("effective_from_date", "rows_before", "named_before", "rows_after", "named_after")
+
+
+def repair_misread_text(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Mend the texts of stored tables that were read in the wrong code page.
+
+    Rewrites each table as a new version; returns the changed texts, taken from the
+    version before.
+    """
+    changes = reduce(DataFrame.unionByName, [quality.misread_texts(wh.read(name), name) for name in names])
+    for name in names:
+        wh.replace(name, quality.mended_table(wh.read(name)))
+    return changes
+
+
 def effective_date_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     mart = loans.loan_holiday_mart(f.read("deal_info"), f.read("loan_holiday"), f.read("product_info"))
     return loans.effective_date_coverage(f.read("deal_info"), f.read("loan_holiday"), f.read("product_info"), mart)
 
 
+LOAN_SOURCES = ("rd_deal_info", "rd_loan_holiday", "rd_product_info")
 RAW_KEYS = {
     "deal_info": ["deal_rk", "effective_from_date"],
     "product_info": ["product_rk", "effective_from_date"],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwork.functions.dates import bad_date
-from ledgerwork.functions.text import ledger_prefix
+from ledgerwork.functions.text import ledger_prefix, mended
 from ledgerwork.operators.rates import rate_calendar
 from ledgerwork.operators.size import checked_broadcast
 from ledgerwork.operators.versions import open_ended, overlapping_pairs
@@ -176,3 +176,17 @@ DUPLICATE_KEYS_SQL = """
 SELECT CAST(client_rk AS BIGINT) AS client_rk, CAST(effective_from_date AS DATE) AS effective_from_date, count(*) AS row_count
 FROM client_info GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+def misread_texts(table: DataFrame, name: str) -> DataFrame:
+    """The distinct texts of a table that mending changes: table_name, column_name, stored_value, mended_value, row_count."""
+    texts = [c for c, t in table.dtypes if t == "string"]
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_value")) for c in texts]))
+    counted = table.select(pairs).groupBy("column_name", "stored_value").agg(F.count(F.lit(1)).alias("row_count"))
+    changes = counted.withColumn("mended_value", mended("stored_value")).where("mended_value != stored_value")
+    return changes.select(F.lit(name).alias("table_name"), "column_name", "stored_value", "mended_value", "row_count")
+
+
+def mended_table(table: DataFrame) -> DataFrame:
+    """The table with all its texts mended."""
+    return table.select(*[mended(c).alias(c) if t == "string" else F.col(c) for c, t in table.dtypes])

@@ -5,11 +5,11 @@ inference, so a currency code 036 keeps its zero and the text NA stays
 text), with header names matched case-insensitively, fields never trimmed
 and only an empty field read as NULL; typing is then done by schema.
 
-Files may be UTF-8 or Windows-1251. The choice is made per file, by checking
-that every line of the file is valid UTF-8 (a distributed scan of the raw
-lines, grouped by file). Windows-1251 files are read as ISO-8859-1, which
-keeps each byte as one character, and re-decoded with a fixed translation of
-the upper 128 characters, headers included.
+Files may be UTF-8 or in a Windows code page (1251, or 1252 as older loads
+assumed). The choice is made per file, by checking that every line of the file
+is valid UTF-8 (a distributed scan of the raw lines, grouped by file). Files in
+a code page are read as ISO-8859-1, which keeps each byte as one character, and
+re-decoded with a fixed translation of the upper 128 characters, headers included.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructType
 
-from ledgerwork.functions.text import cp1251_from_latin1, cp1251_name
+from ledgerwork.functions.text import CODE_PAGES, from_latin1, name_from_latin1
 
 UTF8, CP1251 = "utf-8", "cp1251"
 
@@ -49,9 +49,9 @@ def read_text_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ";
     file; feeds known to have none can set it False to split large files.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = _reader(spark, sep, "ISO-8859-1" if encoding == CP1251 else "UTF-8", multiline).csv(paths)
-    if encoding == CP1251:
-        df = df.select(*[cp1251_from_latin1(F.col(f"`{c}`")).alias(cp1251_name(c)) for c in df.columns])
+    df = _reader(spark, sep, "ISO-8859-1" if encoding in CODE_PAGES else "UTF-8", multiline).csv(paths)
+    if encoding in CODE_PAGES:
+        df = df.select(*[from_latin1(F.col(f"`{c}`"), encoding).alias(name_from_latin1(c, encoding)) for c in df.columns])
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
@@ -76,8 +76,8 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: Struc
     return cast_by_schema(read_text_csv(spark, paths, sep, encoding), schema)
 
 
-def detect_encodings(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, str]:
-    """File path -> 'utf-8' if every byte of the file is valid UTF-8, else 'cp1251'.
+def detect_encodings(spark: SparkSession, paths: str | Sequence[str], fallback: str = CP1251) -> dict[str, str]:
+    """File path -> 'utf-8' if every byte of the file is valid UTF-8, else the fallback.
 
     One distributed pass over the raw lines; only one row per file returns.
     """
@@ -85,15 +85,17 @@ def detect_encodings(spark: SparkSession, paths: str | Sequence[str]) -> dict[st
     lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file_path"))
     verdict = lines.groupBy("file_path").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
     # Spark gives a file's path as a URL.
-    return {unquote(r["file_path"]): (UTF8 if r["utf8"] else CP1251) for r in verdict.collect()}
+    return {unquote(r["file_path"]): (UTF8 if r["utf8"] else fallback) for r in verdict.collect()}
 
 
 def read_feed_any_encoding(spark: SparkSession, paths: str | Sequence[str], sep: str = ";", fallback: str = CP1251) -> DataFrame:
-    """Rows of CSV files that are each UTF-8 or Windows-1251, as text.
+    """Rows of CSV files that are each UTF-8 or in the fallback code page (cp1251 or cp1252), as text.
 
     Adds ``file_encoding`` naming the choice made for each row's file.
     """
-    by_file = detect_encodings(spark, paths)
+    if fallback not in CODE_PAGES:
+        raise ValueError(f"the fallback is one of {CODE_PAGES}")
+    by_file = detect_encodings(spark, paths, fallback)
     parts = []
     for enc in (UTF8, fallback):
         files = sorted(p for p, e in by_file.items() if e == enc)
