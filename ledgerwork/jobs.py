@@ -322,13 +322,16 @@ class Ledger:
         self.restate_turnover_days(days)
         self.carry_turnover(turnover_plan.turnover_changes(before, self.wh.read("dm_account_turnover_f").where(mart)), min(days))
 
-    def carry_turnover(self, changes: DataFrame, first: dt.date) -> None:
-        """Add turnover that came in for closed days from ``first`` on to the stored balances of those and all later days."""
+    def carry_turnover(self, changes: DataFrame, first: dt.date, mark: int | None = None) -> None:
+        """Add turnover that came in for closed days from ``first`` on to the stored balances of those and all later days.
+
+        ``mark`` is logged with the write (see ``Warehouse.last_mark``).
+        """
         first, end = max(first, self.seed + DAY), max(self.wh.slices("dm_account_balance_f"), default=self.seed)
         if first <= end:
             with self.wh.audited(f"balance_restate {first.isoformat()} {end.isoformat()}"):
                 rows = balance_plan.carry_changes(self.wh.read("dm_account_balance_f"), self.accounts(), changes, first, end)
-                self.wh.replace_slices("dm_account_balance_f", rows, days_between(first, end))
+                self.wh.replace_slices("dm_account_balance_f", rows, days_between(first, end), mark)
 
     # ------------------------------------------------------------- report
     def build_form101(self, args: Sequence[dt.date]) -> DataFrame:

@@ -79,8 +79,16 @@ class Warehouse:
             self._current[name] = whole, {day: v for day, v in latest.items() if whole is None or v > whole}
         return self._current[name]
 
-    def _commit(self, name: str, version: str, slices: list[dt.date] | None = None) -> None:
-        row = self.spark.createDataFrame([(version, slices)], "version string, slices array<date>")
+    def last_mark(self, name: str) -> int:
+        """The highest mark that a write of some of the table's slices was given; -1 without any."""
+        if not self.exists(name):
+            return -1
+        log = self.spark.read.schema("mark bigint").json(f"{self.path(name)}/_versions")
+        last = log.agg(F.max("mark")).first()[0]
+        return -1 if last is None else last
+
+    def _commit(self, name: str, version: str, slices: list[dt.date] | None = None, mark: int | None = None) -> None:
+        row = self.spark.createDataFrame([(version, slices, mark)], "version string, slices array<date>, mark bigint")
         row.coalesce(1).write.mode("append").json(f"{self.path(name)}/_versions")
         whole, latest = self._state(name)
         self._current[name] = (version, {}) if slices is None else (whole, latest | dict.fromkeys(slices, version))
@@ -164,11 +172,12 @@ class Warehouse:
             self.truncate(name)
         self._write(spec, df, self._folder(name, self._state(name)[0]), "append")
 
-    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date]) -> None:
+    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date], mark: int | None = None) -> None:
         """Replace the given slices of a sliced table with df's rows of those slices.
 
         A slice that df has no rows for is emptied. All of them change at once, when
-        the write has succeeded; other slices stay untouched.
+        the write has succeeded; other slices stay untouched. ``mark`` is logged with
+        the write, so that a caller can tell whether it happened (``last_mark``).
         """
         spec, wanted = self.spec(name), sorted(set(slices))
         if spec.kind != "sliced":
@@ -178,7 +187,7 @@ class Warehouse:
         if wanted:
             version = self._new_version()
             self._write(spec, df.where(F.col(spec.slice_col).isin(wanted)), self._folder(name, version), "errorifexists", grouped=len(wanted) > 1)
-            self._commit(name, version, wanted)
+            self._commit(name, version, wanted, mark)
 
     def merge(self, name: str, batch: DataFrame, update_columns: Sequence[str] | None = None) -> None:
         """Merge batch into a keyed table (see ``operators.merge.upsert``), creating it on first use.
