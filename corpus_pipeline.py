@@ -47,7 +47,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """docs with a stored row_number, since ids can be null or repeat."""
     where = fresh_location(spark, "numbered")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(where)
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(where)
     return spark.read.parquet(where)
 
 

@@ -41,6 +41,7 @@ SHIFT = 5
 # Bits of the filter that leaves out most paragraphs that stand in one text only.
 FILTER_BITS = 27
 PIECE_BITS = 16
+NO_ID = 2**63 - 1
 
 
 def paragraph_starts(words: Words, data: np.ndarray) -> np.ndarray:
@@ -158,7 +159,8 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     one document, and so do those without an id, which comes after all others.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")
+    # Documents without an id are one that comes after all others.
+    texts = docs.select(F.coalesce(F.col(f"`{id_column}`").cast("bigint"), F.lit(NO_ID)).alias("id"), F.col(f"`{text_column}`").alias("text")).where("text IS NOT NULL")
     # Smaller sets are similar only if they are equal.
     near_from = min(4, -(-percent // max(100 - percent, 1))) or 1
 
@@ -215,17 +217,15 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
                 )
 
     where = fresh_location(spark, "paragraphs")
-    texts.mapInArrow(paragraphs, "key bigint, id bigint, place int, start int, end int, n int, bands array<bigint>, codes binary").write.parquet(where)
+    texts.mapInArrow(paragraphs, "key bigint, id bigint, place int, start int, end int, n int, bands array<bigint>, codes binary").write.option("compression", "zstd").parquet(where)
     found = spark.read.parquet(where)
     where_kinds = fresh_location(spark, "kinds")
-    found.where("size(bands) > 0").groupBy("key").agg(F.first("bands").alias("bands"), F.first("codes").alias("codes")).write.parquet(where_kinds)
+    found.where("size(bands) > 0").groupBy("key").agg(F.first("bands").alias("bands"), F.first("codes").alias("codes")).write.option("compression", "zstd").parquet(where_kinds)
     groups = connected_components(_similar(spark.read.parquet(where_kinds), shingle_words, percent)).select(F.col("node").alias("key"), "component")
 
     placed = found.select("key", "id", "place", "start", "end", "n").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key")
-    # Documents without an id come last.
-    by_id = F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")
-    firsts = placed.groupBy("component").agg(F.min(by_id).alias("first"))
-    repeats = placed.join(firsts, "component").where("NOT id <=> first.id").select("id", "place", "start", "end", "n", F.col("first.id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+    firsts = placed.groupBy("component").agg(F.min(F.struct("id", "place")).alias("first"))
+    repeats = placed.join(firsts, "component").where("id != first.id").select("id", "place", "start", "end", "n", F.col("first.id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
     # Paragraphs that follow each other as in their first document are one piece.
     along = Window.partitionBy("id", "first_id").orderBy("place")
     follows = (F.col("place") - F.lag(F.col("place") + F.col("n")).over(along) <= least_words) & (F.abs(F.col("shift") - F.lag("shift").over(along)) <= SHIFT)
@@ -236,7 +236,7 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     apart = F.coalesce(F.col("place") > F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)).cast("int")
     runs = pieces.where(2 * (F.col("stop") - F.col("place")) >= least_words).withColumn("new", apart).withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "run")
     passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("stop") - F.min("place")).cast("bigint").alias("n_words"), F.min("first_id").alias("first_id"))
-    return passages.where(F.col("n_words") >= least_words).select(F.col("id").alias(id_column), "start", "end", "n_words", "first_id")
+    return passages.where(F.col("n_words") >= least_words).select(F.nullif("id", F.lit(NO_ID)).alias(id_column), "start", "end", "n_words", "first_id")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
