@@ -48,7 +48,7 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
 class Ledger:
     """A feeds folder and the warehouse the jobs write to."""
 
-    _shared: dict[tuple[str, str], tuple[frozenset, "Ledger"]] = {}
+    _shared: dict[tuple[str, str], tuple[tuple, "Ledger"]] = {}
 
     def __init__(self, spark: SparkSession, feeds_dir: str, warehouse: Warehouse | None = None, seed: dt.date = SEED, span_end: dt.date = SPAN_END):
         self.spark = spark

@@ -10,8 +10,7 @@ from ledgerwork.plans.turnover import posting_legs
 from ledgerwork.schemas import DAY_FIRST, MONEY
 
 # Relative standard deviation of the distinct-count sketch. At 1% the 5%
-# error bound is five standard deviations away; small days are counted
-# exactly by the sketch's sparse mode.
+# error bound is five standard deviations away.
 ACTIVE_ACCOUNTS_RSD = 0.01
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -47,9 +46,9 @@ def late_posting_days(positioned_feed: DataFrame, chunk: int = ARRIVAL_CHUNK) ->
     (file_path, row_index). A posting is late when some posting that arrived
     before it carries a later date; its day, and every day after it, must be
     restated. The running maximum date over arrival order is computed as a
-    distributed prefix scan: a maximum per chunk of arrival order, a running
-    maximum over the (few) chunk summaries, then a running maximum inside
-    each chunk, so no step holds more than one chunk in a task.
+    distributed prefix scan: a maximum per chunk of arrival order, running maxima
+    over the files and over the chunks of each file, then a running maximum inside
+    each chunk, so no step holds more than one chunk of postings in a task.
 
     One row per late day: late_rows (late postings dated that day),
     first_late_file / first_late_row (arrival position of the first of them)
@@ -65,8 +64,11 @@ def late_posting_days(positioned_feed: DataFrame, chunk: int = ARRIVAL_CHUNK) ->
         F.floor(F.col("row_index") / chunk).alias("chunk"),
     ).where(F.col("oper_date").isNotNull())
     chunks = rows.groupBy("file_path", "chunk").agg(F.max("oper_date").alias("chunk_max"))
-    before = Window.orderBy("file_path", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunks.select("file_path", "chunk", F.max("chunk_max").over(before).alias("before_chunk"))
+    # One row per file.
+    earlier_files = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = chunks.groupBy("file_path").agg(F.max("chunk_max").alias("file_max")).select("file_path", F.max("file_max").over(earlier_files).alias("before_file"))
+    earlier_chunks = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunks.join(files, "file_path").select("file_path", "chunk", F.greatest("before_file", F.max("chunk_max").over(earlier_chunks)).alias("before_chunk"))
     inside = Window.partitionBy("file_path", "chunk").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
     scanned = rows.join(prefix, ["file_path", "chunk"]).select(
         "oper_date",

@@ -9,6 +9,7 @@ a job acts, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Feed names: the five detail-layer feeds and the sources of the second
 # database.
@@ -26,11 +27,12 @@ class Feeds:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def state(self) -> frozenset:
-        """Path, size and time of every feed file; differs as soon as a feed does."""
+    def state(self) -> tuple:
+        """Number, sizes and times of the feed files in one row; differs as soon as a feed does."""
         names = ",".join((*DETAIL_FEEDS, *RAW_FEEDS, "currencies"))
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.folder}/{{{names}}}.parquet")
-        return frozenset(map(tuple, files.select("path", "length", "modificationTime").collect()))
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(each)).first())
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
