@@ -214,6 +214,20 @@ class Ledger:
             self.build_turnover()
         return self.wh.read("dm_account_turnover_f")
 
+    def month_turnover(self, months: Sequence[dt.date]) -> DataFrame:
+        """Stored turnover sums of the given months (their first days) per account.
+
+        A month is added up only if its daily turnover was written since it last was.
+        """
+        days = {m: days_between(m, report.add_months(m, 1) - DAY) for m in months}
+        known = self.wh.slices("account_turnover_month")
+        last = self.wh.last_write
+        stale = [m for m in months if m not in known or last("account_turnover_month", [m]) < last("dm_account_turnover_f", days[m])]
+        if stale:
+            mart = self.wh.read("dm_account_turnover_f").where(F.col("oper_date").isin([d for m in stale for d in days[m]]))
+            self.wh.replace_slices("account_turnover_month", turnover_plan.month_sums(mart), stale)
+        return self.wh.read("account_turnover_month")
+
     # ------------------------------------------------------------- balances
     def seed_balance(self, seed: dt.date | None = None) -> None:
         seed = seed or self.seed
@@ -338,8 +352,8 @@ class Ledger:
         """Report rows for each argument, from marts complete through its month; replaces exactly those periods."""
         self.marts_through(max(report.period_of(a)[1] for a in args))
         start = self.wh.clock()
-        rows = report.form101(self.accounts(), self.ledger(), self.wh.read("dm_account_balance_f"), self.wh.read("dm_account_turnover_f"), args)
         periods = [report.period_of(a)[0] for a in args]
+        rows = report.form101(self.accounts(), self.ledger(), self.wh.read("dm_account_balance_f"), self.month_turnover(periods), args)
         self.wh.replace_slices("dm_f101_round_f", rows, periods)
         end = self.wh.clock()
         for a in args:
@@ -580,7 +594,7 @@ def form101_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 minus the legacy report, per ledger account and month."""
     led = Ledger.shared(spark, feeds_dir)
     args = list(REPORT_ARGS)
-    current = report.form101(led.accounts(), led.ledger(), led.balance_mart(), led.turnover_mart(), args)
+    current = report.form101(led.accounts(), led.ledger(), led.balance_mart(), led.month_turnover([report.period_of(a)[0] for a in args]), args)
     return report.reconcile_as_written(current, led.form101_as_written(args))
 
 

@@ -13,9 +13,9 @@ into rouble accounts (currency 810 or 643), the others, and all, and rounded
 once, after summing, to whole roubles with halves away from zero.
 
 Any number of months is one plan: the periods are a small table joined by
-date, so accounts, balances and turnover are each read once, and the mart
-reads are restricted to the needed days before the join (partition pruning
-on the date-partitioned marts).
+date, so accounts and balances are each read once, and only the balances of
+each month's edges (partition pruning on the date-partitioned mart). Turnover
+comes as stored sums per month and account, not as daily rows.
 """
 
 from __future__ import annotations
@@ -115,17 +115,19 @@ def form101(
     accounts: DataFrame,
     ledger: DataFrame,
     balances: DataFrame,
-    turnover: DataFrame,
+    month_turnover: DataFrame,
     args: Sequence[dt.date],
 ) -> DataFrame:
     """Report rows for each argument in ``args`` (the first day after each month).
 
-    accounts and ledger are the loaded detail tables; balances and turnover
-    the balance and turnover marts.
+    accounts and ledger are the loaded detail tables, balances is the balance
+    mart, and month_turnover has the turnover mart's sums per month and account.
     """
     spark = accounts.sparkSession
+    if any(a.day != 1 for a in args):
+        raise ValueError("a report covers a whole month: give the first day after it")
     periods = checked_broadcast(periods_frame(spark, args))
-    edge_days, lo, hi = _needed_days(args)
+    edge_days, _, _ = _needed_days(args)
 
     acc = reported_accounts(accounts, ledger, periods)
     # Balances on the day before each period and on its last day.
@@ -136,13 +138,8 @@ def form101(
     closing = edges.join(periods, F.col("oper_date") == F.col("to_date")).select(
         "from_date", "account_rk", F.col("balance_out_rub").alias("balance_out")
     )
-    # Turnover summed per account and period before joining, so nothing is counted twice.
-    moves = (
-        turnover.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
-        .join(periods, F.col("oper_date").between(F.col("from_date"), F.col("to_date")))
-        .groupBy("from_date", "account_rk")
-        .agg(F.sum("reduced_cource_debet").alias("turn_deb"), F.sum("reduced_cource_credit").alias("turn_cre"))
-    )
+    months = [period_of(a)[0] for a in args]
+    moves = month_turnover.where(F.col("month_start").isin(months)).withColumnRenamed("month_start", "from_date")
     per_account = acc.join(opening, ["from_date", "account_rk"], "left").join(closing, ["from_date", "account_rk"], "left").join(
         moves, ["from_date", "account_rk"], "left"
     )

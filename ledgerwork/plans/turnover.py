@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerwork.functions.money import convert_to_roubles
 from ledgerwork.functions.text import ledger_prefix
+from ledgerwork.operators.asof import join_as_of
 from ledgerwork.operators.rates import RateLookup, with_rate
 from ledgerwork.operators.size import checked_broadcast
 from ledgerwork.operators.versions import open_ended, selection_ranges
@@ -102,6 +103,12 @@ def turnover(
     return out.select(*[f.name for f in TURNOVER.fields])
 
 
+def month_sums(turnover_mart: DataFrame) -> DataFrame:
+    """The turnover mart's rouble turnover per month and account; a side without any amount is NULL."""
+    sums = turnover_mart.groupBy(F.trunc("oper_date", "month").alias("month_start"), "account_rk")
+    return sums.agg(F.sum("reduced_cource_debet").cast(ROUBLES).alias("turn_deb"), F.sum("reduced_cource_credit").cast(ROUBLES).alias("turn_cre"))
+
+
 def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What restated turnover rows add to the earlier ones, per day and account; equal rows are left out."""
     amounts = ("debet_amount", "reduced_cource_debet", "credit_amount", "reduced_cource_credit")
@@ -130,27 +137,31 @@ def changed_days(before: DataFrame, after: DataFrame, through: dt.date) -> list[
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
     """How much moved between each pair of debited and credited ledger accounts, per month.
 
-    Postings are summed per day and pair of accounts before anything is joined,
-    so a hot account weighs no more than its partners and days. Each side takes
-    its account's version and rate as the turnover mart does; an account without
-    a version has a NULL ledger account.
+    Postings are summed per day and pair of accounts first. A hot account still
+    meets many partners each day, so debited accounts take their versions in
+    sorted ranges (``join_as_of``). Their ledger accounts then replace them in the
+    sums, which leaves each credited account few rows a day for its own join.
+    Versions and rates are chosen as in the turnover mart; an account without a
+    version has a NULL ledger account.
     """
     pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
-        F.count(F.lit(1)).alias("postings"), F.sum("debet_amount").alias("debet"), F.sum("credit_amount").alias("credit")
+        F.count(F.lit(1)).alias("postings"), F.sum("debet_amount").cast(MONEY).alias("debet"), F.sum("credit_amount").cast(MONEY).alias("credit")
     )
     versions = accounts.select("account_rk", "data_actual_date", "currency_rk", ledger_prefix("account_number").alias("ledger"))
-    ranges = selection_ranges(versions, "account_rk", "data_actual_date")
     lookup = rates if isinstance(rates, RateLookup) else RateLookup(rates)
-    for side in ("debet", "credit"):
-        chosen = ranges.select(F.col("account_rk").alias("_acc"), "sel_from", "sel_to", F.col("currency_rk").alias("_currency"), F.col("ledger").alias(f"{side}_ledger"))
-        cond = (F.col(f"{side}_account_rk") == F.col("_acc")) & F.col("oper_date").between(F.col("sel_from"), F.col("sel_to"))
-        priced = lookup.attach(pairs.join(chosen, cond, "left"), "oper_date", "_currency")
-        pairs = priced.withColumn(f"{side}_rub", convert_to_roubles(F.col(side), F.col("rate"))).drop("_acc", "sel_from", "sel_to", "_currency", "rate")
+
+    debited = lookup.attach(join_as_of(pairs, "debet_account_rk", "oper_date", versions, "account_rk", "data_actual_date", ["currency_rk", "ledger"]), "oper_date", "currency_rk")
+    by_ledger = debited.groupBy("oper_date", F.col("ledger").alias("debet_ledger"), "credit_account_rk").agg(
+        F.sum("postings").alias("postings"), F.sum(convert_to_roubles(F.col("debet"), F.col("rate"))).alias("debet_rub"), F.sum("credit").cast(MONEY).alias("credit")
+    )
+    ranges = selection_ranges(versions, "account_rk", "data_actual_date")
+    held = (F.col("credit_account_rk") == F.col("account_rk")) & F.col("oper_date").between(F.col("sel_from"), F.col("sel_to"))
+    credited = lookup.attach(by_ledger.join(ranges, held, "left"), "oper_date", "currency_rk").withColumn("credit_rub", convert_to_roubles(F.col("credit"), F.col("rate")))
 
     def total(amount: str) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,10)").alias(amount)
 
-    return pairs.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debet_ledger", "credit_ledger").agg(
+    return credited.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debet_ledger", F.col("ledger").alias("credit_ledger")).agg(
         F.sum("postings").alias("posting_count"), total("debet_rub"), total("credit_rub")
     )
 

@@ -138,6 +138,9 @@ LEDGER_UNFED = (
 LEDGER_FED_SCHEMA = _schema(*LEDGER_FED)
 LEDGER = _schema(*LEDGER_FED, *LEDGER_UNFED)
 
+# Rouble turnover of a month's days added up, for reports.
+MONTH_TURNOVER = _schema(("month_start", DateType()), ("account_rk", LongType()), ("turn_deb", ROUBLES), ("turn_cre", ROUBLES))
+
 TURNOVER = _schema(
     ("oper_date", DateType()),
     ("account_rk", LongType()),
@@ -261,6 +264,7 @@ TABLES: dict[str, TableSpec] = {
             fed_columns=tuple(n for n, _ in LEDGER_FED),
         ),
         TableSpec("dm_account_turnover_f", TURNOVER, ("oper_date", "account_rk"), "sliced", "oper_date"),
+        TableSpec("account_turnover_month", MONTH_TURNOVER, ("month_start", "account_rk"), "sliced", "month_start"),
         TableSpec("dm_account_balance_f", BALANCE, ("oper_date", "account_rk"), "sliced", "oper_date"),
         TableSpec(
             "dm_f101_round_f",

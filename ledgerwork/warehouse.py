@@ -100,6 +100,11 @@ class Warehouse:
         """The slices written since the table was last written whole, empty ones included."""
         return set(self._state(name)[1])
 
+    def last_write(self, name: str, slices: Iterable[dt.date]) -> str:
+        """The latest version that any of the slices was written with; later writes compare greater, "" is none."""
+        whole, latest = self._state(name)
+        return max((latest.get(day, whole) or "" for day in slices), default="")
+
     @staticmethod
     def _new_version() -> str:
         return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
