@@ -58,10 +58,12 @@ def each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.Re
     return run
 
 
-def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys by part, and where each part begins in it."""
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts keys by part, the parts that have any, and where each of them begins in it."""
     part = (keys % np.uint64(parts)).astype(np.int32)
-    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+    order = np.argsort(part, kind="stable")
+    found, begins = np.unique(part[order], return_index=True)
+    return order, found, np.append(begins, len(keys))
 
 
 def global_sums(requests: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray]], entries: int, dtype: str, columns: int) -> tuple[DataFrame, int]:
@@ -70,17 +72,23 @@ def global_sums(requests: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.
     requests has a row per chunk, with its unique number chunk (bigint). From that
     row, ask gives distinct uint64 keys and an array of dtype with ``columns``
     numbers for each; entries is the number of keys in all chunks. The result has
-    a row per chunk with its answers.
+    a row with its answers for each chunk that has keys. A chunk sends nothing to
+    parts that it has no keys for, so there are never more packed arrays than keys.
     """
     parts = -(-entries // PART_ENTRIES) or 1
 
     def deal(row: dict) -> pa.RecordBatch:
         keys, numbers = ask(row)
-        order, cuts = _by_part(keys, parts)
+        order, found, cuts = _by_part(keys, parts)
         keys, numbers = keys[order], numbers[order]
         spans = [(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.RecordBatch.from_arrays(
-            [pa.array([row["chunk"]] * parts), pa.array(np.arange(parts, dtype=np.int32)), pa.array([keys[a:b].tobytes() for a, b in spans]), pa.array([pack(numbers[a:b]) for a, b in spans])],
+            [
+                pa.array([row["chunk"]] * len(found), pa.int64()),
+                pa.array(found),
+                pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                pa.array([pack(numbers[a:b]) for a, b in spans], pa.binary()),
+            ],
             ["chunk", "part", "keys", "numbers"],
         )
 
@@ -108,11 +116,11 @@ def global_sums(requests: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.
     return answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "sums", "owned"))).alias("answers")), parts
 
 
-def gather_sums(answers: list[dict], keys: np.ndarray, parts: int, dtype: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def gather_sums(answers: list[dict] | None, keys: np.ndarray, parts: int, dtype: str, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's totals in the order of its keys, and which keys it owns."""
-    order, cuts = _by_part(keys, parts)
+    order, _, cuts = _by_part(keys, parts)
     sums, owned = np.empty((len(keys), columns), dtype), np.empty(len(keys), dtype=bool)
-    for answer, a, b in zip(answers, cuts[:-1], cuts[1:]):
+    for answer, a, b in zip(answers or [], cuts[:-1], cuts[1:]):
         sums[order[a:b]] = unpack(answer["sums"], dtype, columns)
         owned[order[a:b]] = np.unpackbits(unpack(answer["owned"], "u1"), count=b - a)
     return sums, owned

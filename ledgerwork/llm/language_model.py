@@ -203,6 +203,6 @@ def score_texts(docs: DataFrame, learn: Column, chunk_bytes: int = CHUNK_BYTES,
             ["id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
-    scored = partial.join(weight_sums, "chunk").select("ids", "learn", "keys", "counts", "results", "backing", "answers")
+    scored = partial.join(weight_sums, "chunk", "left").select("ids", "learn", "keys", "counts", "results", "backing", "answers")
     with single_rows(spark):
         return store(scored.mapInArrow(each_row(finish), "id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_column), "results")
