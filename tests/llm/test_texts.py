@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, cut_repeated_passages, drop_near_duplicates, run
+from ledgerwork.llm.components import connected_components
 from ledgerwork.llm.language import fit_languages, identify_languages
 from ledgerwork.llm.language_model import discounts, score_texts
 from ledgerwork.llm.mixing import mix_sources, poisson_steps
@@ -132,7 +133,16 @@ def test_similar_paragraphs_are_compared_with_each_other(spark):
     assert {(r.a, r.b) for r in links.collect()} == {(i + 2, i + 1) for i in range(0, 120, 3)}
 
 
-def test_language_model_equals_plain_katz_backoff(spark):
+def test_components_of_a_hub_and_a_chain(spark):
+    # Node 5000 is linked with 3000 others, which the smallest of them stands for; the chain has few links a node.
+    links = [(5000, i) for i in range(10, 3010)] + [(i, i + 1) for i in range(7000, 7040)] + [(9, 9), (7040, 7000)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {9: 9, 5000: 10, **dict.fromkeys(range(10, 3010), 10), **dict.fromkeys(range(7000, 7041), 7000)}
+
+
+def test_language_model_equals_plain_katz_backoff(spark, monkeypatch):
+    # More parts than a chunk has keys.
+    monkeypatch.setattr("ledgerwork.llm.exchange.PART_ENTRIES", 8)
     rng = random.Random(2)
     texts = [None, "", *(prose(rng, rng.randint(1, 60), "ab") for _ in range(60))]
     tokens = {i + 1: [*words(t), None] for i, t in enumerate(texts)}
