@@ -15,6 +15,7 @@ re-decoded with a fixed translation of the upper 128 characters, headers include
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,37 +23,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructType
 
 from ledgerwork.functions.text import CODE_PAGES, from_latin1, name_from_latin1
+from ledgerwork.sources.records import SPLITTABLE, STITCHED, UNCLEAR, stitched_records, ways_to_read
 
 UTF8, CP1251 = "utf-8", "cp1251"
 
 
+# Fields are never trimmed, and only an empty one reads as NULL.
+FIELDS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "", "mode": "FAILFAST"}
+
+
 def _reader(spark: SparkSession, sep: str, encoding: str, multiline: bool):
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("multiLine", multiline)
-        .option("mode", "FAILFAST")
-    )
+    return spark.read.options(**FIELDS).option("header", True).option("sep", sep).option("encoding", encoding).option("inferSchema", False).option("multiLine", multiline)
+
+
+def _read_stitched(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame:
+    """One file whose quoted line breaks are found by section, so that many tasks read it."""
+    names = _reader(spark, sep, encoding, True).csv(path).columns
+    records = stitched_records(spark, [path], sep)
+    text = F.col("record") if encoding == "ISO-8859-1" else F.decode(F.encode("record", "ISO-8859-1"), encoding)
+    fields = F.from_csv(text, ", ".join(f"c{i} string" for i in range(len(names))), {**FIELDS, "sep": sep, "multiLine": "true"})
+    return records.select(fields.alias("r")).select("r.*").toDF(*names)
 
 
-def read_text_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ";", encoding: str = UTF8, multiline: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ";", encoding: str = UTF8) -> DataFrame:
     """Rows of headed CSV files, every field as text, header names lower-cased.
 
-    multiline=True accepts quoted line breaks, at the cost of one task per
-    file; feeds known to have none can set it False to split large files.
+    Quoted fields may hold line breaks. Large files are read by many tasks, unless
+    they have quotes at odd places (see records.ways_to_read). Columns of several
+    files are matched by name.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = _reader(spark, sep, "ISO-8859-1" if encoding in CODE_PAGES else "UTF-8", multiline).csv(paths)
-    if encoding in CODE_PAGES:
-        df = df.select(*[from_latin1(F.col(f"`{c}`"), encoding).alias(name_from_latin1(c, encoding)) for c in df.columns])
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+    charset = "ISO-8859-1" if encoding in CODE_PAGES else "UTF-8"
+    ways = ways_to_read(spark, paths, sep)
+    parts = [_reader(spark, sep, charset, way == UNCLEAR).csv(ways[way]) for way in (SPLITTABLE, UNCLEAR) if ways[way]]
+    parts += [_read_stitched(spark, path, sep, charset) for path in ways[STITCHED]]
+    named = []
+    for df in parts or [_reader(spark, sep, charset, True).csv(paths)]:
+        if encoding in CODE_PAGES:
+            df = df.select(*[from_latin1(F.col(f"`{c}`"), encoding).alias(name_from_latin1(c, encoding)) for c in df.columns])
+        named.append(df.toDF(*[c.strip().lower() for c in df.columns]))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
 
 
 def cast_by_schema(df: DataFrame, schema: StructType) -> DataFrame:
