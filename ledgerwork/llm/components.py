@@ -14,13 +14,29 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(where)
 
 
+# Nodes with at least this fraction of all links are few, and are joined apart.
+HUBS = 1000
+
+
+def _with_lowest(links: DataFrame, lowest: DataFrame, total: int) -> DataFrame:
+    """links (a, b) with the row (node, low, n) of a, where n counts a's links and total is at least half of all.
+
+    At most 2 * HUBS nodes can have a share of 1 / HUBS of total, so their rows go to
+    every task, and the shuffled join never meets a node with more links than that.
+    """
+    hub, same = F.col("n") * HUBS >= total, F.col("a") == F.col("node")
+    hubs = F.broadcast(lowest.where(hub))
+    return links.join(hubs, same).unionByName(links.join(hubs, same, "left_anti").join(lowest.where(~hub), same))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node), for every node of links (a, b).
 
     Alternates two steps until nothing changes. The first links every larger
     neighbour of a node to the node's smallest one; the second does it for the
     smaller neighbours and the node itself. The links of a node are never
-    gathered in one place: its smallest neighbour is an aggregate, joined back.
+    gathered in one place: its smallest neighbour is an aggregate, joined back,
+    and the links of a hub stay where they are.
     Each round is written to the shared scratch folder, which cuts the lineage.
     A link from a node to itself keeps the node in the result.
     """
@@ -33,10 +49,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).select(F.col("a").alias("node"), "low")
-        grown = both.join(least, F.col("a") == F.col("node")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        down = grown.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("node"), "low")
-        shrunk = grown.join(down, F.col("a") == F.col("node")).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n")).withColumnRenamed("a", "node")
+        grown = _with_lowest(both, least, state[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
+        down = grown.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).withColumnRenamed("a", "node")
+        shrunk = _with_lowest(grown, down, state[0]).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = _stored(shrunk.unionAll(down.select(F.col("node").alias("a"), F.col("low").alias("b"))).distinct())
     found = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
