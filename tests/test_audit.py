@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ledgerwork import jobs
 from ledgerwork.schemas import TableSpec
 from ledgerwork.warehouse import Warehouse
@@ -39,3 +41,16 @@ def test_a_rerun_without_rows_empties_its_day_only(spark):
     assert [r.account_rk for r in wh.read("days").collect()] == [2]
     assert wh.read_slice("days", first).count() == 0
     assert wh.read_slice("days", dt.date(2018, 1, 3)).count() == 0
+
+
+def test_a_commit_starts_no_python_workers(spark, monkeypatch):
+    wh = Warehouse.fresh(spark)
+    day = dt.date(2018, 1, 1)
+    rows = spark.range(1).selectExpr("DATE '2018-01-01' AS oper_date", "id AS account_rk")
+    wh.register(TableSpec("days", rows.schema, (), "sliced", "oper_date"))
+    wh.replace("days", rows.limit(0))
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_, **__: pytest.fail("rows of a commit came from Python"))
+    wh.replace_slices("days", rows, [day], mark=4)
+    again = Warehouse(spark, wh.root)
+    again.register(wh.spec("days"))
+    assert (again.slices("days"), again.last_mark("days"), again.read("days").count()) == ({day}, 4, 1)
