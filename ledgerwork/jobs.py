@@ -283,10 +283,10 @@ class Ledger:
         done = self.wh.slices(mart)
         return next((d for d in days_between(first, last) if d not in done), None)
 
-    def balance_as_written(self) -> DataFrame:
-        """Daily balances by the legacy rule, from the seed day through the span."""
+    def balance_as_written(self, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """Daily balances by the legacy rule, from the seed day through the span; of ``days`` alone if given."""
         base = balance_plan.opening_balance(self.balances(), self.rate_lookup(), self.seed)
-        return balance_plan.roll_forward_as_written(base, self.accounts(), self.turnover_mart(), self.seed, self.span_end)
+        return balance_plan.roll_forward_as_written(base, self.accounts(), self.turnover_mart(), self.seed, self.span_end, days)
 
     def last_complete_balance_day(self, end: dt.date | None = None) -> dt.date | None:
         """The last day up to which every stored balance day holds all its accounts.
@@ -362,7 +362,7 @@ class Ledger:
 
     def form101_as_written(self, args: Sequence[dt.date]) -> DataFrame:
         """The legacy report for each argument, computed but not stored."""
-        return report.form101_as_written(self.accounts(), self.ledger(), self.balance_as_written(), self.turnover_mart(), args)
+        return report.form101_as_written(self.accounts(), self.ledger(), self.balance_as_written(report.edge_days_of(args)), self.turnover_mart(), args)
 
     def close_month(self, arg: dt.date) -> DataFrame:
         """Marts through the month's end, its report, and an export of all reports; finished days stay as they are."""

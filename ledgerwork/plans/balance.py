@@ -8,21 +8,21 @@ p + debit - credit and any other at p - debit + credit, missing turnover
 counting 0. The rouble balance follows the same rule on rouble turnover and
 is never revalued.
 
-Closed form instead of a day-by-day loop: a run of consecutive valid days
-(an island) starts from the base row of B if the island begins on B+1 and
-from 0 otherwise, and each day adds its signed turnover, so the balance is a
-running sum per (account, island). Versions, turnover and base rows are
-shuffled once by account; the days are generated after the shuffle, so the
-dense account x day rows never cross the network, and every later step
-(choosing the version, numbering islands, running sums) is local to a
-partition. The same function rolls a month or the whole span, from the
-snapshot or from stored mart rows; ``roll_day`` applies the rule itself to a
-single day.
+Closed form instead of a day-by-day loop: each account has few events (its base
+row, the days on which another version comes into force, and its turnover).
+They are shuffled once by account and sorted by day, running sums give the
+balance after each event, and it then holds until the day before the next one.
+Days are generated last, so no step sorts or gathers the dense account x day
+rows. A run of consecutive valid days that does not begin on B+1 starts from 0:
+what had added up before it is taken off. The same function rolls a month or
+the whole span, from the snapshot or from stored mart rows; ``roll_day``
+applies the rule itself to a single day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +33,6 @@ from ledgerwork.operators.rates import RateLookup, with_rate
 from ledgerwork.operators.versions import open_ended
 from ledgerwork.schemas import ACTIVE, BALANCE, MONEY, ROUBLE_CODES, ROUBLES
 
-_BASE, _VERSION, _TURNOVER = 0, 1, 2
-
 
 def opening_balance(balances: DataFrame, rates: DataFrame, seed: dt.date) -> DataFrame:
     """Balance mart rows of the seed day: the snapshot of that day, converted to roubles.
@@ -54,6 +52,80 @@ def opening_balance(balances: DataFrame, rates: DataFrame, seed: dt.date) -> Dat
     )
 
 
+def _held_versions(accounts: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """The version in force per account and range of days in [first, end], as events for ``_rolled``.
+
+    Where versions overlap, the latest-starting one counts. An account has at most one
+    version for each start date, so its versions fit in an array.
+    """
+    lo, hi = F.lit(first), F.lit(end)
+    version = F.struct(
+        "data_actual_date",
+        F.greatest("data_actual_date", lo).alias("from"),
+        F.least("data_actual_end_date", hi).alias("to"),
+        F.when(F.col("char_type") == F.lit(ACTIVE), 1).otherwise(-1).alias("sign"),
+        "currency_rk",
+    )
+    valid = accounts.where((F.col("data_actual_date") <= hi) & (F.col("data_actual_end_date") >= lo) & (F.col("data_actual_date") <= F.col("data_actual_end_date")))
+    known = valid.groupBy("account_rk").agg(F.collect_list(version).alias("versions"))
+    changes = F.array_sort(F.array_distinct(F.concat(F.col("versions.from"), F.transform("versions", lambda v: F.date_add(v["to"], 1)))))
+    at = lambda day: F.array_max(F.filter("versions", lambda v: day.between(v["from"], v["to"])))
+    states = known.select("account_rk", F.transform(changes, lambda day: F.struct(day.alias("day"), at(day).alias("version"))).alias("states"))
+
+    def event(state: Column, i: Column) -> Column:
+        until = F.date_sub(F.get("states", i + 1)["day"], 1)
+        fresh = (state["day"] > lo) & F.get("states", i - 1)["version"].isNull()
+        return F.struct(state["day"].alias("day"), _held(until, state["version"]["sign"], state["version"]["currency_rk"], fresh))
+
+    return states.select("account_rk", F.inline(F.transform("states", event))).where("held.sign IS NOT NULL")
+
+
+def _held(until: Column, sign: Column, currency: Column, fresh: Column) -> Column:
+    """How an account stands from a day on: until when, the sign of a debit, its currency, and whether it starts from 0."""
+    return F.struct(until.alias("until"), sign.alias("sign"), currency.alias("currency_rk"), fresh.alias("fresh")).alias("held")
+
+
+def _moves(turnover: DataFrame, base_day: dt.date, end: dt.date) -> DataFrame:
+    """Debit minus credit of the days in (base_day, end], as events for ``_rolled``."""
+    return turnover.where((F.col("oper_date") > F.lit(base_day)) & (F.col("oper_date") <= F.lit(end))).select(
+        "account_rk",
+        F.col("oper_date").alias("day"),
+        _less("debet_amount", "credit_amount", MONEY).alias("added"),
+        _less("reduced_cource_debet", "reduced_cource_credit", ROUBLES).alias("added_rub"),
+    )
+
+
+def _rolled(events: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Balance rows of all days (or the given ones) on which an account is held, from its events.
+
+    events: account_rk, day, held (see ``_held``; null for turnover), added and
+    added_rub. Amounts of an event with ``held`` are balances, others get its sign.
+    """
+    in_order = Window.partitionBy("account_rk").orderBy("day", "moved")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = events.withColumn("moved", F.col("held").isNull()).select("*", F.last("held", ignorenulls=True).over(so_far).alias("now"), F.date_sub(F.lead("day").over(in_order), 1).alias("last"))
+
+    def total(amount: str) -> Column:
+        counted = F.when(F.col("day") <= F.col("now.until"), F.col("now.sign") * F.col(amount)).otherwise(0)
+        return F.sum(F.when(F.col("moved"), counted).otherwise(F.col(amount))).over(so_far).alias(amount)
+
+    summed = placed.select("account_rk", "day", "moved", "now", F.when(F.col("now").isNotNull(), F.least("now.until", "last")).alias("last"), F.coalesce("held.fresh", F.lit(False)).alias("fresh"), total("added"), total("added_rub"))
+
+    def balance(amount: str) -> Column:
+        before = F.last(F.when(F.col("fresh"), F.col(amount)), ignorenulls=True).over(so_far)
+        return (F.col(amount) - F.coalesce(before, F.lit(0))).alias(amount)
+
+    spans = summed.select("account_rk", "day", "last", "now.currency_rk", balance("added"), balance("added_rub")).where("day <= last")
+    wanted = F.sequence("day", "last") if days is None else F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d.between(F.col("day"), F.col("last")))
+    return spans.select(
+        F.explode(wanted).alias("oper_date"),
+        "account_rk",
+        "currency_rk",
+        F.col("added").cast(MONEY).alias("balance_out"),
+        F.col("added_rub").cast(ROUBLES).alias("balance_out_rub"),
+    )
+
+
 def roll_forward(
     base: DataFrame,
     accounts: DataFrame,
@@ -68,106 +140,14 @@ def roll_forward(
     rows); accounts: the loaded account versions; turnover: turnover mart
     rows (only days in (base_day, end] are used).
     """
-    first = base_day + dt.timedelta(days=1)
-    lo, hi = F.lit(first), F.lit(end)
-
-    none_money = F.lit(None).cast(MONEY)
-    none_rub = F.lit(None).cast(ROUBLES)
-    none_date = F.lit(None).cast("date")
-    cols = ["account_rk", "kind", "day", "v_to", "v_start", "char_type", "currency_rk", "amount", "amount_rub", "debit", "credit", "debit_rub", "credit_rub"]
-
-    base_rows = base.where(F.col("oper_date") == F.lit(base_day)).select(
-        "account_rk",
-        F.lit(_BASE).alias("kind"),
-        F.col("oper_date").alias("day"),
-        none_date.alias("v_to"),
-        none_date.alias("v_start"),
-        F.lit(None).cast("string").alias("char_type"),
-        "currency_rk",
-        F.col("balance_out").cast(MONEY).alias("amount"),
-        F.col("balance_out_rub").cast(ROUBLES).alias("amount_rub"),
-        none_money.alias("debit"),
-        none_money.alias("credit"),
-        none_rub.alias("debit_rub"),
-        none_rub.alias("credit_rub"),
-    )
-    versions = accounts.where((F.col("data_actual_date") <= hi) & (F.col("data_actual_end_date") >= lo)).select(
-        "account_rk",
-        F.lit(_VERSION).alias("kind"),
-        F.greatest(F.col("data_actual_date"), lo).alias("day"),
-        F.least(F.col("data_actual_end_date"), hi).alias("v_to"),
-        F.col("data_actual_date").alias("v_start"),
-        "char_type",
-        "currency_rk",
-        none_money.alias("amount"),
-        none_rub.alias("amount_rub"),
-        none_money.alias("debit"),
-        none_money.alias("credit"),
-        none_rub.alias("debit_rub"),
-        none_rub.alias("credit_rub"),
-    )
-    moves = turnover.where(F.col("oper_date").between(lo, hi)).select(
-        "account_rk",
-        F.lit(_TURNOVER).alias("kind"),
-        F.col("oper_date").alias("day"),
-        none_date.alias("v_to"),
-        none_date.alias("v_start"),
-        F.lit(None).cast("string").alias("char_type"),
-        F.lit(None).cast("bigint").alias("currency_rk"),
-        none_money.alias("amount"),
-        none_rub.alias("amount_rub"),
-        F.col("debet_amount").alias("debit"),
-        F.col("credit_amount").alias("credit"),
-        F.col("reduced_cource_debet").alias("debit_rub"),
-        F.col("reduced_cource_credit").alias("credit_rub"),
-    )
-    # One shuffle by account, whose partitions adaptive execution sizes.
-    events = base_rows.select(*cols).unionByName(versions.select(*cols)).unionByName(moves.select(*cols)).repartition("account_rk")
-
-    days = F.when(F.col("kind") == _VERSION, F.sequence(F.col("day"), F.col("v_to"))).otherwise(F.array(F.col("day")))
-    exploded = events.select(*[c for c in cols if c != "day"], F.explode(days).alias("day"))
-
-    is_version = F.col("kind") == _VERSION
-    is_base = F.col("kind") == _BASE
-    per_day = exploded.groupBy("account_rk", "day").agg(
-        F.max_by(F.when(is_version, F.struct("char_type", "currency_rk")), F.when(is_version, F.col("v_start"))).alias("version"),
-        F.max(is_base).alias("has_base"),
-        F.max(F.when(is_base, F.col("currency_rk"))).alias("base_currency"),
-        F.max(F.when(is_base, F.col("amount"))).alias("base_amount"),
-        F.max(F.when(is_base, F.col("amount_rub"))).alias("base_amount_rub"),
-        F.sum("debit").alias("debit"),
-        F.sum("credit").alias("credit"),
-        F.sum("debit_rub").alias("debit_rub"),
-        F.sum("credit_rub").alias("credit_rub"),
-    )
-    on_base = F.col("day") == F.lit(base_day)
-    live = per_day.where((on_base & F.col("has_base")) | (~on_base & F.col("version").isNotNull()))
-
-    active = F.col("version.char_type") == F.lit(ACTIVE)
-    zero_m = F.lit(0).cast(MONEY)
-    zero_r = F.lit(0).cast(ROUBLES)
-    d, c = F.coalesce("debit", zero_m), F.coalesce("credit", zero_m)
-    dr, cr = F.coalesce("debit_rub", zero_r), F.coalesce("credit_rub", zero_r)
-    signed = live.select(
-        "account_rk",
-        "day",
-        F.when(on_base, F.col("base_currency")).otherwise(F.col("version.currency_rk")).alias("currency_rk"),
-        F.when(on_base, F.col("base_amount")).when(active, d - c).otherwise(c - d).alias("delta"),
-        F.when(on_base, F.col("base_amount_rub")).when(active, dr - cr).otherwise(cr - dr).alias("delta_rub"),
-    )
-    by_day = Window.partitionBy("account_rk").orderBy("day")
-    islands = signed.withColumn("island", F.unix_date("day") - F.row_number().over(by_day))
-    run = Window.partitionBy("account_rk", "island").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = islands.select(
-        F.col("day").alias("oper_date"),
-        "account_rk",
-        "currency_rk",
-        F.sum("delta").over(run).cast(MONEY).alias("balance_out"),
-        F.sum("delta_rub").over(run).cast(ROUBLES).alias("balance_out_rub"),
+    start = F.lit(base_day)
+    opened = base.where(F.col("oper_date") == start).select(
+        "account_rk", F.col("oper_date").alias("day"), _held(start, F.lit(1), F.col("currency_rk"), F.lit(False)), F.col("balance_out").alias("added"), F.col("balance_out_rub").alias("added_rub")
     )
-    if not include_base:
-        out = out.where(F.col("oper_date") > F.lit(base_day))
-    return out.select(*[f.name for f in BALANCE.fields])
+    versions = _held_versions(accounts, base_day + dt.timedelta(days=1), end)
+    versions = versions.select("*", F.lit(0).cast(MONEY).alias("added"), F.lit(0).cast(ROUBLES).alias("added_rub"))
+    out = _rolled(opened.unionByName(versions).unionByName(_moves(turnover, base_day, end), allowMissingColumns=True))
+    return out if include_base else out.where(F.col("oper_date") > start)
 
 
 def carry_changes(balances: DataFrame, accounts: DataFrame, changes: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
@@ -219,48 +199,24 @@ def balance_backfill(balances: DataFrame, accounts: DataFrame, turnover: DataFra
     return roll_forward(opening_balance(balances, rates, seed), accounts, turnover, seed, end)
 
 
-def roll_forward_as_written(base: DataFrame, accounts: DataFrame, turnover: DataFrame, base_day: dt.date, end: dt.date) -> DataFrame:
+def roll_forward_as_written(base: DataFrame, accounts: DataFrame, turnover: DataFrame, base_day: dt.date, end: dt.date, days: Sequence[dt.date] | None = None) -> DataFrame:
     """Balances by the legacy rule, which never checks whether an account is still valid.
 
     Every account with both a base row and a version, whatever its dates, has a
     row on each day through ``end``: closed accounts stay, accounts opened later
     never appear, and accounts without a version appear on the base day only.
     The latest-starting version decides the sign on all days; the currency is
-    the base row's. Shuffles once by account, like ``roll_forward``.
+    the base row's. Rolled like ``roll_forward``. With ``days``, only the rows of
+    those days are made.
     """
     sign = F.when(F.col("char_type") == F.lit(ACTIVE), 1).otherwise(-1)
     signs = accounts.groupBy("account_rk").agg(F.max_by(sign, F.col("data_actual_date")).alias("sign"))
     start = F.lit(base_day)
-    days = F.when(F.col("sign").isNotNull(), F.sequence(start, F.lit(end))).otherwise(F.array(start))
+    until = F.when(F.col("sign").isNotNull(), F.lit(end)).otherwise(start)
     opened = base.where(F.col("oper_date") == start).join(signs, "account_rk", "left").select(
-        "account_rk", days.alias("days"), F.struct("sign", "currency_rk", "balance_out", "balance_out_rub").alias("opened")
-    )
-    moves = turnover.where((F.col("oper_date") > start) & (F.col("oper_date") <= F.lit(end))).select(
-        "account_rk",
-        F.array("oper_date").alias("days"),
-        _less("debet_amount", "credit_amount", MONEY).alias("moved"),
-        _less("reduced_cource_debet", "reduced_cource_credit", ROUBLES).alias("moved_rub"),
-    )
-    events = opened.unionByName(moves, allowMissingColumns=True).repartition("account_rk")
-    per_day = (
-        events.withColumn("day", F.explode("days"))
-        .groupBy("account_rk", "day")
-        .agg(F.max("opened").alias("opened"), F.sum("moved").alias("moved"), F.sum("moved_rub").alias("moved_rub"))
-        .where("opened IS NOT NULL")
-    )
-    run = Window.partitionBy("account_rk").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def rolled(opening: str, moved: str) -> Column:
-        first = F.when(F.col("day") == start, F.col(f"opened.{opening}"))
-        return F.sum(F.coalesce(first, F.col("opened.sign") * F.col(moved))).over(run)
-
-    return per_day.select(
-        F.col("day").alias("oper_date"),
-        "account_rk",
-        "opened.currency_rk",
-        rolled("balance_out", "moved").cast(MONEY).alias("balance_out"),
-        rolled("balance_out_rub", "moved_rub").cast(ROUBLES).alias("balance_out_rub"),
+        "account_rk", F.col("oper_date").alias("day"), _held(until, F.col("sign"), F.col("currency_rk"), F.lit(False)), F.col("balance_out").alias("added"), F.col("balance_out_rub").alias("added_rub")
     )
+    return _rolled(opened.unionByName(_moves(turnover, base_day, end), allowMissingColumns=True), days)
 
 
 def _less(debit: str, credit: str, dtype: DecimalType) -> Column:

@@ -50,6 +50,11 @@ def periods_frame(spark: SparkSession, args: Sequence[dt.date]) -> DataFrame:
     return spark.createDataFrame(rows, "report_arg date, from_date date, to_date date")
 
 
+def edge_days_of(args: Sequence[dt.date]) -> list[dt.date]:
+    """The days whose balances open or close the reports of ``args``."""
+    return _needed_days(args)[0]
+
+
 def _needed_days(args: Sequence[dt.date]) -> tuple[list[dt.date], dt.date, dt.date]:
     edges, lo, hi = [], None, None
     for a in args:
@@ -166,7 +171,7 @@ def form101_as_written(
     lacking an opening or a closing balance are dropped; balances count once
     per day with turnover; with no turnover the rouble turnover is 0 while the
     total is NULL. ``balances`` are those of the legacy rule
-    (``balance.roll_forward_as_written``).
+    (``balance.roll_forward_as_written``); only ``edge_days_of(args)`` are read.
     """
     spark = accounts.sparkSession
     periods = checked_broadcast(periods_frame(spark, args))
@@ -180,13 +185,11 @@ def form101_as_written(
     )
     directory = ledger.select(F.col("ledger_account").alias("ledger_int"), "chapter")
     rub_acc = accounts.where(F.col("currency_code").isin(*ROUBLE_CODES)).select("account_rk")
-    edges = balances.where(F.col("oper_date").isin(edge_days))
-    opening = edges.join(periods.select("from_date"), F.col("oper_date") == F.date_sub(F.col("from_date"), 1)).select(
-        "from_date", "account_rk", F.col("balance_out_rub").alias("balance_in")
-    )
-    closing = edges.join(periods.select("from_date", "to_date"), F.col("oper_date") == F.col("to_date")).select(
-        "from_date", "account_rk", F.col("balance_out_rub").alias("balance_out")
-    )
+    # Both balances of a month in one pass, so that the series is rolled once.
+    sides = periods.select("from_date", F.date_sub("from_date", 1).alias("oper_date"), F.lit(True).alias("opens")).unionAll(periods.select("from_date", "to_date", F.lit(False)))
+    rub = F.col("balance_out_rub")
+    edges = balances.where(F.col("oper_date").isin(edge_days)).join(F.broadcast(sides), "oper_date").groupBy("from_date", "account_rk")
+    held = edges.agg(F.count(F.lit(1)).alias("sides"), F.max(F.when(F.col("opens"), rub)).alias("balance_in"), F.max(F.when(~F.col("opens"), rub)).alias("balance_out"))
     moves = (
         turnover.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
         .join(periods.select("from_date", "to_date"), F.col("oper_date").between(F.col("from_date"), F.col("to_date")))
@@ -196,8 +199,7 @@ def form101_as_written(
     rows = (
         led_acc.join(directory, "ledger_int")
         .join(rub_acc, "account_rk")
-        .join(opening, ["from_date", "account_rk"])
-        .join(closing, ["from_date", "account_rk"])
+        .join(held.where("sides = 2").drop("sides"), ["from_date", "account_rk"])
         .join(moves, ["from_date", "account_rk"], "left")
     )
     zero = F.lit(0).cast(ROUBLES)
