@@ -15,7 +15,7 @@ ACTIVE_ACCOUNTS_RSD = 0.01
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Rows per chunk of arrival order in the late-posting scan.
-ARRIVAL_CHUNK = 1 << 20
+ARRIVAL_CHUNK = 1 << 14
 
 
 def active_accounts_approx(postings: DataFrame, rsd: float = ACTIVE_ACCOUNTS_RSD) -> DataFrame:
@@ -46,9 +46,10 @@ def late_posting_days(positioned_feed: DataFrame, chunk: int = ARRIVAL_CHUNK) ->
     (file_path, row_index). A posting is late when some posting that arrived
     before it carries a later date; its day, and every day after it, must be
     restated. The running maximum date over arrival order is computed as a
-    distributed prefix scan: a maximum per chunk of arrival order, running maxima
-    over the files and over the chunks of each file, then a running maximum inside
-    each chunk, so no step holds more than one chunk of postings in a task.
+    distributed prefix scan: a maximum per chunk of arrival order, then running maxima
+    over the files and over the chunks of each file. Only where a chunk brings a later
+    date than all before it is a running maximum needed inside it. That happens once
+    for each date at most, so few postings are ever shuffled or sorted.
 
     One row per late day: late_rows (late postings dated that day),
     first_late_file / first_late_row (arrival position of the first of them)
@@ -68,14 +69,14 @@ def late_posting_days(positioned_feed: DataFrame, chunk: int = ARRIVAL_CHUNK) ->
     earlier_files = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     files = chunks.groupBy("file_path").agg(F.max("chunk_max").alias("file_max")).select("file_path", F.max("file_max").over(earlier_files).alias("before_file"))
     earlier_chunks = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunks.join(files, "file_path").select("file_path", "chunk", F.greatest("before_file", F.max("chunk_max").over(earlier_chunks)).alias("before_chunk"))
+    prefix = chunks.join(files, "file_path").select("file_path", "chunk", "chunk_max", F.greatest("before_file", F.max("chunk_max").over(earlier_chunks)).alias("before_chunk"))
     inside = Window.partitionBy("file_path", "chunk").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.join(prefix, ["file_path", "chunk"]).select(
-        "oper_date",
-        "file_path",
-        "row_index",
-        F.greatest(F.col("before_chunk"), F.max("oper_date").over(inside)).alias("latest_seen"),
-    )
+    # One row per chunk.
+    placed = rows.join(F.broadcast(prefix), ["file_path", "chunk"])
+    rises = F.col("before_chunk").isNull() | (F.col("chunk_max") > F.col("before_chunk"))
+    seen = lambda latest: ["oper_date", "file_path", "row_index", latest.alias("latest_seen")]
+    level = placed.where(~rises).select(*seen(F.col("before_chunk")))
+    scanned = level.unionByName(placed.where(rises).select(*seen(F.greatest("before_chunk", F.max("oper_date").over(inside)))))
     late = scanned.where(F.col("oper_date") < F.col("latest_seen"))
     return late.groupBy("oper_date").agg(
         F.count(F.lit(1)).alias("late_rows"),
