@@ -14,7 +14,7 @@ from ledgerwork import jobs
 from ledgerwork.functions.text import mended
 from ledgerwork.schemas import TableSpec
 from ledgerwork.sources.csv import read_feed_any_encoding
-from ledgerwork.streaming.postings import posting_stream
+from ledgerwork.streaming.postings import PostingStream, posting_stream
 from ledgerwork.warehouse import Warehouse
 
 D = dt.date
@@ -106,6 +106,25 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
     assert stream.quarantined().count() == 1
 
 
+def test_a_run_of_many_batches_restates_balances_once(spark, tmp_path):
+    folder, landing = write_feeds(spark, str(tmp_path / "feeds")), str(tmp_path / "landing")
+    postings = spark.read.parquet(f"{folder}/postings.parquet")
+    ledger = lambda: jobs.Ledger(spark, folder, span_end=D(2018, 2, 10))
+    stream = None
+    for run, part in enumerate((postings.where("debet_amount % 2 = 0"), postings.where("NOT coalesce(debet_amount % 2 = 0, false)"))):
+        for _ in range(2):
+            # Each file holds the part's postings, so every day and account comes in two batches.
+            part.coalesce(1).write.mode("append").parquet(landing)
+        stream = stream or PostingStream(ledger(), landing, marts=("balance",))
+        stream.run()
+        written = spark.read.json(f"{stream.ledger.wh.path('dm_account_balance_f')}/_versions").where("slices IS NOT NULL")
+        assert written.count() == run + 1 and stream.ledger.wh.last_mark("dm_account_balance_f") == 2 * run + 1
+    twice = ledger()
+    twice.run_load("postings", postings.unionAll(postings))
+    twice.build_balance()
+    assert rows(stream.ledger.wh.read("dm_account_balance_f")) == rows(twice.wh.read("dm_account_balance_f"))
+
+
 def test_text_in_the_wrong_code_page(spark, tmp_path):
     texts = ["А", "счёт №1", "plain", "Сбер"]
     misread = [(t.encode("cp1251").decode("cp1252"), t) for t in texts] + [("уже верно", "уже верно"), (None, None), ("", "")]
