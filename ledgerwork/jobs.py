@@ -190,8 +190,8 @@ class Ledger:
         span = days_between(start or SPAN_START, end or self.span_end)
         label = f"turnover_backfill {start or (days[0] if days else SPAN_START)} {end or (days[-1] if days else self.span_end)}"
         with self.wh.audited(label):
-            rows = turnover_plan.turnover(self.postings(), self.accounts(), self.rate_lookup(), start, end, ranges=self.currency_ranges())
-            self.wh.replace_slices("dm_account_turnover_f", rows, sorted(set(days) | set(span)))
+            rows = turnover_plan.turnover(self.postings(), self.accounts(), self.rate_lookup(), start, end, ranges=self.currency_ranges(), by_day=True)
+            self.wh.replace_slices("dm_account_turnover_f", rows, sorted(set(days) | set(span)), together=True)
 
     def daily_turnover(self, day: dt.date) -> None:
         """One day's turnover, from that day's postings alone; replaces that day only."""
@@ -206,8 +206,9 @@ class Ledger:
             return
         with self.wh.audited(f"turnover_restate {days[0].isoformat()} {days[-1].isoformat()} {len(days)} days"):
             moved = self.postings().where(F.col("oper_date").isin(days))
-            rows = turnover_plan.turnover(moved, self.accounts(), self.rate_lookup(), ranges=self.currency_ranges())
-            self.wh.replace_slices("dm_account_turnover_f", rows, days)
+            many = len(days) > 1
+            rows = turnover_plan.turnover(moved, self.accounts(), self.rate_lookup(), ranges=self.currency_ranges(), by_day=many)
+            self.wh.replace_slices("dm_account_turnover_f", rows, days, together=many)
 
     def turnover_mart(self) -> DataFrame:
         if not self.wh.exists("dm_account_turnover_f"):

@@ -60,14 +60,17 @@ def currency_ranges(accounts: DataFrame) -> DataFrame:
     return checked_broadcast(ranges.select(F.col("account_rk").alias("_acc"), "sel_from", "sel_to", "currency_rk").checkpoint())
 
 
-def to_roubles(sums: DataFrame, ranges: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
+def to_roubles(sums: DataFrame, ranges: DataFrame, rates: DataFrame | RateLookup, by_day: bool = False) -> DataFrame:
     """Own-currency sums converted at the rate in force on the day.
 
     ranges comes from ``currency_ranges``; rates is the loaded rate table or
-    a prebuilt RateLookup.
+    a prebuilt RateLookup. With ``by_day``, the rows of a day are brought together
+    first, so that rouble amounts, the widest columns, are never shuffled.
     """
     cond = (sums["account_rk"] == F.col("_acc")) & F.col("oper_date").between(F.col("sel_from"), F.col("sel_to"))
     with_currency = sums.join(ranges, cond, "left").drop("_acc", "sel_from", "sel_to")
+    if by_day:
+        with_currency = with_currency.hint("rebalance", "oper_date")
     priced = with_rate(with_currency, "oper_date", "currency_rk", rates)
     return priced.select(
         "oper_date",
@@ -86,20 +89,22 @@ def turnover(
     start: dt.date | None = None,
     end: dt.date | None = None,
     ranges: DataFrame | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """The turnover mart rows for the posting days in [start, end] (all days when unbounded).
 
     postings, accounts and rates are the loaded detail tables (a prebuilt
     RateLookup and currency ranges may be passed to reuse them across
     runs). The day filter is applied first, so it prunes the posting
-    table's date partitions.
+    table's date partitions. With ``by_day``, the rows of a day lie together, ready
+    to be stored by day.
     """
     if start is not None:
         postings = postings.where(F.col("oper_date") >= F.lit(start))
     if end is not None:
         postings = postings.where(F.col("oper_date") <= F.lit(end))
     ranges = ranges if ranges is not None else currency_ranges(accounts)
-    out = to_roubles(daily_sums(postings), ranges, rates)
+    out = to_roubles(daily_sums(postings), ranges, rates, by_day)
     return out.select(*[f.name for f in TURNOVER.fields])
 
 

@@ -179,12 +179,13 @@ class Warehouse:
             self.truncate(name)
         self._write(spec, df, self._folder(name, self._state(name)[0]), "append")
 
-    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date], mark: int | None = None) -> None:
+    def replace_slices(self, name: str, df: DataFrame, slices: Iterable[dt.date], mark: int | None = None, together: bool = False) -> None:
         """Replace the given slices of a sliced table with df's rows of those slices.
 
         A slice that df has no rows for is emptied. All of them change at once, when
         the write has succeeded; other slices stay untouched. ``mark`` is logged with
-        the write, so that a caller can tell whether it happened (``last_mark``).
+        the write, so that a caller can tell whether it happened (``last_mark``). With
+        ``together``, df's rows of a slice already lie in few partitions and stay there.
         """
         spec, wanted = self.spec(name), sorted(set(slices))
         if spec.kind != "sliced":
@@ -193,7 +194,7 @@ class Warehouse:
             self.truncate(name)
         if wanted:
             version = self._new_version()
-            self._write(spec, df.where(F.col(spec.slice_col).isin(wanted)), self._folder(name, version), "errorifexists", grouped=len(wanted) > 1)
+            self._write(spec, df.where(F.col(spec.slice_col).isin(wanted)), self._folder(name, version), "errorifexists", grouped=len(wanted) > 1 and not together)
             self._commit(name, version, wanted, mark)
 
     def merge(self, name: str, batch: DataFrame, update_columns: Sequence[str] | None = None) -> None:
