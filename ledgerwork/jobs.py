@@ -246,8 +246,8 @@ class Ledger:
         turnover = self.turnover_mart() if turnover is None else turnover
         with self.wh.audited(f"balance_backfill {self.seed.isoformat()} {end.isoformat()}"):
             base = balance_plan.opening_balance(self.balances(), self.rate_lookup(), self.seed)
-            rows = balance_plan.roll_forward(base, self.accounts(), turnover, self.seed, end)
-            self.wh.replace_slices("dm_account_balance_f", rows, days_between(self.seed, end), mark)
+            rows = balance_plan.roll_forward(base, self.accounts(), turnover, self.seed, end, by_week=True)
+            self.wh.replace_slices("dm_account_balance_f", rows, days_between(self.seed, end), mark, together=True)
 
     def restate_balance_from(self, day: dt.date, end: dt.date | None = None, label: str | None = None) -> None:
         """Recompute balance days [day, end] from the stored rows of day - 1."""
@@ -255,8 +255,8 @@ class Ledger:
         with self.wh.audited(label or f"log_dm_account_balance_f {day.isoformat()}"):
             base = self.wh.read_slice("dm_account_balance_f", day - DAY)
             moves = self.wh.read("dm_account_turnover_f").where(F.col("oper_date").between(F.lit(day), F.lit(end)))
-            rows = balance_plan.roll_forward(base, self.accounts(), moves, day - DAY, end, include_base=False)
-            self.wh.replace_slices("dm_account_balance_f", rows, days_between(day, end))
+            rows = balance_plan.roll_forward(base, self.accounts(), moves, day - DAY, end, include_base=False, by_week=True)
+            self.wh.replace_slices("dm_account_balance_f", rows, days_between(day, end), together=True)
 
     def daily_balance(self, day: dt.date) -> None:
         """One day's balance rolled from the stored day before; replaces that day only."""

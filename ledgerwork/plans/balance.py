@@ -95,7 +95,15 @@ def _moves(turnover: DataFrame, base_day: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def _rolled(events: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+def _by_week(spans: DataFrame) -> DataFrame:
+    """Spans of days cut where weeks end, with those of a week brought together."""
+    week = lambda day: F.floor(F.unix_date(day) / 7).cast("int")
+    cut = spans.withColumn("week", F.explode(F.sequence(week(F.col("day")), week(F.col("last"))))).hint("rebalance", "week")
+    begin = F.date_from_unix_date(F.col("week") * 7)
+    return cut.withColumns({"day": F.greatest("day", begin), "last": F.least("last", F.date_add(begin, 6))}).drop("week")
+
+
+def _rolled(events: DataFrame, days: Sequence[dt.date] | None = None, by_week: bool = False) -> DataFrame:
     """Balance rows of all days (or the given ones) on which an account is held, from its events.
 
     events: account_rk, day, held (see ``_held``; null for turnover), added and
@@ -116,6 +124,8 @@ def _rolled(events: DataFrame, days: Sequence[dt.date] | None = None) -> DataFra
         return (F.col(amount) - F.coalesce(before, F.lit(0))).alias(amount)
 
     spans = summed.select("account_rk", "day", "last", "now.currency_rk", balance("added"), balance("added_rub")).where("day <= last")
+    if by_week:
+        spans = _by_week(spans)
     wanted = F.sequence("day", "last") if days is None else F.filter(F.array(*[F.lit(d) for d in days]), lambda d: d.between(F.col("day"), F.col("last")))
     return spans.select(
         F.explode(wanted).alias("oper_date"),
@@ -133,12 +143,15 @@ def roll_forward(
     base_day: dt.date,
     end: dt.date,
     include_base: bool = True,
+    by_week: bool = False,
 ) -> DataFrame:
     """Dense balances for the days in (base_day, end], plus the base rows.
 
     base: balance rows of base_day (the opening snapshot, or stored mart
     rows); accounts: the loaded account versions; turnover: turnover mart
-    rows (only days in (base_day, end] are used).
+    rows (only days in (base_day, end] are used). With ``by_week``, the rows of a
+    week lie together, ready to be stored by day: balances are then shuffled once for
+    all days of a week on which they hold.
     """
     start = F.lit(base_day)
     opened = base.where(F.col("oper_date") == start).select(
@@ -146,7 +159,7 @@ def roll_forward(
     )
     versions = _held_versions(accounts, base_day + dt.timedelta(days=1), end)
     versions = versions.select("*", F.lit(0).cast(MONEY).alias("added"), F.lit(0).cast(ROUBLES).alias("added_rub"))
-    out = _rolled(opened.unionByName(versions).unionByName(_moves(turnover, base_day, end), allowMissingColumns=True))
+    out = _rolled(opened.unionByName(versions).unionByName(_moves(turnover, base_day, end), allowMissingColumns=True), by_week=by_week)
     return out if include_base else out.where(F.col("oper_date") > start)
 
 

@@ -1,4 +1,4 @@
-"""What is shuffled when turnover is made to be stored by day."""
+"""What is shuffled when turnover and balances are made to be stored by day."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql.types import DecimalType
 
+from ledgerwork.plans.balance import roll_forward
 from ledgerwork.plans.turnover import turnover
-from ledgerwork.schemas import ACCOUNT, EXCHANGE_RATE, POSTING
+from ledgerwork.schemas import ACCOUNT, BALANCE, EXCHANGE_RATE, POSTING, TURNOVER
 
 D = dt.date
 
@@ -37,3 +38,13 @@ def test_turnover_is_converted_after_its_days_are_brought_together(spark):
     above, below = below_the_shuffle(stored)
     assert "reduced_cource_debet" in above and "reduced_cource_debet" not in below
     assert Counter(stored.collect()) == Counter(turnover(postings, accounts(spark), rates).collect())
+
+
+def test_balances_are_shuffled_before_their_days_are_made(spark):
+    base = frame(spark, BALANCE, {"oper_date": D(2017, 12, 31), "account_rk": 1, "currency_rk": 5, "balance_out": 10, "balance_out_rub": 600})
+    moves = frame(spark, TURNOVER, *({"oper_date": day, "account_rk": a, "debet_amount": 7, "reduced_cource_debet": 420} for a, day in ((1, D(2018, 1, 17)), (2, D(2018, 2, 1)), (2, D(2018, 2, 2)))))
+    args = base, accounts(spark), moves, D(2017, 12, 31), D(2018, 2, 20)
+    stored = roll_forward(*args, by_week=True)
+    above, below = below_the_shuffle(stored)
+    assert "Generate explode(sequence(day" in above and "Generate explode(sequence(day" not in below
+    assert Counter(stored.collect()) == Counter(roll_forward(*args).collect()) and stored.count() == 52 + 43
