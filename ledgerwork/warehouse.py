@@ -31,6 +31,9 @@ from ledgerwork.operators.merge import upsert
 from ledgerwork.schemas import AUDIT, QUARANTINE, TABLES, TableSpec
 from ledgerwork.session import fresh_location
 
+# Amounts and account numbers take about a quarter less room with it than with Spark's default.
+COMPRESSION = "zstd"
+
 
 class Warehouse:
     """A set of versioned Parquet tables under ``root``."""
@@ -224,7 +227,7 @@ class Warehouse:
         if spec.order:
             order = [F.asc_nulls_last(c) for c in spec.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = rows.write.mode(mode)
+        writer = rows.write.mode(mode).option("compression", COMPRESSION)
         if spec.kind == "sliced":
             writer = writer.partitionBy(spec.slice_col)
         writer.parquet(folder)

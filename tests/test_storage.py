@@ -93,6 +93,13 @@ def test_late_postings_of_a_delivery_reach_closed_days(spark, tmp_path):
     assert wh._state("dm_f101_round_f")[1][D(2017, 12, 1)] == issued._state("dm_f101_round_f")[1][D(2017, 12, 1)]
 
 
+def test_stored_tables_are_packed_with_zstd(spark):
+    wh = Warehouse.fresh(spark)
+    wh.register(TableSpec("numbers", spark.range(3).schema))
+    wh.replace("numbers", spark.range(3))
+    assert wh.read("numbers").count() == 3 and all(f.endswith(".zstd.parquet") for f in wh.read("numbers").inputFiles())
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     folder = write_feeds(spark, str(tmp_path / "feeds"))
     stream = posting_stream(spark, folder, f"{folder}/postings.parquet", ("turnover", "balance"))
