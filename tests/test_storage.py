@@ -100,6 +100,14 @@ def test_stored_tables_are_packed_with_zstd(spark):
     assert wh.read("numbers").count() == 3 and all(f.endswith(".zstd.parquet") for f in wh.read("numbers").inputFiles())
 
 
+def test_streamed_turnover_is_converted_once_it_is_added_up(spark, tmp_path):
+    folder = write_feeds(spark, str(tmp_path / "feeds"))
+    stream = posting_stream(spark, folder, f"{folder}/postings.parquet", ("turnover",))
+    stream.run()
+    assert {*spark.read.parquet(stream.sums_path).columns} == {"batch_id", "oper_date", "account_rk", "debet_amount", "credit_amount"}
+    assert rows(stream.turnover()) == rows(jobs.turnover_backfill(spark, folder))
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     folder = write_feeds(spark, str(tmp_path / "feeds"))
     stream = posting_stream(spark, folder, f"{folder}/postings.parquet", ("turnover", "balance"))
