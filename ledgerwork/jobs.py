@@ -613,7 +613,7 @@ def account_statement(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every account's postings in order with the balance after each, stored so that an account's lines lie together."""
     led = Ledger.shared(spark, feeds_dir)
     lines = statement.account_statement(led.postings(), led.accounts(), led.balance_mart(), SPAN_START, SPAN_END)
-    led.wh.replace("account_statement", lines)
+    led.wh.replace("account_statement", lines, in_order=True)
     return led.wh.read("account_statement")
 
 

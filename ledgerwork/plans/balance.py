@@ -52,7 +52,7 @@ def opening_balance(balances: DataFrame, rates: DataFrame, seed: dt.date) -> Dat
     )
 
 
-def _held_versions(accounts: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+def held_versions(accounts: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
     """The version in force per account and range of days in [first, end], as events for ``_rolled``.
 
     Where versions overlap, the latest-starting one counts. An account has at most one
@@ -157,7 +157,7 @@ def roll_forward(
     opened = base.where(F.col("oper_date") == start).select(
         "account_rk", F.col("oper_date").alias("day"), _held(start, F.lit(1), F.col("currency_rk"), F.lit(False)), F.col("balance_out").alias("added"), F.col("balance_out_rub").alias("added_rub")
     )
-    versions = _held_versions(accounts, base_day + dt.timedelta(days=1), end)
+    versions = held_versions(accounts, base_day + dt.timedelta(days=1), end)
     versions = versions.select("*", F.lit(0).cast(MONEY).alias("added"), F.lit(0).cast(ROUBLES).alias("added_rub"))
     out = _rolled(opened.unionByName(versions).unionByName(_moves(turnover, base_day, end), allowMissingColumns=True), by_week=by_week)
     return out if include_base else out.where(F.col("oper_date") > start)

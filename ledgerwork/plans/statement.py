@@ -1,9 +1,9 @@
 """Account statements: every posting of every account in order, with the balance after it.
 
-A correspondent account can have a large share of all postings, so no step takes an
-account's lines, or even one day of them, as a whole. Lines are stored sorted by
-ranges; line numbers and balances then run within a range, starting from what the
-earlier ranges of the same account and day add up to.
+A correspondent account can have a large share of all postings, so lines are spread in
+ranges of account and day: its days lie in many partitions, and only the lines of one
+day are numbered and added up together. The day's closing balance is spread with them,
+so lines are shuffled once and are then stored where they lie.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwork.operators.versions import open_ended
-from ledgerwork.schemas import ACTIVE, MONEY, STATEMENT
-from ledgerwork.session import fresh_location
+from ledgerwork.operators.size import checked_broadcast
+from ledgerwork.plans.balance import held_versions
+from ledgerwork.schemas import MONEY, STATEMENT
 
 
 def statement_lines(postings: DataFrame) -> DataFrame:
@@ -23,52 +23,40 @@ def statement_lines(postings: DataFrame) -> DataFrame:
 
     def line(side: str, other: str):
         account, counter, amount = f"{side}_account_rk", f"{other}_account_rk", f"{side}_amount"
-        return F.struct(F.col(account).alias("account_rk"), F.lit(side.replace("debet", "debit")).alias("side"), F.col(counter).alias("counter_account_rk"), F.col(amount).alias("amount"))
+        return F.struct(F.col(account).alias("account_rk"), F.lit(side == "debet").alias("debit"), F.col(counter).alias("counter_account_rk"), F.col(amount).alias("amount"))
 
     return postings.select("oper_date", F.inline(F.array(line("debet", "credit"), line("credit", "debet"))))
 
 
-def opening_of_days(lines: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
-    """Per account and day with lines: the balance before them and the sign of a debit; both null without a balance that day."""
-    days = lines.select("account_rk", "oper_date").distinct()
-    closing = balances.select("account_rk", "oper_date", F.lit(True).alias("stored"))
-    before = balances.select("account_rk", F.date_add("oper_date", 1).alias("oper_date"), F.col("balance_out").alias("before"))
-    versions = accounts.select("account_rk", "data_actual_date", "data_actual_end_date", F.struct("data_actual_date", "char_type").alias("version"))
-    valid = F.col("oper_date").between(F.col("data_actual_date"), open_ended(F.col("data_actual_end_date")))
-    held = days.join(closing, ["account_rk", "oper_date"]).join(before, ["account_rk", "oper_date"], "left")
-    latest = held.join(versions, "account_rk").where(valid).groupBy("account_rk", "oper_date").agg(F.max("version").alias("version"), F.first("before").alias("before"))
-    sign = F.when(F.col("version.char_type") == ACTIVE, 1).otherwise(-1)
-    return latest.select("account_rk", "oper_date", F.coalesce("before", F.lit(0).cast(MONEY)).alias("before"), sign.alias("sign"))
+def closing_of_days(accounts: DataFrame, balances: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """The stored balances of [first, end] as ``amount``, and the sign that a debit had in them."""
+    held = held_versions(accounts, first, end)
+    # A stored balance has a version in force that day, so those without an active one are passive.
+    active = held.where("held.sign = 1").select(F.col("account_rk").alias("_acc"), F.col("day").alias("_from"), F.col("held.until").alias("_to"))
+    valid = (F.col("account_rk") == F.col("_acc")) & F.col("oper_date").between(F.col("_from"), F.col("_to"))
+    rows = balances.where(F.col("oper_date").between(F.lit(first), F.lit(end))).select("account_rk", "oper_date", F.col("balance_out").alias("amount"))
+    return rows.join(checked_broadcast(active), valid, "left").select("account_rk", "oper_date", "amount", F.when(F.col("_acc").isNull(), -1).otherwise(1).alias("sign"))
 
 
 def account_statement(postings: DataFrame, accounts: DataFrame, balances: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
-    """The statement lines of all accounts for the days [first, end].
+    """The statement lines of all accounts for the days [first, end], in the order of account, day and line.
 
     ``balances`` is the daily balance mart through ``end``. Lines of a day are
     numbered debits first, then by counter account and amount, null amounts last.
     balance_after is null where the mart has no balance of the account that day.
     """
-    spark = postings.sparkSession
     group = ["account_rk", "oper_date"]
-    order = [*group, F.desc("side"), "counter_account_rk", F.asc_nulls_last("amount")]
     lines = statement_lines(postings.where(F.col("oper_date").between(F.lit(first), F.lit(end))))
-    where = fresh_location(spark, "statement-lines")
-    lines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()).write.parquet(where)
-    moved = F.coalesce(F.when(F.col("side") == "debit", F.col("amount")).otherwise(-F.col("amount")), F.lit(0).cast(MONEY))
-    # The upper bits of a place name the range that the line lies in.
-    stored = spark.read.parquet(where).select("*", F.shiftright("place", 33).alias("range"), moved.alias("moved"))
-
-    earlier = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = stored.groupBy("range", *group).agg(F.count(F.lit(1)).alias("n"), F.sum("moved").alias("total"))
-    starts = ranges.join(opening_of_days(ranges, accounts, balances), group, "left").select(
-        "range", *group, "before", "sign", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("moved_before")
+    placed = lines.unionByName(closing_of_days(accounts, balances, first, end), allowMissingColumns=True).repartitionByRange(*group)
+
+    # The closing balance, which is no debit or credit, comes after the day's lines.
+    is_line = F.col("debit").isNotNull()
+    so_far = Window.partitionBy(*group).orderBy(F.desc_nulls_last("debit"), "counter_account_rk", F.asc_nulls_last("amount")).rowsBetween(Window.unboundedPreceding, 0)
+    day = Window.partitionBy(*group)
+    moved = F.when(is_line, F.coalesce(F.when(F.col("debit"), F.col("amount")).otherwise(-F.col("amount")), F.lit(0)))
+    numbered = placed.select(
+        "*", F.count(F.lit(1)).over(so_far).alias("line_no"), F.sum(moved).over(so_far).alias("moved"), F.sum(moved).over(day).alias("total"), F.max(F.when(~is_line, F.col("amount"))).over(day).alias("closing"), F.max("sign").over(day).alias("of_debit")
     )
-    so_far = Window.partitionBy("range", *group).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    return stored.join(starts, ["range", *group]).select(
-        *group,
-        (F.col("lines_before") + F.count(F.lit(1)).over(so_far)).cast("bigint").alias("line_no"),
-        "side",
-        "counter_account_rk",
-        "amount",
-        (F.col("before") + F.col("sign") * (F.col("moved_before") + F.sum("moved").over(so_far))).cast(MONEY).alias("balance_after"),
-    ).select(*STATEMENT.names)
+    after = F.col("closing") - F.col("of_debit") * (F.col("total") - F.col("moved"))
+    side = F.when(F.col("debit"), "debit").otherwise("credit")
+    return numbered.where(is_line).withColumns({"side": side, "balance_after": after.cast(MONEY)}).select(*STATEMENT.names)

@@ -167,10 +167,13 @@ class Warehouse:
         """Empty a table, keeping its schema, by committing an empty version."""
         self.replace(name, self.empty(name))
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with df (a new version, committed after the write)."""
+    def replace(self, name: str, df: DataFrame, in_order: bool = False) -> None:
+        """Replace a whole table with df (a new version, committed after the write).
+
+        With ``in_order``, df's rows already lie in the order that the table is stored in.
+        """
         version = self._new_version()
-        self._write(self.spec(name), df, self._folder(name, version), "errorifexists")
+        self._write(self.spec(name), df, self._folder(name, version), "errorifexists", in_order=in_order)
         self._commit(name, version)
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -217,14 +220,14 @@ class Warehouse:
         stored = self.read(name).where(F.col(spec.slice_col).isin(touched))
         self.replace_slices(name, upsert(stored, batch, spec.key, update_columns), touched)
 
-    def _write(self, spec: TableSpec, df: DataFrame, folder: str, mode: str, grouped: bool = True) -> None:
+    def _write(self, spec: TableSpec, df: DataFrame, folder: str, mode: str, grouped: bool = True, in_order: bool = False) -> None:
         rows = df.select(*spec.columns)
         if spec.kind == "sliced" and grouped:
             # Without it every task writes a small file into every slice it meets. The
             # hint lets adaptive execution size the write tasks: the rows of one slice go
             # to few files, a large slice is split over several tasks, and small ones share one.
             rows = rows.hint("rebalance", spec.slice_col)
-        if spec.order:
+        if spec.order and not in_order:
             order = [F.asc_nulls_last(c) for c in spec.order]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.mode(mode).option("compression", COMPRESSION)

@@ -1,14 +1,16 @@
-"""What is shuffled when turnover and balances are made to be stored by day."""
+"""What is shuffled when turnover, balances and statements are made in the order that they are stored in."""
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql.types import DecimalType
 
 from ledgerwork.plans.balance import roll_forward
+from ledgerwork.plans.statement import account_statement
 from ledgerwork.plans.turnover import turnover
 from ledgerwork.schemas import ACCOUNT, BALANCE, EXCHANGE_RATE, POSTING, TURNOVER
 
@@ -48,3 +50,14 @@ def test_balances_are_shuffled_before_their_days_are_made(spark):
     above, below = below_the_shuffle(stored)
     assert "Generate explode(sequence(day" in above and "Generate explode(sequence(day" not in below
     assert Counter(stored.collect()) == Counter(roll_forward(*args).collect()) and stored.count() == 52 + 43
+
+
+def test_statement_lines_are_shuffled_once(spark):
+    day, end = D(2018, 1, 10), D(2018, 1, 31)
+    postings = frame(spark, POSTING, *({"oper_date": day, "debet_account_rk": 1, "credit_account_rk": a, "debet_amount": n, "credit_amount": n} for a, n in ((3, 5), (2, 4), (2, None), (2, 1))))
+    balances = frame(spark, BALANCE, *({"oper_date": day, "account_rk": a, "currency_rk": 5, "balance_out": b} for a, b in ((1, 110), (2, 20))))
+    lines = account_statement(postings, accounts(spark), balances, D(2018, 1, 1), end)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and not re.search(r"hashpartitioning\([^)]*oper_date", plan)
+    assert [tuple(r)[2:] for r in lines.where("account_rk = 1").collect()] == [(1, "debit", 2, 1, 101), (2, "debit", 2, 4, 105), (3, "debit", 2, None, 105), (4, "debit", 3, 5, 110)]
+    assert [r.balance_after for r in lines.where("account_rk != 1").collect()] == [24, 20, 20, None]
