@@ -331,15 +331,15 @@ class Ledger:
     def restate_days(self, days: Sequence[dt.date]) -> None:
         """Postings of closed days changed: replace the turnover of those days, then correct the balances from the first one on.
 
-        Balances take the difference that the new turnover makes; accounts that it
-        doesn't touch are copied, not rolled again.
+        Balances are rolled again from the stored rows of the day before, which shuffles an
+        account's turnover and not its rows of every later day.
         """
         if not days:
             return
-        mart = F.col("oper_date").isin(list(days))
-        before = self.wh.read("dm_account_turnover_f").where(mart)
         self.restate_turnover_days(days)
-        self.carry_turnover(turnover_plan.turnover_changes(before, self.wh.read("dm_account_turnover_f").where(mart)), min(days))
+        first, end = max(min(days), self.seed + DAY), max(self.wh.slices("dm_account_balance_f"), default=self.seed)
+        if first <= end:
+            self.restate_balance_from(first, end, f"balance_restate {first.isoformat()} {end.isoformat()}")
 
     def carry_turnover(self, changes: DataFrame, first: dt.date, mark: int | None = None) -> None:
         """Add turnover that came in for closed days from ``first`` on to the stored balances of those and all later days.

@@ -114,14 +114,6 @@ def month_sums(turnover_mart: DataFrame) -> DataFrame:
     return sums.agg(F.sum("reduced_cource_debet").cast(ROUBLES).alias("turn_deb"), F.sum("reduced_cource_credit").cast(ROUBLES).alias("turn_cre"))
 
 
-def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What restated turnover rows add to the earlier ones, per day and account; equal rows are left out."""
-    amounts = ("debet_amount", "reduced_cource_debet", "credit_amount", "reduced_cource_credit")
-    taken = before.select("oper_date", "account_rk", *[(-F.col(c)).alias(c) for c in amounts])
-    sums = after.unionByName(taken).groupBy("oper_date", "account_rk").agg(*[F.sum(c).cast(TURNOVER[c].dataType).alias(c) for c in amounts])
-    return sums.where(" OR ".join(f"{c} != 0" for c in amounts))
-
-
 def changed_days(before: DataFrame, after: DataFrame, through: dt.date) -> list[dt.date]:
     """The days up to ``through`` whose postings differ between two states of the posting table.
 

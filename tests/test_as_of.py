@@ -61,3 +61,12 @@ def test_month_sums_are_added_up_again_only_after_a_change(spark, tmp_path):
     sums = ledger.month_turnover(months).where(F.col("account_rk") == 1)
     assert {(r.month_start, r.turn_deb, r.turn_cre) for r in sums.collect()} == {(months[0], 100, 50), (months[1], 10, None)}
     assert ledger.wh.last_write("account_turnover_month", months[:1]) == first[0]
+
+
+def test_restating_a_day_rolls_all_later_days_again(spark, tmp_path):
+    ledger = jobs.Ledger(spark, write_feeds(spark, str(tmp_path)))
+    ledger.marts_through(D(2018, 2, 10))
+    whole = {tuple(r) for r in ledger.wh.read("dm_account_balance_f").collect()}
+    ledger.wh.replace_slices("dm_account_balance_f", ledger.wh.empty("dm_account_balance_f"), [D(2018, 2, 8)])
+    ledger.restate_days([D(2018, 2, 5)])
+    assert {tuple(r) for r in ledger.wh.read("dm_account_balance_f").collect()} == whole
