@@ -272,9 +272,7 @@ class Ledger:
 
     def marts_through(self, day: dt.date) -> None:
         """Make both marts complete through ``day``, continuing from the first day they lack."""
-        first = self.first_missing_day("dm_account_turnover_f", self.seed + DAY, day)
-        if first is not None:
-            self.build_turnover(first if self.wh.slices("dm_account_turnover_f") else None, day)
+        self.turnover_through(day)
         first = self.first_missing_day("dm_account_balance_f", self.seed, max(day, self.seed))
         if first == self.seed:
             self.seed_balance() if day <= self.seed else self.build_balance(day)
@@ -283,6 +281,12 @@ class Ledger:
             end = max(day, *self.wh.slices("dm_account_balance_f"))
             self.restate_balance_from(first, end, f"balance_backfill {first.isoformat()} {end.isoformat()}")
 
+    def turnover_through(self, day: dt.date) -> None:
+        """Make the turnover mart complete through ``day``, continuing from the first day it lacks."""
+        first = self.first_missing_day("dm_account_turnover_f", self.seed + DAY, day)
+        if first is not None:
+            self.build_turnover(first if self.wh.slices("dm_account_turnover_f") else None, day)
+
     def first_missing_day(self, mart: str, first: dt.date, last: dt.date) -> dt.date | None:
         """The first day of [first, last] that a daily mart was never run for."""
         done = self.wh.slices(mart)
@@ -366,7 +370,8 @@ class Ledger:
         return self.wh.read("dm_f101_round_f").where(F.col("from_date").isin(periods))
 
     def form101_as_written(self, args: Sequence[dt.date]) -> DataFrame:
-        """The legacy report for each argument, computed but not stored."""
+        """The legacy report for each argument, from turnover complete through its month; computed but not stored."""
+        self.turnover_through(max(report.period_of(a)[1] for a in args))
         return report.form101_as_written(self.accounts(), self.ledger(), self.balance_as_written(report.edge_days_of(args)), self.turnover_mart(), args)
 
     def close_month(self, arg: dt.date) -> DataFrame:
@@ -587,7 +592,7 @@ def form101_backfill(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def form101_as_written(spark: SparkSession, feeds_dir: str, arg: dt.date = dt.date(2018, 2, 1)) -> DataFrame:
     """Form 101 with the legacy report's joins, for reconciliation."""
-    return Ledger.shared(spark, feeds_dir).form101_as_written([arg])
+    return _own_marts(spark, feeds_dir).form101_as_written([arg])
 
 
 def balance_backfill_as_written(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -70,3 +70,9 @@ def test_restating_a_day_rolls_all_later_days_again(spark, tmp_path):
     ledger.wh.replace_slices("dm_account_balance_f", ledger.wh.empty("dm_account_balance_f"), [D(2018, 2, 8)])
     ledger.restate_days([D(2018, 2, 5)])
     assert {tuple(r) for r in ledger.wh.read("dm_account_balance_f").collect()} == whole
+
+
+def test_the_legacy_report_needs_turnover_through_its_month_only(spark, tmp_path):
+    ledger = jobs.Ledger(spark, write_feeds(spark, str(tmp_path)))
+    ledger.form101_as_written([D(2018, 2, 1)])
+    assert max(ledger.wh.slices("dm_account_turnover_f")) == D(2018, 1, 31)
