@@ -14,8 +14,8 @@ from ledgerwork.schemas import DAY_FIRST, ISO
 
 # Exact text shape of each supported date format.
 _SHAPES = {
-    DAY_FIRST: r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$",
-    ISO: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    DAY_FIRST: r"\A[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z",
+    ISO: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 
@@ -26,7 +26,9 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str, fmt: str) -> Column:
     """The date a text value names in format fmt, or NULL if it names none."""
     c = _col(c)
-    return F.when(c.rlike(_SHAPES[fmt]), F.try_to_date(c, fmt))
+    # A cast reads ISO dates several times as fast as a date pattern does.
+    iso = c if fmt == ISO else F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return F.when(c.rlike(_SHAPES[fmt]), iso.try_cast("date"))
 
 
 def bad_date(c: Column | str, fmt: str) -> Column:
